@@ -94,7 +94,8 @@ def encode_impressions(spark: SparkSession, data_dir: str, cutoff: int = 150,
     unseen values and kept values follow in frequency-vocabulary order.
 
     Returns (rows, feature_map, scaling): rows carry imp_id, label, split,
-    feat_ids and feat_vals in field order.
+    feat_ids and feat_vals in field order, and ``field_slots``, each categorical
+    field's position inside its block (0 unseen, n + 1 absent).
     """
     imps = impressions(spark, data_dir, ["label", *COUNTERS, *CATEGORIES])
     caps = encoding.nearest_rank_quantiles(imps, COUNTERS, q).collect()
@@ -130,11 +131,19 @@ def encode_impressions(spark: SparkSession, data_dir: str, cutoff: int = 150,
     rows = (imps.select("imp_id", "label", num_ids.alias("_nid"), num_vals.alias("_nval"))
                 .join(cat, "imp_id", "left"))
     cat_ids = F.coalesce(F.col("_c.fid"), F.array().cast("array<bigint>"))
+    # per categorical field the slot inside its block: 0 unseen, 1..n kept values, n + 1 absent
+    local = F.map_from_entries(F.transform(
+        F.coalesce(F.col("_c"), F.array().cast("array<struct<field_index:int,fid:bigint>>")),
+        lambda s: F.struct(s["field_index"], (s["fid"] - F.element_at(base_map, s["field_index"])).cast("int"))))
+    absent_map = F.create_map(*[x for j in range(len(CATEGORIES)) for x in (F.lit(j), F.lit(sizes.get(j, 0) + 1))])
+    slots = F.transform(F.sequence(F.lit(0), F.lit(len(CATEGORIES) - 1)),
+                        lambda j: F.coalesce(F.try_element_at(local, j), F.element_at(absent_map, j)))
     rows = rows.select(
         "imp_id", "label",
         F.when(u01(seed, "imp_id") < train_fraction, F.lit("train")).otherwise(F.lit("validation")).alias("split"),
         F.concat("_nid", cat_ids).alias("feat_ids"),
-        F.concat("_nval", F.transform(cat_ids, lambda _: F.lit(1.0))).alias("feat_vals"))
+        F.concat("_nval", F.transform(cat_ids, lambda _: F.lit(1.0))).alias("feat_vals"),
+        slots.alias("field_slots"))
     scaling = spark.createDataFrame([(c, float(stats[c][0]) if c in stats else None,
                                       float(stats[c][1]) if c in stats else None) for c in COUNTERS],
                                     "field string, min double, cap double")
