@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from sparkrec.functions.hashing import hash_u32
 
@@ -56,7 +57,7 @@ def ucb_select(stats: DataFrame) -> DataFrame:
     return argmax_arm(ucb_bounds(stats), "bound")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _beta_draw(seed: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
     """One Beta(a, b) draw per row from a generator seeded by the row's hash."""
     out = np.empty(len(seed))

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from sparkrec.operators.ratings import current_ratings, feedback_kind
 
@@ -170,7 +171,7 @@ def normalize_text(col, keep_class: str = r"\x{4E00}-\x{9FA5}") -> Column:
 
 # ---------------------------------------------------------------- text
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc_trim_lower(s: pd.Series) -> pd.Series:
     """Unicode NFC, surrounding white space removed, lower-cased."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())

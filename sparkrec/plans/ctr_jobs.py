@@ -83,71 +83,96 @@ CTR_MINMAX_SCALE_SQL = "WITH" + IMPRESSIONS_SQL + ",\nst AS (SELECT " + ", ".joi
 
 # ---------------------------------------------------------------- LIBSVM export
 
-def encode_impressions(spark: SparkSession, data_dir: str, cutoff: int = 150,
-                       q: float = 0.95, train_fraction: float = 0.9, seed: int = 42):
-    """Encode deduplicated impressions into sparse rows with one shared feature map.
+class ImpressionEncoder:
+    """Fitted impression encoder: counter scaling statistics and the frequency vocabulary.
 
     Numeric field j (i1..i13) has feature id j and value (min(x, cap) - min) /
     (cap - min), with min and cap the column minimum and exact nearest-rank
     95th percentile (null gives 0, a zero range gives 0).  Categorical field f
     owns the id block after the previous fields; its first id is reserved for
     unseen values and kept values follow in frequency-vocabulary order.
+    """
+
+    def __init__(self, spark: SparkSession, stats: dict, vocab: DataFrame, sizes: dict):
+        self.spark, self.stats, self.vocab, self.sizes = spark, stats, vocab, sizes
+        self.bases, nxt = {}, len(COUNTERS) + 1
+        for j in range(len(CATEGORIES)):
+            self.bases[j] = nxt
+            nxt += 1 + sizes.get(j, 0)
+        self.base_map = F.create_map(*[x for j in range(len(CATEGORIES))
+                                       for x in (F.lit(j), F.lit(self.bases[j]))])
+
+    @classmethod
+    def fit(cls, imps: DataFrame, cutoff: int = 150, q: float = 0.95) -> "ImpressionEncoder":
+        caps = encoding.nearest_rank_quantiles(imps, COUNTERS, q).collect()
+        stats = {COUNTERS[r["field_index"]]: (r["min"], r["cap"]) for r in caps}
+        vocab = encoding.frequency_vocab(imps, CATEGORIES, cutoff).persist()
+        sizes = {r["field_index"]: r["n"] for r in
+                 vocab.groupBy("field_index").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return cls(imps.sparkSession, stats, vocab, sizes)
+
+    def feature_map(self) -> DataFrame:
+        """(feature_id, field, value): counters, reserved unseen ids and kept values."""
+        spark = self.spark
+        fmap = self.vocab.select(
+            (F.element_at(self.base_map, F.col("field_index")) + F.col("feature_id")).cast("long")
+            .alias("feature_id"), "field", "value")
+        reserved = spark.createDataFrame([(self.bases[j], c, None) for j, c in enumerate(CATEGORIES)],
+                                         "feature_id long, field string, value string")
+        numeric = spark.createDataFrame([(j + 1, c, None) for j, c in enumerate(COUNTERS)],
+                                        "feature_id long, field string, value string")
+        return numeric.unionByName(reserved).unionByName(fmap)
+
+    def scaling(self) -> DataFrame:
+        st = self.stats
+        return self.spark.createDataFrame(
+            [(c, float(st[c][0]) if c in st else None, float(st[c][1]) if c in st else None) for c in COUNTERS],
+            "field string, min double, cap double")
+
+    def transform(self, imps: DataFrame, train_fraction: float = 0.9, seed: int = 42) -> DataFrame:
+        """imp_id, label, split, feat_ids and feat_vals in field order, and
+        ``field_slots``, each categorical field's position inside its block
+        (0 unseen, n + 1 absent)."""
+        base_map = self.base_map
+        # categorical tokens: unpivot, look up the vocabulary id, regroup in field order
+        long = (encoding.unpivot(imps, ["imp_id"], CATEGORIES, with_index=True)
+                .where(encoding.present("value")))
+        ids = (long.join(self.vocab.select("field_index", "value", F.col("feature_id").alias("_v")),
+                         ["field_index", "value"], "left")
+                   .select("imp_id", "field_index",
+                           (F.element_at(base_map, F.col("field_index")) + F.coalesce("_v", F.lit(0)))
+                           .cast("long").alias("fid")))
+        cat = ids.groupBy("imp_id").agg(F.sort_array(F.collect_list(F.struct("field_index", "fid"))).alias("_c"))
+        num_vals = F.array(*[encoding.clipped_scaled(c, *self.stats.get(c, (None, None))) for c in COUNTERS])
+        num_ids = F.array(*[F.lit(j + 1).cast("long") for j in range(len(COUNTERS))])
+        rows = (imps.select("imp_id", "label", num_ids.alias("_nid"), num_vals.alias("_nval"))
+                    .join(cat, "imp_id", "left"))
+        cat_ids = F.coalesce(F.col("_c.fid"), F.array().cast("array<bigint>"))
+        local = F.map_from_entries(F.transform(
+            F.coalesce(F.col("_c"), F.array().cast("array<struct<field_index:int,fid:bigint>>")),
+            lambda s: F.struct(s["field_index"], (s["fid"] - F.element_at(base_map, s["field_index"])).cast("int"))))
+        absent_map = F.create_map(*[x for j in range(len(CATEGORIES))
+                                    for x in (F.lit(j), F.lit(self.sizes.get(j, 0) + 1))])
+        slots = F.transform(F.sequence(F.lit(0), F.lit(len(CATEGORIES) - 1)),
+                            lambda j: F.coalesce(F.try_element_at(local, j), F.element_at(absent_map, j)))
+        return rows.select(
+            "imp_id", "label",
+            F.when(u01(seed, "imp_id") < train_fraction, F.lit("train")).otherwise(F.lit("validation"))
+            .alias("split"),
+            F.concat("_nid", cat_ids).alias("feat_ids"),
+            F.concat("_nval", F.transform(cat_ids, lambda _: F.lit(1.0))).alias("feat_vals"),
+            slots.alias("field_slots"))
+
+
+def encode_impressions(spark: SparkSession, data_dir: str, cutoff: int = 150,
+                       q: float = 0.95, train_fraction: float = 0.9, seed: int = 42):
+    """Fit the impression encoder on deduplicated impressions and encode them.
 
-    Returns (rows, feature_map, scaling): rows carry imp_id, label, split,
-    feat_ids and feat_vals in field order, and ``field_slots``, each categorical
-    field's position inside its block (0 unseen, n + 1 absent).
+    Returns (rows, feature_map, scaling); see ``ImpressionEncoder``.
     """
     imps = impressions(spark, data_dir, ["label", *COUNTERS, *CATEGORIES])
-    caps = encoding.nearest_rank_quantiles(imps, COUNTERS, q).collect()
-    stats = {COUNTERS[r["field_index"]]: (r["min"], r["cap"]) for r in caps}
-    vocab = encoding.frequency_vocab(imps, CATEGORIES, cutoff).persist()
-    sizes = {r["field_index"]: r["n"] for r in
-             vocab.groupBy("field_index").agg(F.count(F.lit(1)).alias("n")).collect()}
-    bases, nxt = {}, len(COUNTERS) + 1
-    for j in range(len(CATEGORIES)):
-        bases[j] = nxt
-        nxt += 1 + sizes.get(j, 0)
-    base_map = F.create_map(*[x for j in range(len(CATEGORIES)) for x in (F.lit(j), F.lit(bases[j]))])
-    fmap = vocab.select(
-        (F.element_at(base_map, F.col("field_index")) + F.col("feature_id")).cast("long").alias("feature_id"),
-        "field", "value")
-    reserved = spark.createDataFrame([(bases[j], c, None) for j, c in enumerate(CATEGORIES)],
-                                     "feature_id long, field string, value string")
-    numeric = spark.createDataFrame([(j + 1, c, None) for j, c in enumerate(COUNTERS)],
-                                    "feature_id long, field string, value string")
-    feature_map = numeric.unionByName(reserved).unionByName(fmap)
-
-    # categorical tokens: unpivot, look up the vocabulary id, regroup in field order
-    long = (encoding.unpivot(imps, ["imp_id"], CATEGORIES, with_index=True)
-            .where(encoding.present("value")))
-    ids = (long.join(vocab.select("field_index", "value", F.col("feature_id").alias("_v")),
-                     ["field_index", "value"], "left")
-               .select("imp_id", "field_index",
-                       (F.element_at(base_map, F.col("field_index")) + F.coalesce("_v", F.lit(0))).cast("long")
-                       .alias("fid")))
-    cat = ids.groupBy("imp_id").agg(F.sort_array(F.collect_list(F.struct("field_index", "fid"))).alias("_c"))
-    num_vals = F.array(*[encoding.clipped_scaled(c, *stats.get(c, (None, None))) for c in COUNTERS])
-    num_ids = F.array(*[F.lit(j + 1).cast("long") for j in range(len(COUNTERS))])
-    rows = (imps.select("imp_id", "label", num_ids.alias("_nid"), num_vals.alias("_nval"))
-                .join(cat, "imp_id", "left"))
-    cat_ids = F.coalesce(F.col("_c.fid"), F.array().cast("array<bigint>"))
-    # per categorical field the slot inside its block: 0 unseen, 1..n kept values, n + 1 absent
-    local = F.map_from_entries(F.transform(
-        F.coalesce(F.col("_c"), F.array().cast("array<struct<field_index:int,fid:bigint>>")),
-        lambda s: F.struct(s["field_index"], (s["fid"] - F.element_at(base_map, s["field_index"])).cast("int"))))
-    absent_map = F.create_map(*[x for j in range(len(CATEGORIES)) for x in (F.lit(j), F.lit(sizes.get(j, 0) + 1))])
-    slots = F.transform(F.sequence(F.lit(0), F.lit(len(CATEGORIES) - 1)),
-                        lambda j: F.coalesce(F.try_element_at(local, j), F.element_at(absent_map, j)))
-    rows = rows.select(
-        "imp_id", "label",
-        F.when(u01(seed, "imp_id") < train_fraction, F.lit("train")).otherwise(F.lit("validation")).alias("split"),
-        F.concat("_nid", cat_ids).alias("feat_ids"),
-        F.concat("_nval", F.transform(cat_ids, lambda _: F.lit(1.0))).alias("feat_vals"),
-        slots.alias("field_slots"))
-    scaling = spark.createDataFrame([(c, float(stats[c][0]) if c in stats else None,
-                                      float(stats[c][1]) if c in stats else None) for c in COUNTERS],
-                                    "field string, min double, cap double")
-    return rows, feature_map, scaling
+    enc = ImpressionEncoder.fit(imps, cutoff, q)
+    return enc.transform(imps, train_fraction, seed), enc.feature_map(), enc.scaling()
 
 
 def libsvm_line(label: str = "label", ids: str = "feat_ids", vals: str = "feat_vals"):
