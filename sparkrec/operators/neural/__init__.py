@@ -1,0 +1 @@
+"""Neural rankers: NumPy layers and models, trained by model averaging on Spark."""

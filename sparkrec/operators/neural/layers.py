@@ -1,0 +1,131 @@
+"""NumPy layers with explicit forward and backward passes.
+
+Each layer keeps its parameters in a shared ``params`` dict (name -> array)
+and writes gradients into a ``grads`` dict of the same shape, so a model is a
+composition of layers and the trainer sees one flat set of named arrays.
+Forward passes return outputs and cache what the backward pass needs.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def glorot(rng: np.random.Generator, fan_in: int, fan_out: int) -> np.ndarray:
+    lim = np.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-lim, lim, size=(fan_in, fan_out))
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
+
+
+def logloss_grad(logit: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
+    """Mean binary cross-entropy and its gradient with respect to the logit."""
+    p = sigmoid(logit)
+    eps = 1e-12
+    loss = float(-np.mean(y * np.log(p + eps) + (1 - y) * np.log(1 - p + eps)))
+    return loss, (p - y) / len(y)
+
+
+class Embedding:
+    """Rows of a (vocab, dim) table looked up by id and scaled by the field value."""
+
+    def __init__(self, name: str, vocab: int, dim: int, params: dict, rng, scale: float = 0.01):
+        self.name = name
+        params.setdefault(name, rng.normal(0.0, scale, size=(vocab, dim)))
+
+    def forward(self, params, ids, vals):
+        e = params[self.name][ids]
+        self.cache = (ids, vals, e)
+        return e * vals[..., None]
+
+    def backward(self, params, grads, d_out):
+        ids, vals, _ = self.cache
+        g = grads.setdefault(self.name, np.zeros_like(params[self.name]))
+        np.add.at(g, ids.reshape(-1), (d_out * vals[..., None]).reshape(-1, g.shape[1]))
+
+
+class Dense:
+    """x W + b followed by an activation ('relu', 'sigmoid' or None)."""
+
+    def __init__(self, name: str, n_in: int, n_out: int, params: dict, rng, act: str | None = "relu"):
+        self.w, self.b, self.act = f"{name}.w", f"{name}.b", act
+        params.setdefault(self.w, glorot(rng, n_in, n_out))
+        params.setdefault(self.b, np.zeros(n_out))
+
+    def forward(self, params, x):
+        z = x @ params[self.w] + params[self.b]
+        if self.act == "relu":
+            out = np.maximum(z, 0.0)
+        elif self.act == "sigmoid":
+            out = sigmoid(z)
+        else:
+            out = z
+        self.cache = (x, z, out)
+        return out
+
+    def backward(self, params, grads, d_out):
+        x, z, out = self.cache
+        if self.act == "relu":
+            d_z = d_out * (z > 0)
+        elif self.act == "sigmoid":
+            d_z = d_out * out * (1.0 - out)
+        else:
+            d_z = d_out
+        grads[self.w] = grads.get(self.w, 0) + x.T @ d_z
+        grads[self.b] = grads.get(self.b, 0) + d_z.sum(axis=0)
+        return d_z @ params[self.w].T
+
+
+class MLP:
+    """Stack of Dense layers; the last one has ``last_act``."""
+
+    def __init__(self, name: str, sizes: list[int], params: dict, rng, last_act: str | None = None,
+                 act: str = "relu"):
+        self.layers = [Dense(f"{name}.{j}", sizes[j], sizes[j + 1], params, rng,
+                             act if j < len(sizes) - 2 else last_act) for j in range(len(sizes) - 1)]
+
+    def forward(self, params, x):
+        for layer in self.layers:
+            x = layer.forward(params, x)
+        return x
+
+    def backward(self, params, grads, d_out):
+        for layer in reversed(self.layers):
+            d_out = layer.backward(params, grads, d_out)
+        return d_out
+
+
+def fm_interaction(e: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """Bi-interaction vector 1/2 [(sum_f e_f)^2 - sum_f e_f^2], shape (B, k)."""
+    s = e.sum(axis=1)
+    return 0.5 * (s * s - (e * e).sum(axis=1)), (e, s)
+
+
+def fm_interaction_backward(cache, d_out: np.ndarray) -> np.ndarray:
+    e, s = cache
+    return d_out[:, None, :] * (s[:, None, :] - e)
+
+
+class Adam:
+    """Adam on a dict of arrays."""
+
+    def __init__(self, lr: float = 0.001, b1: float = 0.9, b2: float = 0.999, eps: float = 1e-8):
+        self.lr, self.b1, self.b2, self.eps = lr, b1, b2, eps
+        self.m, self.v, self.t = {}, {}, 0
+
+    def step(self, params: dict, grads: dict, l2: float = 0.0) -> None:
+        self.t += 1
+        for k, g in grads.items():
+            if l2:
+                g = g + l2 * params[k]
+            m = self.m.setdefault(k, np.zeros_like(params[k]))
+            v = self.v.setdefault(k, np.zeros_like(params[k]))
+            m *= self.b1
+            m += (1 - self.b1) * g
+            v *= self.b2
+            v += (1 - self.b2) * g * g
+            mh = m / (1 - self.b1 ** self.t)
+            vh = v / (1 - self.b2 ** self.t)
+            params[k] -= self.lr * mh / (np.sqrt(vh) + self.eps)

@@ -1,0 +1,266 @@
+"""Neural rankers as NumPy forward/backward passes over field-encoded rows.
+
+A batch is a dict with ``ids`` (B, F) feature ids and ``vals`` (B, F) feature
+values (1 for a present category, the scaled value for a counter, 0 for an
+absent field); multi-task and two-tower models take extra arrays.  Every model
+exposes ``forward(params, batch) -> logits`` and ``backward(params, d_logits)
+-> grads``; the trainer owns the loss and the optimiser.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from sparkrec.operators.neural.layers import (MLP, Dense, Embedding, fm_interaction,
+                                              fm_interaction_backward, sigmoid)
+
+
+class FNN:
+    """MLP on the concatenated field embeddings."""
+
+    def __init__(self, vocab: int, fields: int, params: dict, rng, k: int = 10, hidden=(64, 32)):
+        self.emb = Embedding("emb", vocab, k, params, rng)
+        self.mlp = MLP("mlp", [fields * k, *hidden, 1], params, rng)
+        self.k, self.fields = k, fields
+
+    def forward(self, params, batch):
+        e = self.emb.forward(params, batch["ids"], batch["vals"])
+        return self.mlp.forward(params, e.reshape(len(e), -1))[:, 0]
+
+    def backward(self, params, d):
+        grads = {}
+        dx = self.mlp.backward(params, grads, d[:, None])
+        self.emb.backward(params, grads, dx.reshape(len(d), self.fields, self.k))
+        return grads
+
+
+class DeepFM:
+    """Bias + linear + FM second-order term + MLP, all on shared embeddings."""
+
+    def __init__(self, vocab: int, fields: int, params: dict, rng, k: int = 8, hidden=(64, 32)):
+        self.lin = Embedding("lin", vocab, 1, params, rng)
+        self.emb = Embedding("emb", vocab, k, params, rng)
+        self.mlp = MLP("mlp", [fields * k, *hidden, 1], params, rng)
+        params.setdefault("bias", np.zeros(1))
+        self.k, self.fields = k, fields
+
+    def forward(self, params, batch):
+        lin = self.lin.forward(params, batch["ids"], batch["vals"]).sum(axis=(1, 2))
+        e = self.emb.forward(params, batch["ids"], batch["vals"])
+        fm, self.fm_cache = fm_interaction(e)
+        deep = self.mlp.forward(params, e.reshape(len(e), -1))[:, 0]
+        return params["bias"][0] + lin + fm.sum(axis=1) + deep
+
+    def backward(self, params, d):
+        grads = {"bias": np.array([d.sum()])}
+        self.lin.backward(params, grads, np.broadcast_to(d[:, None, None], (len(d), self.fields, 1)))
+        de = fm_interaction_backward(self.fm_cache, np.broadcast_to(d[:, None], (len(d), self.k)))
+        de = de + self.mlp.backward(params, grads, d[:, None]).reshape(len(d), self.fields, self.k)
+        self.emb.backward(params, grads, de)
+        return grads
+
+
+class NFM:
+    """Linear part + MLP on the bi-interaction pooled vector."""
+
+    def __init__(self, vocab: int, fields: int, params: dict, rng, k: int = 16, hidden=(32,)):
+        self.lin = Embedding("lin", vocab, 1, params, rng)
+        self.emb = Embedding("emb", vocab, k, params, rng)
+        self.mlp = MLP("mlp", [k, *hidden, 1], params, rng)
+        params.setdefault("bias", np.zeros(1))
+        self.k, self.fields = k, fields
+
+    def forward(self, params, batch):
+        lin = self.lin.forward(params, batch["ids"], batch["vals"]).sum(axis=(1, 2))
+        e = self.emb.forward(params, batch["ids"], batch["vals"])
+        bi, self.bi_cache = fm_interaction(e)
+        return params["bias"][0] + lin + self.mlp.forward(params, bi)[:, 0]
+
+    def backward(self, params, d):
+        grads = {"bias": np.array([d.sum()])}
+        self.lin.backward(params, grads, np.broadcast_to(d[:, None, None], (len(d), self.fields, 1)))
+        dbi = self.mlp.backward(params, grads, d[:, None])
+        self.emb.backward(params, grads, fm_interaction_backward(self.bi_cache, dbi))
+        return grads
+
+
+class DCN:
+    """Cross layers x_{l+1} = x0 (x_l . w_l) + b_l + x_l beside an MLP, joint linear head."""
+
+    def __init__(self, vocab: int, fields: int, params: dict, rng, k: int = 8, cross: int = 3,
+                 hidden=(64, 32)):
+        self.emb = Embedding("emb", vocab, k, params, rng)
+        d = fields * k
+        for j in range(cross):
+            params.setdefault(f"cross{j}.w", rng.normal(0, 0.01, size=d))
+            params.setdefault(f"cross{j}.b", np.zeros(d))
+        self.cross, self.d, self.k, self.fields = cross, d, k, fields
+        self.mlp = MLP("mlp", [d, *hidden], params, rng, last_act="relu")
+        self.head = Dense("head", d + hidden[-1], 1, params, rng, act=None)
+
+    def forward(self, params, batch):
+        e = self.emb.forward(params, batch["ids"], batch["vals"])
+        x0 = e.reshape(len(e), -1)
+        xs = [x0]
+        for j in range(self.cross):
+            xl = xs[-1]
+            xs.append(x0 * (xl @ params[f"cross{j}.w"])[:, None] + params[f"cross{j}.b"] + xl)
+        self.xs = xs
+        h = self.mlp.forward(params, x0)
+        return self.head.forward(params, np.concatenate([xs[-1], h], axis=1))[:, 0]
+
+    def backward(self, params, d):
+        grads = {}
+        dcat = self.head.backward(params, grads, d[:, None])
+        dxl, dh = dcat[:, :self.d], dcat[:, self.d:]
+        dx0 = self.mlp.backward(params, grads, dh)
+        x0 = self.xs[0]
+        for j in reversed(range(self.cross)):
+            xl = self.xs[j]
+            w = params[f"cross{j}.w"]
+            s = xl @ w
+            grads[f"cross{j}.b"] = dxl.sum(axis=0)
+            g_s = (dxl * x0).sum(axis=1)
+            grads[f"cross{j}.w"] = xl.T @ g_s
+            dx0 = dx0 + dxl * s[:, None]
+            dxl = dxl + g_s[:, None] * w[None, :]
+        dx0 = dx0 + dxl
+        self.emb.backward(params, grads, dx0.reshape(len(d), self.fields, self.k))
+        return grads
+
+
+class PNNInner:
+    """MLP on field embeddings and all pairwise inner products."""
+
+    def __init__(self, vocab: int, fields: int, params: dict, rng, k: int = 8, hidden=(64, 32)):
+        self.emb = Embedding("emb", vocab, k, params, rng)
+        self.iu = np.triu_indices(fields, 1)
+        self.k, self.fields = k, fields
+        self.mlp = MLP("mlp", [fields * k + len(self.iu[0]), *hidden, 1], params, rng)
+
+    def forward(self, params, batch):
+        e = self.emb.forward(params, batch["ids"], batch["vals"])
+        self.e = e
+        p = np.einsum("bik,bjk->bij", e, e)[:, self.iu[0], self.iu[1]]
+        return self.mlp.forward(params, np.concatenate([e.reshape(len(e), -1), p], axis=1))[:, 0]
+
+    def backward(self, params, d):
+        grads = {}
+        dx = self.mlp.backward(params, grads, d[:, None])
+        n = self.fields * self.k
+        de = dx[:, :n].reshape(len(d), self.fields, self.k)
+        dp = np.zeros((len(d), self.fields, self.fields))
+        dp[:, self.iu[0], self.iu[1]] = dx[:, n:]
+        de = de + np.einsum("bij,bjk->bik", dp + dp.transpose(0, 2, 1), self.e)
+        self.emb.backward(params, grads, de)
+        return grads
+
+
+class WideDeep:
+    """Wide logit on hashed ids plus an MLP logit on field embeddings, trained jointly."""
+
+    def __init__(self, vocab: int, fields: int, params: dict, rng, wide_vocab: int, k: int = 8,
+                 hidden=(64, 32)):
+        self.wide = Embedding("wide", wide_vocab, 1, params, rng)
+        self.emb = Embedding("emb", vocab, k, params, rng)
+        self.mlp = MLP("mlp", [fields * k, *hidden, 1], params, rng)
+        params.setdefault("bias", np.zeros(1))
+        self.k, self.fields = k, fields
+
+    def forward(self, params, batch):
+        w = self.wide.forward(params, batch["wide_ids"], np.ones_like(batch["wide_ids"], dtype=float))
+        self.n_wide = batch["wide_ids"].shape[1]
+        e = self.emb.forward(params, batch["ids"], batch["vals"])
+        return params["bias"][0] + w.sum(axis=(1, 2)) + self.mlp.forward(params, e.reshape(len(e), -1))[:, 0]
+
+    def backward(self, params, d):
+        grads = {"bias": np.array([d.sum()])}
+        self.wide.backward(params, grads, np.broadcast_to(d[:, None, None], (len(d), self.n_wide, 1)))
+        dx = self.mlp.backward(params, grads, d[:, None])
+        self.emb.backward(params, grads, dx.reshape(len(d), self.fields, self.k))
+        return grads
+
+
+class MMoE:
+    """Multi-gate mixture of experts: task t feeds sum_e softmax(x G_t)_e expert_e(x)
+    to its own tower.  Returns one logit column per task."""
+
+    def __init__(self, vocab: int, fields: int, params: dict, rng, tasks: int = 2, experts: int = 8,
+                 k: int = 4, expert_units: int = 16, tower=(8,)):
+        self.emb = Embedding("emb", vocab, k, params, rng)
+        d = fields * k
+        self.experts = [Dense(f"expert{j}", d, expert_units, params, rng) for j in range(experts)]
+        for t in range(tasks):
+            params.setdefault(f"gate{t}", rng.normal(0, 0.01, size=(d, experts)))
+        self.towers = [MLP(f"tower{t}", [expert_units, *tower, 1], params, rng) for t in range(tasks)]
+        self.tasks, self.n_exp, self.k, self.fields = tasks, experts, k, fields
+
+    def forward(self, params, batch):
+        e = self.emb.forward(params, batch["ids"], batch["vals"])
+        x = e.reshape(len(e), -1)
+        outs = np.stack([ex.forward(params, x) for ex in self.experts], axis=1)   # (B, E, U)
+        self.x, self.outs, self.gates, self.mixed = x, outs, [], []
+        logits = []
+        for t in range(self.tasks):
+            z = x @ params[f"gate{t}"]
+            z = z - z.max(axis=1, keepdims=True)
+            g = np.exp(z)
+            g /= g.sum(axis=1, keepdims=True)
+            mixed = np.einsum("be,beu->bu", g, outs)
+            self.gates.append(g)
+            logits.append(self.towers[t].forward(params, mixed)[:, 0])
+        return np.stack(logits, axis=1)
+
+    def backward(self, params, d):
+        grads = {}
+        d_outs = np.zeros_like(self.outs)
+        dx = np.zeros_like(self.x)
+        for t in range(self.tasks):
+            dm = self.towers[t].backward(params, grads, d[:, t:t + 1])
+            g = self.gates[t]
+            d_outs += g[:, :, None] * dm[:, None, :]
+            dg = np.einsum("bu,beu->be", dm, self.outs)
+            dz = g * (dg - (dg * g).sum(axis=1, keepdims=True))
+            grads[f"gate{t}"] = self.x.T @ dz
+            dx += dz @ params[f"gate{t}"].T
+        for j, ex in enumerate(self.experts):
+            dx += ex.backward(params, grads, d_outs[:, j, :])
+        self.emb.backward(params, grads, dx.reshape(len(d), self.fields, self.k))
+        return grads
+
+
+class TwoTower:
+    """User and item towers (embeddings, ReLU 32 then 8); score sigma(w . (u * v) + b)."""
+
+    def __init__(self, user_vocab: int, user_fields: int, item_vocab: int, item_fields: int,
+                 params: dict, rng, k: int = 8, hidden=(32, 8)):
+        self.uemb = Embedding("user_emb", user_vocab, k, params, rng)
+        self.iemb = Embedding("item_emb", item_vocab, k, params, rng)
+        self.utower = MLP("user_tower", [user_fields * k, *hidden], params, rng, last_act="relu")
+        self.itower = MLP("item_tower", [item_fields * k, *hidden], params, rng, last_act="relu")
+        self.head = Dense("head", hidden[-1], 1, params, rng, act=None)
+        self.k, self.uf, self.if_ = k, user_fields, item_fields
+
+    def towers(self, params, batch):
+        ue = self.uemb.forward(params, batch["user_ids"], batch["user_vals"])
+        ie = self.iemb.forward(params, batch["item_ids"], batch["item_vals"])
+        u = self.utower.forward(params, ue.reshape(len(ue), -1))
+        v = self.itower.forward(params, ie.reshape(len(ie), -1))
+        return u, v
+
+    def forward(self, params, batch):
+        self.u, self.v = self.towers(params, batch)
+        return self.head.forward(params, self.u * self.v)[:, 0]
+
+    def backward(self, params, d):
+        grads = {}
+        dp = self.head.backward(params, grads, d[:, None])
+        du = self.utower.backward(params, grads, dp * self.v)
+        dv = self.itower.backward(params, grads, dp * self.u)
+        self.uemb.backward(params, grads, du.reshape(len(d), self.uf, self.k))
+        self.iemb.backward(params, grads, dv.reshape(len(d), self.if_, self.k))
+        return grads
+
+
+def probabilities(logits: np.ndarray) -> np.ndarray:
+    return sigmoid(logits)

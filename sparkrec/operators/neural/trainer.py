@@ -1,0 +1,256 @@
+"""Distributed training of the NumPy models: model averaging over Spark partitions.
+
+Each round the parameters are broadcast; every partition of the (persisted,
+hash-sharded) training rows runs local mini-batch Adam steps over its Arrow
+batches inside ``mapInPandas`` and returns its parameter change, scaled by its
+row count, cut into fixed-size blocks.  Spark sums the blocks per block id
+(one group per block, a handful of rows each) and the driver applies the
+row-weighted mean change.  The driver only ever holds parameters, never
+training rows.  Scoring is a ``mapInPandas`` forward pass with the broadcast
+parameters and needs no shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkrec.operators.neural.layers import Adam, logloss_grad, sigmoid
+
+BLOCK = 65536
+
+
+def _stack(series: pd.Series, dtype) -> np.ndarray:
+    return np.stack([np.asarray(v, dtype=dtype) for v in series.to_numpy()]) if len(series) else \
+        np.zeros((0, 0), dtype=dtype)
+
+
+def _flatten(params: Mapping[str, np.ndarray], keys) -> np.ndarray:
+    return np.concatenate([np.asarray(params[k], dtype=float).ravel() for k in keys])
+
+
+def _unflatten(flat: np.ndarray, like: Mapping[str, np.ndarray], keys) -> dict:
+    out, pos = {}, 0
+    for k in keys:
+        n = like[k].size
+        out[k] = flat[pos:pos + n].reshape(like[k].shape)
+        pos += n
+    return out
+
+
+class _Worker:
+    """What an executor needs to train or score: no parameters, those are broadcast."""
+
+    def __init__(self, build, inputs, labels, loss, lr, l2, batch_size, seed, keys):
+        self.build, self.inputs, self.labels = build, inputs, labels
+        self.loss, self.lr, self.l2, self.batch_size, self.seed, self.keys = loss, lr, l2, batch_size, seed, keys
+
+    def _batch(self, pdf: pd.DataFrame) -> dict:
+        b = {}
+        for key, col in self.inputs.items():
+            b[key] = _stack(pdf[col], np.int64 if key.endswith("ids") else float)
+        return b
+
+    def _loss_grad(self, out: np.ndarray, y: np.ndarray):
+        if out.ndim == 1:
+            out = out[:, None]
+        if y.ndim == 1:
+            y = y[:, None]
+        if self.loss == "mse":
+            p = sigmoid(out)
+            diff = p - y
+            loss = float(np.mean(diff ** 2))
+            d = 2 * diff * p * (1 - p) / len(y)
+        else:
+            loss, d = 0.0, np.zeros_like(out)
+            for t in range(out.shape[1]):
+                lt, dt = logloss_grad(out[:, t], y[:, t])
+                loss += lt
+                d[:, t] = dt
+        return loss, d
+
+    def train_partition(self, base: dict, iterator, round_no: int):
+        params = {k: v.copy() for k, v in base.items()}
+        model = self.build(params, np.random.default_rng(self.seed))
+        opt = Adam(self.lr)
+        n, loss_sum = 0, 0.0
+        rng = np.random.default_rng(self.seed + 7919 * round_no)
+        for pdf in iterator:
+            if not len(pdf):
+                continue
+            batch = self._batch(pdf)
+            y = pdf[self.labels].to_numpy(dtype=float)
+            order = rng.permutation(len(pdf))
+            for s in range(0, len(order), self.batch_size):
+                idx = order[s:s + self.batch_size]
+                mb = {k: v[idx] for k, v in batch.items()}
+                out = model.forward(params, mb)
+                loss, d = self._loss_grad(out, y[idx])
+                grads = model.backward(params, d if out.ndim == 2 else d[:, 0])
+                opt.step(params, grads, self.l2)
+                loss_sum += loss * len(idx)
+            n += len(pdf)
+        if n == 0:
+            return
+        delta = (_flatten(params, self.keys) - _flatten(base, self.keys)) * n
+        blocks = range(0, len(delta), BLOCK)
+        yield pd.DataFrame({"block": [b // BLOCK for b in blocks], "n": [n] * len(blocks),
+                            "loss": [loss_sum] * len(blocks),
+                            "chunk": [delta[b:b + BLOCK] for b in blocks]})
+
+
+
+class Trainer:
+    """Fit and score a model built by ``build(params, rng)``.
+
+    ``inputs`` maps batch keys to array columns (int arrays for ``*ids`` keys,
+    double arrays otherwise); ``labels`` lists label columns (one per task).
+    ``loss`` is 'logloss' or 'mse'.
+    """
+
+    def __init__(self, build: Callable, inputs: Mapping[str, str], labels: list[str],
+                 loss: str = "logloss", lr: float = 0.002, l2: float = 0.0, batch_size: int = 256,
+                 seed: int = 42):
+        self.inputs, self.labels = dict(inputs), list(labels)
+        self.params = {}
+        build(self.params, np.random.default_rng(seed))
+        self.keys = sorted(self.params)
+        self.worker = _Worker(build, self.inputs, self.labels, loss, lr, l2, batch_size, seed, self.keys)
+        self.history = []
+
+    def fit(self, df: DataFrame, rounds: int = 5, shards: int | None = None,
+            valid: DataFrame | None = None, metric: Callable | None = None) -> "Trainer":
+        """Train for ``rounds`` rounds; with ``valid`` and ``metric`` keep the best round."""
+        spark = df.sparkSession
+        shards = shards or spark.sparkContext.defaultParallelism
+        cols = sorted(set(self.inputs.values()) | set(self.labels))
+        data = df.select(*cols).repartition(shards).persist()
+        best = None
+        for r in range(rounds):
+            base = {k: v.copy() for k, v in self.params.items()}
+            bc = spark.sparkContext.broadcast(base)
+
+            worker = self.worker
+
+            def run(it, bc=bc, r=r, worker=worker):
+                return worker.train_partition(bc.value, it, r)
+
+            parts = data.mapInPandas(run, "block int, n long, loss double, chunk array<double>")
+            summed = (parts.groupBy("block")
+                           .applyInPandas(_sum_blocks, "block int, n long, loss double, chunk array<double>")
+                           .collect())
+            bc.unpersist()
+            if not summed:
+                break
+            summed = sorted(summed, key=lambda row: row["block"])
+            total = summed[0]["n"]
+            flat = np.concatenate([np.asarray(row["chunk"]) for row in summed]) / total
+            step = _unflatten(flat, base, self.keys)
+            self.params = {k: base[k] + step[k] for k in self.keys}
+            record = {"round": r, "train_loss": summed[0]["loss"] / total}
+            if valid is not None and metric is not None:
+                record["valid"] = metric(self.score(valid))
+                if best is None or record["valid"] > best[0]:
+                    best = (record["valid"], {k: v.copy() for k, v in self.params.items()})
+            self.history.append(record)
+        if best is not None:
+            self.params = best[1]
+        data.unpersist()
+        return self
+
+    def score(self, df: DataFrame, keep: list[str] | None = None, out_cols: list[str] | None = None) -> DataFrame:
+        """Add probability columns (one per task) to the ``keep`` columns."""
+        spark = df.sparkSession
+        keep = keep or [c for c in df.columns if c not in set(self.inputs.values())]
+        out_cols = out_cols or (["probability"] if len(self.labels) == 1 else
+                                [f"probability_{t}" for t in range(len(self.labels))])
+        bc = spark.sparkContext.broadcast(self.params)
+        fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        schema = ", ".join([f"{c} {fields[c]}" for c in keep] + [f"{c} double" for c in out_cols])
+        cols = list(dict.fromkeys(keep + list(self.inputs.values())))
+
+        worker = self.worker
+
+        def run(it, bc=bc, worker=worker):
+            params = bc.value
+            model = worker.build({k: v for k, v in params.items()}, np.random.default_rng(0))
+            for pdf in it:
+                if not len(pdf):
+                    continue
+                out = model.forward(params, worker._batch(pdf))
+                p = sigmoid(out if out.ndim == 2 else out[:, None])
+                res = pdf[keep].copy()
+                for t, c in enumerate(out_cols):
+                    res[c] = p[:, t]
+                yield res
+
+        return df.select(*cols).mapInPandas(run, schema)
+
+
+def _sum_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
+    total = np.sum(np.stack([np.asarray(c) for c in pdf["chunk"]]), axis=0)
+    return pd.DataFrame({"block": [int(pdf["block"].iloc[0])], "n": [int(pdf["n"].sum())],
+                         "loss": [float(pdf["loss"].sum())], "chunk": [total]})
+
+
+def auc_of(label: str = "label", score: str = "probability") -> Callable[[DataFrame], float]:
+    """Validation metric: exact ROC AUC of a scored frame."""
+    from sparkrec.operators.metrics import roc_auc
+
+    def metric(scored: DataFrame) -> float:
+        v = roc_auc(scored, label=label, score=score).first()["auc"]
+        return float(v) if v is not None else float("nan")
+
+    return metric
+
+
+def gradient_check(model_builder: Callable, batch: dict, y: np.ndarray, eps: float = 1e-6,
+                   samples: int = 20, seed: int = 0) -> float:
+    """Largest relative difference between analytic and finite-difference gradients
+    of the mean log loss, over a few random coordinates of every parameter."""
+    rng = np.random.default_rng(seed)
+    params = {}
+    model = model_builder(params, rng)
+    # move biases off zero so no ReLU sits exactly on its kink
+    for k in params:
+        if k.endswith(".b"):
+            params[k] = params[k] + rng.normal(0.0, 0.1, size=params[k].shape)
+    out = model.forward(params, batch)
+    multi = out.ndim == 2
+
+    def loss_of():
+        o = model.forward(params, batch)
+        o = o if multi else o[:, None]
+        return sum(logloss_grad(o[:, t], y[:, t])[0] for t in range(o.shape[1]))
+
+    o = out if multi else out[:, None]
+    d = np.stack([logloss_grad(o[:, t], y[:, t])[1] for t in range(o.shape[1])], axis=1)
+    model.forward(params, batch)
+    grads = model.backward(params, d if multi else d[:, 0])
+    worst = 0.0
+    for k, v in params.items():
+        g = grads.get(k, np.zeros_like(v))
+        flat = v.reshape(-1)
+        for idx in rng.choice(flat.size, size=min(samples, flat.size), replace=False):
+            old = flat[idx]
+            flat[idx] = old + eps
+            up = loss_of()
+            flat[idx] = old - eps
+            down = loss_of()
+            flat[idx] = old
+            num = (up - down) / (2 * eps)
+            ana = np.asarray(g).reshape(-1)[idx]
+            worst = max(worst, abs(num - ana) / max(1e-7, abs(num) + abs(ana)))
+    return worst
+
+
+def field_batch(ids, vals) -> dict:
+    return {"ids": np.asarray(ids, dtype=np.int64), "vals": np.asarray(vals, dtype=float)}
+
+
+def add_arrays(df: DataFrame, name: str, cols: list) -> DataFrame:
+    return df.withColumn(name, F.array(*cols))

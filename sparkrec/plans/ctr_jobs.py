@@ -164,6 +164,28 @@ class ImpressionEncoder:
             slots.alias("field_slots"))
 
 
+    def vocab_size(self) -> int:
+        """Number of feature ids (0 unused, counters 1..13, then the field blocks)."""
+        last = len(CATEGORIES) - 1
+        return self.bases[last] + 1 + self.sizes.get(last, 0)
+
+    def field_arrays(self, rows: DataFrame) -> DataFrame:
+        """Fixed-width field encoding for neural models: ``ids`` and ``vals`` with one
+        entry per field (counters, then categories); an absent category points to its
+        field's reserved id with value 0."""
+        nums_ids = [F.lit(j + 1) for j in range(len(COUNTERS))]
+        nums_vals = [F.col("feat_vals")[j] for j in range(len(COUNTERS))]
+        cat_ids, cat_vals = [], []
+        for j in range(len(CATEGORIES)):
+            slot = F.col("field_slots")[j]
+            n = self.sizes.get(j, 0)
+            cat_ids.append(F.when(slot <= n, slot + F.lit(self.bases[j])).otherwise(F.lit(self.bases[j])))
+            cat_vals.append(F.when(slot <= n, F.lit(1.0)).otherwise(F.lit(0.0)))
+        return rows.select("imp_id", F.col("label").cast("double").alias("label"), "split",
+                           F.array(*nums_ids, *cat_ids).cast("array<int>").alias("ids"),
+                           F.array(*nums_vals, *cat_vals).cast("array<double>").alias("vals"))
+
+
 def encode_impressions(spark: SparkSession, data_dir: str, cutoff: int = 150,
                        q: float = 0.95, train_fraction: float = 0.9, seed: int = 42):
     """Fit the impression encoder on deduplicated impressions and encode them.

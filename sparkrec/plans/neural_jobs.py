@@ -1,0 +1,192 @@
+"""Neural click, census and rating models trained with the Spark model-averaging trainer."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sparkrec.functions.hashing import u01
+from sparkrec.operators import encoding, metrics
+from sparkrec.operators.cleaning import clean_members, dominant_category, trim_unknown
+from sparkrec.operators.neural import models
+from sparkrec.operators.neural.trainer import Trainer, auc_of
+from sparkrec.plans.census_jobs import CENSUS_FIELDS, CENSUS_NUMERIC, census_labels
+from sparkrec.plans.common import CATEGORIES, COUNTERS, explicit_ratings, impressions
+from sparkrec.plans.ctr_jobs import CENSUS_WIDE, ImpressionEncoder
+from sparkrec.sources.tables import load_table
+
+N_FIELDS = len(COUNTERS) + len(CATEGORIES)
+
+
+def _impression_fields(spark, data_dir, seed: int = 42):
+    """Field-encoded impressions split 80/10/10 into train, validation and test."""
+    imps = impressions(spark, data_dir, ["label", *COUNTERS, *CATEGORIES])
+    enc = ImpressionEncoder.fit(imps)
+    rows = enc.field_arrays(enc.transform(imps))
+    u = u01(f"{seed}:nn", "imp_id")
+    rows = rows.withColumn("split", F.when(u < 0.8, "train").when(u < 0.9, "validation").otherwise("test"))
+    return rows.persist(), enc.vocab_size()
+
+
+def _ctr(spark, data_dir, build, rounds: int = 4, keep_best: bool = False, lr: float = 0.003) -> DataFrame:
+    rows, vocab = _impression_fields(spark, data_dir)
+    trainer = Trainer(lambda p, r: build(vocab, p, r), {"ids": "ids", "vals": "vals"}, ["label"], lr=lr)
+    train = rows.where(F.col("split") == "train")
+    valid = rows.where(F.col("split") == "validation")
+    test = rows.where(F.col("split") == "test")
+    if keep_best:
+        trainer.fit(train, rounds=rounds, valid=valid, metric=auc_of())
+    else:
+        trainer.fit(train, rounds=rounds)
+    scored = trainer.score(test, keep=["imp_id", "label"])
+    return scored.select("imp_id", F.col("label").cast("int"), "probability")
+
+
+def deepfm_ctr(spark: SparkSession, data_dir: str, rounds: int = 5) -> DataFrame:
+    """DeepFM (shared embeddings; linear + FM + MLP), best round by validation AUC;
+    click probabilities of test impressions."""
+    return _ctr(spark, data_dir, lambda v, p, r: models.DeepFM(v, N_FIELDS, p, r), rounds, keep_best=True)
+
+
+def nfm_ctr(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
+    """Neural FM: linear part + MLP on bi-interaction pooling; held-out click probabilities."""
+    return _ctr(spark, data_dir, lambda v, p, r: models.NFM(v, N_FIELDS, p, r), rounds)
+
+
+def fnn_ctr(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
+    """MLP on concatenated field embeddings (random start); held-out click probabilities."""
+    return _ctr(spark, data_dir, lambda v, p, r: models.FNN(v, N_FIELDS, p, r), rounds)
+
+
+def dcn_ctr(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
+    """Deep & cross network, three cross layers beside an MLP; held-out click probabilities."""
+    return _ctr(spark, data_dir, lambda v, p, r: models.DCN(v, N_FIELDS, p, r, cross=3), rounds)
+
+
+def pnn_ctr(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
+    """Product network with pairwise inner products of field embeddings; held-out probabilities."""
+    return _ctr(spark, data_dir, lambda v, p, r: models.PNNInner(v, N_FIELDS, p, r), rounds)
+
+
+# ---------------------------------------------------------------- census
+
+HASH_BUCKETS = 1000
+
+
+def _census_inputs(spark, data_dir, seed: int = 42) -> tuple[DataFrame, int, int, int]:
+    """Deep fields (z-scored numerics with one id each, hashed categories) and wide
+    hashed crosses, with both labels and an 80/20 split."""
+    raw = load_table(spark, data_dir, "census_people")
+    lab = census_labels(raw)
+    stats = encoding.standard_stats(lab, CENSUS_NUMERIC)
+    cats = [c for c, kind in CENSUS_FIELDS if kind == "categorical"]
+    n_num = len(CENSUS_NUMERIC)
+    ids = [F.lit(j) for j in range(n_num)]
+    ids += [F.lit(n_num + j * HASH_BUCKETS) + encoding.hash_feature([c], HASH_BUCKETS) for j, c in enumerate(cats)]
+    vals = [F.coalesce(encoding.standard_scaled(c, *stats[c]), F.lit(0.0)) for c in CENSUS_NUMERIC]
+    vals += [F.lit(1.0) for _ in cats]
+    wide = [F.lit(j * HASH_BUCKETS) + encoding.hash_feature(g, HASH_BUCKETS) for j, g in enumerate(CENSUS_WIDE)]
+    rows = lab.select("person_id", F.col("income_50k").cast("double").alias("income_50k"),
+                      F.col("never_married").cast("double").alias("never_married"),
+                      F.array(*ids).cast("array<int>").alias("ids"),
+                      F.array(*vals).cast("array<double>").alias("vals"),
+                      F.array(*wide).cast("array<int>").alias("wide_ids"),
+                      F.when(u01(seed, "person_id") < 0.8, "train").otherwise("test").alias("split"))
+    vocab = n_num + len(cats) * HASH_BUCKETS
+    return rows.persist(), vocab, n_num + len(cats), len(CENSUS_WIDE) * HASH_BUCKETS
+
+
+def wide_deep_census(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
+    """Wide part on hashed categories and crosses trained jointly with an MLP on
+    embeddings; income-above-50,000 probability of held-out people."""
+    rows, vocab, fields, wide_vocab = _census_inputs(spark, data_dir)
+    trainer = Trainer(lambda p, r: models.WideDeep(vocab, fields, p, r, wide_vocab=wide_vocab),
+                      {"ids": "ids", "vals": "vals", "wide_ids": "wide_ids"}, ["income_50k"], lr=0.003)
+    trainer.fit(rows.where(F.col("split") == "train"), rounds=rounds)
+    scored = trainer.score(rows.where(F.col("split") == "test"), keep=["person_id", "income_50k"])
+    return scored.select("person_id", F.col("income_50k").cast("int").alias("label"), "probability")
+
+
+def mmoe_census(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
+    """Multi-gate mixture of experts for income and never-married together;
+    AUC per task on the training and held-out people."""
+    rows, vocab, fields, _ = _census_inputs(spark, data_dir)
+    tasks = ["income_50k", "never_married"]
+    trainer = Trainer(lambda p, r: models.MMoE(vocab, fields, p, r, tasks=2),
+                      {"ids": "ids", "vals": "vals"}, tasks, lr=0.003)
+    trainer.fit(rows.where(F.col("split") == "train"), rounds=rounds)
+    scored = trainer.score(rows, keep=["person_id", "split", *tasks])
+    long = scored.select("split", F.explode(F.array(*[
+        F.struct(F.lit(t).alias("task"), F.col(t).alias("label"), F.col(f"probability_{j}").alias("score"))
+        for j, t in enumerate(tasks)])).alias("_t")).select("split", "_t.*")
+    return metrics.roc_auc(long, by=["task", "split"]).select("task", "split", "n", "positives", "auc")
+
+
+# ---------------------------------------------------------------- two towers
+
+def two_tower_ratings(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
+    """User and item towers on member and catalogue features fitted to ratings / 10;
+    returns the exported tower vectors (kind, id, vector)."""
+    members = clean_members(load_table(spark, data_dir, "members"))
+    catalog = load_table(spark, data_dir, "catalog")
+    genre = dominant_category(catalog.select("item_id", "genres"))
+    items = (catalog.select("item_id", (F.col("pub_year") / 10).cast("int").cast("string").alias("decade"),
+                            trim_unknown("author").alias("author"), trim_unknown("publisher").alias("publisher"))
+                    .join(genre, "item_id", "left"))
+    ufields, ifields = ["gender", "age_band", "occupation", "country"], ["genre", "decade", "author", "publisher"]
+    occupation = load_table(spark, data_dir, "members").select("user_id", F.col("occupation").cast("string"))
+    users = (members.select("user_id", "gender", (F.col("age") / 10).cast("int").cast("string").alias("age_band"),
+                            "country")
+                    .join(occupation, "user_id"))
+
+    def hashed(cols):
+        return F.array(*[F.lit(j * HASH_BUCKETS) + encoding.hash_feature([c], HASH_BUCKETS)
+                         for j, c in enumerate(cols)]).cast("array<int>")
+
+    ones = F.array(*[F.lit(1.0)] * 4)
+    u = users.select("user_id", hashed(ufields).alias("user_ids"), ones.alias("user_vals"))
+    it = items.select("item_id", hashed(ifields).alias("item_ids"), ones.alias("item_vals"))
+    r = explicit_ratings(spark, data_dir).select("user_id", "item_id", (F.col("rating") / 10.0).alias("target"))
+    train = r.join(u, "user_id").join(it, "item_id")
+    vocab = 4 * HASH_BUCKETS
+    inputs = {"user_ids": "user_ids", "user_vals": "user_vals", "item_ids": "item_ids", "item_vals": "item_vals"}
+    trainer = Trainer(lambda p, rng: models.TwoTower(vocab, 4, vocab, 4, p, rng), inputs, ["target"],
+                      loss="mse", lr=0.003)
+    trainer.fit(train, rounds=rounds)
+    return export_towers(trainer, u, it)
+
+
+def export_towers(trainer: Trainer, users: DataFrame, items: DataFrame) -> DataFrame:
+    """(kind, id, vector): each user's tower output scaled by the head weights, and each
+    item's tower output, so that sigma(u . v + b) is the predicted scaled rating."""
+    import numpy as np
+    import pandas as pd
+
+    spark = users.sparkSession
+    bc = spark.sparkContext.broadcast(trainer.params)
+    worker = trainer.worker
+
+    def run_side(kind):
+        def run(it, bc=bc, worker=worker):
+            params = bc.value
+            model = worker.build(dict(params), np.random.default_rng(0))
+            w = params["head.w"][:, 0]
+            for pdf in it:
+                if not len(pdf):
+                    continue
+                key = "user" if kind == "user" else "item"
+                ids = np.stack([np.asarray(v, dtype=np.int64) for v in pdf[f"{key}_ids"]])
+                vals = np.stack([np.asarray(v, dtype=float) for v in pdf[f"{key}_vals"]])
+                emb = model.uemb if kind == "user" else model.iemb
+                tower = model.utower if kind == "user" else model.itower
+                e = emb.forward(params, ids, vals)
+                vec = tower.forward(params, e.reshape(len(e), -1))
+                if kind == "user":
+                    vec = vec * w
+                yield pd.DataFrame({"kind": kind, "id": pdf[f"{key}_id"].to_numpy(),
+                                    "vector": list(vec.astype(float))})
+        return run
+
+    schema = "kind string, id bigint, vector array<double>"
+    return (users.mapInPandas(run_side("user"), schema)
+                 .unionByName(items.mapInPandas(run_side("item"), schema)))
