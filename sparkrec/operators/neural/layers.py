@@ -47,7 +47,7 @@ class Embedding:
 
 
 class Dense:
-    """x W + b followed by an activation ('relu', 'sigmoid' or None)."""
+    """x W + b followed by an activation ('relu', 'sigmoid', 'tanh' or None)."""
 
     def __init__(self, name: str, n_in: int, n_out: int, params: dict, rng, act: str | None = "relu"):
         self.w, self.b, self.act = f"{name}.w", f"{name}.b", act
@@ -60,6 +60,8 @@ class Dense:
             out = np.maximum(z, 0.0)
         elif self.act == "sigmoid":
             out = sigmoid(z)
+        elif self.act == "tanh":
+            out = np.tanh(z)
         else:
             out = z
         self.cache = (x, z, out)
@@ -71,6 +73,8 @@ class Dense:
             d_z = d_out * (z > 0)
         elif self.act == "sigmoid":
             d_z = d_out * out * (1.0 - out)
+        elif self.act == "tanh":
+            d_z = d_out * (1.0 - out * out)
         else:
             d_z = d_out
         grads[self.w] = grads.get(self.w, 0) + x.T @ d_z

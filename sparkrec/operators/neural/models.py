@@ -262,5 +262,207 @@ class TwoTower:
         return grads
 
 
+class FFM:
+    """Field-aware factorisation machine: bias + linear + sum over field pairs i < j of
+    <v(x_i, field j), v(x_j, field i)> x_i x_j, each feature owning one k-vector per field."""
+
+    def __init__(self, vocab: int, fields: int, params: dict, rng, k: int = 6):
+        self.lin = Embedding("lin", vocab, 1, params, rng)
+        self.emb = Embedding("ffm", vocab, fields * k, params, rng)
+        params.setdefault("bias", np.zeros(1))
+        self.upper = np.triu(np.ones((fields, fields)), 1)
+        self.k, self.fields = k, fields
+
+    def forward(self, params, batch):
+        lin = self.lin.forward(params, batch["ids"], batch["vals"]).sum(axis=(1, 2))
+        a = self.emb.forward(params, batch["ids"], batch["vals"]).reshape(-1, self.fields, self.fields, self.k)
+        self.a = a
+        pair = np.einsum("bijk,bjik->bij", a, a)
+        return params["bias"][0] + lin + (pair * self.upper).sum(axis=(1, 2))
+
+    def backward(self, params, d):
+        grads = {"bias": np.array([d.sum()])}
+        self.lin.backward(params, grads, np.broadcast_to(d[:, None, None], (len(d), self.fields, 1)))
+        sym = self.upper + self.upper.T
+        da = d[:, None, None, None] * sym[None, :, :, None] * self.a.transpose(0, 2, 1, 3)
+        self.emb.backward(params, grads, da.reshape(len(d), self.fields, self.fields * self.k))
+        return grads
+
+
+class AFM:
+    """Attentional FM: bias + linear + p . sum_(i<j) a_ij (e_i * e_j), with a the softmax
+    over field pairs of h . relu(W (e_i * e_j) + b)."""
+
+    def __init__(self, vocab: int, fields: int, params: dict, rng, k: int = 8, attention: int = 8):
+        self.lin = Embedding("lin", vocab, 1, params, rng)
+        self.emb = Embedding("emb", vocab, k, params, rng, scale=0.1)
+        self.att = Dense("att", k, attention, params, rng, act="relu")
+        params.setdefault("att.h", rng.normal(0, 0.1, size=attention))
+        params.setdefault("proj", rng.normal(0, 0.1, size=k))
+        params.setdefault("bias", np.zeros(1))
+        self.iu = np.triu_indices(fields, 1)
+        self.k, self.fields = k, fields
+
+    def forward(self, params, batch):
+        lin = self.lin.forward(params, batch["ids"], batch["vals"]).sum(axis=(1, 2))
+        e = self.emb.forward(params, batch["ids"], batch["vals"])
+        pw = e[:, self.iu[0]] * e[:, self.iu[1]]                       # (B, P, k)
+        b, n_pairs = pw.shape[0], pw.shape[1]
+        hidden = self.att.forward(params, pw.reshape(b * n_pairs, self.k)).reshape(b, n_pairs, -1)
+        s = hidden @ params["att.h"]
+        s = s - s.max(axis=1, keepdims=True)
+        a = np.exp(s)
+        a /= a.sum(axis=1, keepdims=True)
+        pooled = np.einsum("bp,bpk->bk", a, pw)
+        self.e, self.pw, self.hidden, self.attention, self.pooled = e, pw, hidden, a, pooled
+        return params["bias"][0] + lin + pooled @ params["proj"]
+
+    def pair_contributions(self, params) -> np.ndarray:
+        """Each pair's share of the last forward pass's logit: a_ij * p . (e_i * e_j)."""
+        return self.attention * (self.pw @ params["proj"])
+
+    def backward(self, params, d):
+        grads = {"bias": np.array([d.sum()]), "proj": self.pooled.T @ d}
+        self.lin.backward(params, grads, np.broadcast_to(d[:, None, None], (len(d), self.fields, 1)))
+        a, pw = self.attention, self.pw
+        dpooled = d[:, None] * params["proj"][None, :]
+        dpw = a[:, :, None] * dpooled[:, None, :]
+        da = np.einsum("bpk,bk->bp", pw, dpooled)
+        ds = a * (da - (a * da).sum(axis=1, keepdims=True))
+        grads["att.h"] = np.einsum("bp,bpt->t", ds, self.hidden)
+        dh = (ds[:, :, None] * params["att.h"][None, None, :]).reshape(-1, len(params["att.h"]))
+        dpw = dpw + self.att.backward(params, grads, dh).reshape(pw.shape)
+        de = np.zeros_like(self.e)
+        np.add.at(de, (slice(None), self.iu[0]), dpw * self.e[:, self.iu[1]])
+        np.add.at(de, (slice(None), self.iu[1]), dpw * self.e[:, self.iu[0]])
+        self.emb.backward(params, grads, de)
+        return grads
+
+
+class XDeepFM:
+    """Compressed interaction network beside an MLP.  CIN level l + 1 is
+    X_h = sum_ij W_hij (X0_i * X_l_j) (no bias, no activation); every level,
+    X0 included, is sum-pooled over the embedding axis.  The head is linear on the
+    pooled levels and the MLP output, plus the linear term."""
+
+    def __init__(self, vocab: int, fields: int, params: dict, rng, k: int = 8, cin=(16, 16),
+                 hidden=(64, 32)):
+        self.lin = Embedding("lin", vocab, 1, params, rng)
+        self.emb = Embedding("emb", vocab, k, params, rng)
+        sizes = [fields, *cin]
+        for j in range(len(cin)):
+            params.setdefault(f"cin{j}", rng.normal(0, np.sqrt(1.0 / (fields * sizes[j])),
+                                                    size=(sizes[j + 1], fields, sizes[j])))
+        self.mlp = MLP("mlp", [fields * k, *hidden], params, rng, last_act="relu")
+        self.head = Dense("head", sum(sizes) + hidden[-1], 1, params, rng, act=None)
+        self.sizes, self.k, self.fields = sizes, k, fields
+
+    def forward(self, params, batch):
+        lin = self.lin.forward(params, batch["ids"], batch["vals"]).sum(axis=(1, 2))
+        x0 = self.emb.forward(params, batch["ids"], batch["vals"])
+        xs, zs = [x0], []
+        for j in range(len(self.sizes) - 1):
+            z = x0[:, :, None, :] * xs[-1][:, None, :, :]               # (B, F, H_l, k)
+            zs.append(z)
+            xs.append(np.einsum("hij,bijk->bhk", params[f"cin{j}"], z))
+        self.xs, self.zs = xs, zs
+        pooled = [x.sum(axis=2) for x in xs]
+        h = self.mlp.forward(params, x0.reshape(len(x0), -1))
+        return lin + self.head.forward(params, np.concatenate([*pooled, h], axis=1))[:, 0]
+
+    def backward(self, params, d):
+        grads = {}
+        self.lin.backward(params, grads, np.broadcast_to(d[:, None, None], (len(d), self.fields, 1)))
+        dcat = self.head.backward(params, grads, d[:, None])
+        offs = np.cumsum([0, *self.sizes])
+        dxs = [np.broadcast_to(dcat[:, offs[j]:offs[j + 1], None], self.xs[j].shape).copy()
+               for j in range(len(self.sizes))]
+        dh = dcat[:, offs[-1]:]
+        x0 = self.xs[0]
+        for j in reversed(range(len(self.sizes) - 1)):
+            w, z, dnext = params[f"cin{j}"], self.zs[j], dxs[j + 1]
+            grads[f"cin{j}"] = np.einsum("bhk,bijk->hij", dnext, z)
+            dz = np.einsum("hij,bhk->bijk", w, dnext)
+            dxs[0] = dxs[0] + (dz * self.xs[j][:, None, :, :]).sum(axis=2)
+            dxs[j] = dxs[j] + (dz * x0[:, :, None, :]).sum(axis=1)
+        dx0 = dxs[0] + self.mlp.backward(params, grads, dh).reshape(x0.shape)
+        self.emb.backward(params, grads, dx0)
+        return grads
+
+
+class FieldConv:
+    """Same-padded convolution along the field axis, separately per embedding
+    dimension: (B, F, k, C_in) -> (B, F, k, C_out)."""
+
+    def __init__(self, name: str, width: int, c_in: int, c_out: int, params: dict, rng):
+        self.w, self.b, self.width = f"{name}.w", f"{name}.b", width
+        params.setdefault(self.w, rng.normal(0, np.sqrt(2.0 / (width * c_in)), size=(width, c_in, c_out)))
+        params.setdefault(self.b, np.zeros(c_out))
+
+    def forward(self, params, x):
+        n = x.shape[1]
+        left = (self.width - 1) // 2
+        pad = np.zeros((x.shape[0], n + self.width - 1, *x.shape[2:]))
+        pad[:, left:left + n] = x
+        win = np.stack([pad[:, t:t + n] for t in range(self.width)], axis=3)   # (B, F, k, w, C)
+        self.win, self.n, self.left = win, n, left
+        return np.einsum("bfdtc,tco->bfdo", win, params[self.w]) + params[self.b]
+
+    def backward(self, params, grads, dy):
+        grads[self.w] = np.einsum("bfdtc,bfdo->tco", self.win, dy)
+        grads[self.b] = dy.sum(axis=(0, 1, 2))
+        dwin = np.einsum("bfdo,tco->bfdtc", dy, params[self.w])
+        dpad = np.zeros((dy.shape[0], self.n + self.width - 1, *dwin.shape[2:3], dwin.shape[4]))
+        for t in range(self.width):
+            dpad[:, t:t + self.n] += dwin[:, :, :, t, :]
+        return dpad[:, self.left:self.left + self.n]
+
+
+def kmax_pool(x: np.ndarray, p: int):
+    """Keep the p largest values along the field axis in their original order."""
+    idx = np.sort(np.argsort(-x, axis=1, kind="stable")[:, :p], axis=1)
+    return np.take_along_axis(x, idx, axis=1), idx
+
+
+class CCPM:
+    """Convolutional click model: field embeddings as a (F, k) image, two same-padded
+    2-channel convolutions along fields, each followed by k-max pooling (to F/2, then
+    3) and tanh; a dense layer on the flattened maps gives the logit."""
+
+    def __init__(self, vocab: int, fields: int, params: dict, rng, k: int = 8, widths=(5, 3),
+                 channels=(2, 2)):
+        if fields < 6:
+            raise ValueError("the convolutional click model needs at least six fields")
+        self.emb = Embedding("emb", vocab, k, params, rng)
+        self.conv1 = FieldConv("conv1", widths[0], 1, channels[0], params, rng)
+        self.conv2 = FieldConv("conv2", widths[1], channels[0], channels[1], params, rng)
+        self.p1, self.p2 = fields // 2, 3
+        self.head = Dense("head", self.p2 * k * channels[1], 1, params, rng, act=None)
+        self.k, self.fields = k, fields
+
+    def forward(self, params, batch):
+        e = self.emb.forward(params, batch["ids"], batch["vals"])
+        y1 = self.conv1.forward(params, e[..., None])
+        m1, self.i1 = kmax_pool(y1, self.p1)
+        t1 = np.tanh(m1)
+        y2 = self.conv2.forward(params, t1)
+        m2, self.i2 = kmax_pool(y2, self.p2)
+        t2 = np.tanh(m2)
+        self.y1_shape, self.y2_shape, self.t1, self.t2 = y1.shape, y2.shape, t1, t2
+        return self.head.forward(params, t2.reshape(len(t2), -1))[:, 0]
+
+    def backward(self, params, d):
+        grads = {}
+        dt2 = self.head.backward(params, grads, d[:, None]).reshape(self.t2.shape)
+        dy2 = np.zeros(self.y2_shape)
+        np.put_along_axis(dy2, self.i2, dt2 * (1 - self.t2 ** 2), axis=1)
+        dt1 = self.conv2.backward(params, grads, dy2)
+        dy1 = np.zeros(self.y1_shape)
+        np.put_along_axis(dy1, self.i1, dt1 * (1 - self.t1 ** 2), axis=1)
+        de = self.conv1.backward(params, grads, dy1)[..., 0]
+        self.emb.backward(params, grads, de)
+        return grads
+
+
 def probabilities(logits: np.ndarray) -> np.ndarray:
     return sigmoid(logits)

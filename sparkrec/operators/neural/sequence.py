@@ -1,0 +1,310 @@
+"""NumPy sequence and text models: deep interest network, character towers and a
+bidirectional GRU encoder.
+
+Sequences arrive as id matrices right-padded with id 0 (the trainer pads ragged
+rows per batch), so whole texts and histories are used, never a prefix; a mask
+``ids > 0`` keeps padding out of every sum, attention and recurrence.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from sparkrec.operators.neural.layers import MLP, Dense, Embedding, sigmoid
+
+
+class Dice:
+    """Dice activation p * x + alpha * (1 - p) * x with p = sigma of the batch-normalised
+    input (per unit, no affine), one learned alpha per unit."""
+
+    def __init__(self, name: str, units: int, params: dict, eps: float = 1e-8):
+        self.alpha, self.eps = f"{name}.alpha", eps
+        params.setdefault(self.alpha, np.zeros(units))
+
+    def forward(self, params, x):
+        mu = x.mean(axis=0)
+        sd = np.sqrt(x.var(axis=0) + self.eps)
+        xhat = (x - mu) / sd
+        p = sigmoid(xhat)
+        a = params[self.alpha]
+        self.cache = (x, xhat, sd, p, a)
+        return x * (a + (1 - a) * p)
+
+    def backward(self, params, grads, dy):
+        x, xhat, sd, p, a = self.cache
+        grads[self.alpha] = grads.get(self.alpha, 0) + (dy * x * (1 - p)).sum(axis=0)
+        dx = dy * (a + (1 - a) * p)
+        dxhat = dy * (1 - a) * x * p * (1 - p)
+        n = len(x)
+        dx = dx + (n * dxhat - dxhat.sum(axis=0) - xhat * (dxhat * xhat).sum(axis=0)) / (n * sd)
+        return dx
+
+
+class DIN:
+    """Deep interest network.
+
+    Item and category embeddings (concatenated) for the target and for every
+    history item; an attention MLP with sigmoid units (80, 40, 1) on
+    [q, h, q - h, q * h] scores each history item, padding is masked, scores are
+    divided by sqrt(dim) and soft-maxed, and the weighted history sum joins the
+    target vector in an MLP (80, 40, 1) with Dice units; an item bias is added.
+    Item id 0 is padding.
+    """
+
+    def __init__(self, items: int, cats: int, params: dict, rng, k: int = 16, att=(80, 40), hidden=(80, 40),
+                 code_base: int | None = None):
+        # with code_base, batches carry item codes item * code_base + category
+        self.code_base = code_base
+        self.iemb = Embedding("item_emb", items, k, params, rng)
+        self.cemb = Embedding("cat_emb", cats, k, params, rng)
+        self.ibias = Embedding("item_bias", items, 1, params, rng)
+        d = 2 * k
+        self.att = MLP("att", [4 * d, *att, 1], params, rng, act="sigmoid")
+        self.fc = [Dense(f"fc{j}", n_in, n_out, params, rng, act=None)
+                   for j, (n_in, n_out) in enumerate(zip([2 * d, *hidden[:-1]], hidden))]
+        self.dice = [Dice(f"dice{j}", n, params) for j, n in enumerate(hidden)]
+        self.out = Dense("out", hidden[-1], 1, params, rng, act=None)
+        self.d = d
+
+    def _embed(self, params, items, cats):
+        ones = np.ones(items.shape)
+        return np.concatenate([self.iemb.forward(params, items, ones),
+                               self.cemb.forward(params, cats, ones)], axis=-1)
+
+    def forward(self, params, batch):
+        hist, tgt = batch["hist_ids"], batch["target_ids"][:, :1]
+        if self.code_base:
+            hist, hcat = np.divmod(hist, self.code_base)
+            tgt, tcat = np.divmod(tgt, self.code_base)
+        else:
+            hcat, tcat = batch["hist_cat_ids"], batch["target_cat_ids"][:, :1]
+        b, n = hist.shape
+        # two lookups share each table; keep both caches for the backward pass
+        h = self._embed(params, hist, hcat)
+        self.h_cache = (self.iemb.cache, self.cemb.cache)
+        q = self._embed(params, tgt, tcat)[:, 0]
+        self.q_cache = (self.iemb.cache, self.cemb.cache)
+        bias = self.ibias.forward(params, tgt, np.ones(tgt.shape))[:, 0, 0]
+        mask = hist > 0
+        qb = np.broadcast_to(q[:, None, :], h.shape)
+        att_in = np.concatenate([qb, h, qb - h, qb * h], axis=-1).reshape(b * n, -1)
+        s = self.att.forward(params, att_in).reshape(b, n) / np.sqrt(self.d)
+        s = np.where(mask, s, -1e9)
+        s = s - s.max(axis=1, keepdims=True)
+        a = np.exp(s) * mask
+        a = a / np.maximum(a.sum(axis=1, keepdims=True), 1e-12)
+        pooled = np.einsum("bn,bnd->bd", a, h)
+        x = np.concatenate([q, pooled], axis=1)
+        for fc, dice in zip(self.fc, self.dice):
+            x = dice.forward(params, fc.forward(params, x))
+        self.h, self.q, self.a, self.mask = h, q, a, mask
+        self.attention = a
+        return self.out.forward(params, x)[:, 0] + bias
+
+    def backward(self, params, d):
+        grads = {}
+        self.ibias.backward(params, grads, d[:, None, None])
+        dx = self.out.backward(params, grads, d[:, None])
+        for fc, dice in zip(reversed(self.fc), reversed(self.dice)):
+            dx = fc.backward(params, grads, dice.backward(params, grads, dx))
+        dq, dpooled = dx[:, :self.d], dx[:, self.d:]
+        h, q, a = self.h, self.q, self.a
+        dh = a[:, :, None] * dpooled[:, None, :]
+        da = np.einsum("bd,bnd->bn", dpooled, h)
+        ds = a * (da - (a * da).sum(axis=1, keepdims=True)) / np.sqrt(self.d)
+        b, n = a.shape
+        datt = self.att.backward(params, grads, ds.reshape(b * n, 1)).reshape(b, n, 4, self.d)
+        qb = q[:, None, :]
+        dq = dq + (datt[:, :, 0] + datt[:, :, 2] + datt[:, :, 3] * h).sum(axis=1)
+        dh = dh + datt[:, :, 1] - datt[:, :, 2] + datt[:, :, 3] * qb
+        k = self.d // 2
+        for cache, dv in ((self.h_cache, dh), (self.q_cache, dq[:, None, :])):
+            self.iemb.cache, self.cemb.cache = cache
+            self.iemb.backward(params, grads, dv[..., :k])
+            self.cemb.backward(params, grads, dv[..., k:])
+        return grads
+
+
+def _cosine(u: np.ndarray, v: np.ndarray, eps: float = 1e-8):
+    nu = np.sqrt((u * u).sum(axis=1)) + 1e-12
+    nv = np.sqrt((v * v).sum(axis=1)) + 1e-12
+    dot = (u * v).sum(axis=1)
+    den = nu * nv + eps
+    return dot / den, (u, v, nu, nv, dot, den)
+
+
+def _cosine_backward(cache, dc: np.ndarray):
+    u, v, nu, nv, dot, den = cache
+    du = dc[:, None] * (v / den[:, None] - (dot * nv / den ** 2)[:, None] * u / nu[:, None])
+    dv = dc[:, None] * (u / den[:, None] - (dot * nu / den ** 2)[:, None] * v / nv[:, None])
+    return du, dv
+
+
+class BagTower:
+    """Bag of characters: sum of the rows of a (vocab, hidden) table over the text's
+    character ids (padding masked), plus a bias, tanh, then a tanh dense layer."""
+
+    def __init__(self, name: str, vocab: int, params: dict, rng, hidden: int = 400, out: int = 120):
+        self.table = Embedding(f"{name}.chars", vocab, hidden, params, rng, scale=0.05)
+        self.b = f"{name}.b"
+        params.setdefault(self.b, np.zeros(hidden))
+        self.dense = Dense(f"{name}.out", hidden, out, params, rng, act="tanh")
+
+    def forward(self, params, ids):
+        """Tower output and the cache its backward pass needs (a tower runs several times per batch)."""
+        mask = (ids > 0).astype(float)
+        h = np.tanh(self.table.forward(params, ids, mask).sum(axis=1) + params[self.b])
+        o = self.dense.forward(params, h)
+        return o, (self.table.cache, self.dense.cache, h)
+
+    def backward(self, params, grads, cache, do):
+        self.table.cache, self.dense.cache, h = cache
+        dz = self.dense.backward(params, grads, do) * (1 - h ** 2)
+        grads[self.b] = grads.get(self.b, 0) + dz.sum(axis=0)
+        ids = self.table.cache[0]
+        self.table.backward(params, grads, np.broadcast_to(dz[:, None, :], (*ids.shape, dz.shape[1])))
+
+
+class CharDSSM:
+    """Query tower and title tower of bag-of-character layers (400 then 120, tanh);
+    the logit of each candidate title is ``gamma`` times its cosine with the query.
+    Candidates are ``d0_ids`` .. ``d{n-1}_ids``; the trainer's softmax loss puts the
+    positive first."""
+
+    def __init__(self, vocab: int, params: dict, rng, candidates: int = 5, hidden: int = 400,
+                 out: int = 120, gamma: float = 20.0):
+        self.query = BagTower("query", vocab, params, rng, hidden, out)
+        self.title = BagTower("title", vocab, params, rng, hidden, out)
+        self.n, self.gamma = candidates, gamma
+
+    def forward(self, params, batch):
+        q, self.qc = self.query.forward(params, batch["q_ids"])
+        self.steps, logits = [], []
+        for j in range(self.n):
+            t, tc = self.title.forward(params, batch[f"d{j}_ids"])
+            c, cc = _cosine(q, t)
+            self.steps.append((tc, cc))
+            logits.append(self.gamma * c)
+        return np.stack(logits, axis=1)
+
+    def backward(self, params, d):
+        grads = {}
+        dq = 0
+        for j, (tc, cc) in enumerate(self.steps):
+            du, dv = _cosine_backward(cc, self.gamma * d[:, j])
+            dq = dq + du
+            self.title.backward(params, grads, tc, dv)
+        self.query.backward(params, grads, self.qc, dq)
+        return grads
+
+
+class GRU:
+    """One GRU direction over (B, T, E) inputs with a (B, T) mask; masked steps carry
+    the state through unchanged, so right padding is ignored in both directions."""
+
+    def __init__(self, name: str, n_in: int, hidden: int, params: dict, rng):
+        self.names = {g: (f"{name}.W{g}", f"{name}.U{g}", f"{name}.b{g}") for g in "zrn"}
+        for w, u, b in self.names.values():
+            params.setdefault(w, rng.normal(0, np.sqrt(1.0 / n_in), size=(n_in, hidden)))
+            params.setdefault(u, rng.normal(0, np.sqrt(1.0 / hidden), size=(hidden, hidden)))
+            params.setdefault(b, np.zeros(hidden))
+        self.hidden = hidden
+
+    def forward(self, params, x, mask, reverse: bool = False):
+        b, t_len, _ = x.shape
+        (wz, uz, bz), (wr, ur, br), (wn, un, bn) = [[params[k] for k in self.names[g]] for g in "zrn"]
+        h = np.zeros((b, self.hidden))
+        order = range(t_len - 1, -1, -1) if reverse else range(t_len)
+        cache = []
+        for t in order:
+            xt, m = x[:, t], mask[:, t:t + 1]
+            z = sigmoid(xt @ wz + h @ uz + bz)
+            r = sigmoid(xt @ wr + h @ ur + br)
+            u = h @ un
+            n = np.tanh(xt @ wn + r * u + bn)
+            h_new = m * ((1 - z) * n + z * h) + (1 - m) * h
+            cache.append((t, xt, h, z, r, u, n, m))
+            h = h_new
+        self.cache = cache
+        return h
+
+    def backward(self, params, grads, dh, dx):
+        (wz, uz, _), (wr, ur, _), (wn, un, _) = [[params[k] for k in self.names[g]] for g in "zrn"]
+        g = {k: np.zeros_like(params[k]) for names in self.names.values() for k in names}
+        (gwz, guz, gbz), (gwr, gur, gbr), (gwn, gun, gbn) = [[g[k] for k in self.names[c]] for c in "zrn"]
+        for t, xt, h, z, r, u, n, m in reversed(self.cache):
+            dhn = m * dh
+            dprev = (1 - m) * dh + dhn * z
+            dn = dhn * (1 - z)
+            dz = dhn * (h - n)
+            dan = dn * (1 - n * n)
+            du = dan * r
+            dar = dan * u * r * (1 - r)
+            daz = dz * z * (1 - z)
+            gwn += xt.T @ dan
+            gbn += dan.sum(axis=0)
+            gun += h.T @ du
+            gwr += xt.T @ dar
+            gur += h.T @ dar
+            gbr += dar.sum(axis=0)
+            gwz += xt.T @ daz
+            guz += h.T @ daz
+            gbz += daz.sum(axis=0)
+            dprev = dprev + du @ un.T + dar @ ur.T + daz @ uz.T
+            dx[:, t] += dan @ wn.T + dar @ wr.T + daz @ wz.T
+            dh = dprev
+        for k, v in g.items():
+            grads[k] = grads.get(k, 0) + v
+
+
+class BiGRUEncoder:
+    """Character embeddings read by a forward and a backward GRU; the two final
+    states, concatenated, encode the text."""
+
+    def __init__(self, vocab: int, params: dict, rng, k: int = 16, hidden: int = 24):
+        self.emb = Embedding("chars", vocab, k, params, rng, scale=0.1)
+        self.fwd = GRU("gru_f", k, hidden, params, rng)
+        self.bwd = GRU("gru_b", k, hidden, params, rng)
+
+    def forward(self, params, ids):
+        mask = (ids > 0).astype(float)
+        x = self.emb.forward(params, ids, np.ones(ids.shape))
+        hf = self.fwd.forward(params, x, mask)
+        cf = self.fwd.cache
+        hb = self.bwd.forward(params, x, mask, reverse=True)
+        return np.concatenate([hf, hb], axis=1), (self.emb.cache, cf, self.bwd.cache, x.shape)
+
+    def backward(self, params, grads, cache, dv):
+        ecache, cf, cb, shape = cache
+        hid = self.fwd.hidden
+        dx = np.zeros(shape)
+        self.fwd.cache = cf
+        self.fwd.backward(params, grads, dv[:, :hid], dx)
+        self.bwd.cache = cb
+        self.bwd.backward(params, grads, dv[:, hid:], dx)
+        self.emb.cache = ecache
+        self.emb.backward(params, grads, dx)
+
+
+class SiameseGRU:
+    """One shared bidirectional GRU encodes both texts; the logit is
+    ``scale * cosine + shift`` (scale starts at 5) for a pointwise click label."""
+
+    def __init__(self, vocab: int, params: dict, rng, k: int = 16, hidden: int = 24):
+        self.enc = BiGRUEncoder(vocab, params, rng, k, hidden)
+        params.setdefault("scale", np.array([5.0]))
+        params.setdefault("shift", np.zeros(1))
+
+    def forward(self, params, batch):
+        a, self.ca = self.enc.forward(params, batch["a_ids"])
+        b, self.cb = self.enc.forward(params, batch["b_ids"])
+        c, self.cc = _cosine(a, b)
+        self.c = c
+        return params["scale"][0] * c + params["shift"][0]
+
+    def backward(self, params, d):
+        grads = {"scale": np.array([(d * self.c).sum()]), "shift": np.array([d.sum()])}
+        da, db = _cosine_backward(self.cc, d * params["scale"][0])
+        self.enc.backward(params, grads, self.ca, da)
+        self.enc.backward(params, grads, self.cb, db)
+        return grads

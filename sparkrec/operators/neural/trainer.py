@@ -25,8 +25,24 @@ BLOCK = 65536
 
 
 def _stack(series: pd.Series, dtype) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=dtype) for v in series.to_numpy()]) if len(series) else \
-        np.zeros((0, 0), dtype=dtype)
+    """Rows of equal-length arrays as one matrix; ragged rows (whole texts of
+    different lengths) are right-padded with 0 to the longest row of the batch."""
+    rows = [np.asarray(v, dtype=dtype) for v in series.to_numpy()]
+    if not rows:
+        return np.zeros((0, 0), dtype=dtype)
+    width = max(len(r) for r in rows)
+    if all(len(r) == width for r in rows):
+        return np.stack(rows)
+    out = np.zeros((len(rows), max(width, 1)), dtype=dtype)
+    for j, r in enumerate(rows):
+        out[j, :len(r)] = r
+    return out
+
+
+def softmax(z: np.ndarray) -> np.ndarray:
+    z = z - z.max(axis=1, keepdims=True)
+    e = np.exp(z)
+    return e / e.sum(axis=1, keepdims=True)
 
 
 def _flatten(params: Mapping[str, np.ndarray], keys) -> np.ndarray:
@@ -60,6 +76,15 @@ class _Worker:
             out = out[:, None]
         if y.ndim == 1:
             y = y[:, None]
+        if self.loss == "softmax":
+            # listwise: the label column holds the index of the positive candidate
+            p = softmax(out)
+            pos = y[:, 0].astype(int)
+            rows = np.arange(len(pos))
+            loss = float(-np.mean(np.log(p[rows, pos] + 1e-12)))
+            d = p.copy()
+            d[rows, pos] -= 1.0
+            return loss, d / len(pos)
         if self.loss == "mse":
             p = sigmoid(out)
             diff = p - y
@@ -109,7 +134,8 @@ class Trainer:
 
     ``inputs`` maps batch keys to array columns (int arrays for ``*ids`` keys,
     double arrays otherwise); ``labels`` lists label columns (one per task).
-    ``loss`` is 'logloss' or 'mse'.
+    ``loss`` is 'logloss', 'mse' or 'softmax' (one logit per candidate, the
+    label holding the positive's index; scores are then softmax probabilities).
     """
 
     def __init__(self, build: Callable, inputs: Mapping[str, str], labels: list[str],
@@ -151,7 +177,7 @@ class Trainer:
             flat = np.concatenate([np.asarray(row["chunk"]) for row in summed]) / total
             step = _unflatten(flat, base, self.keys)
             self.params = {k: base[k] + step[k] for k in self.keys}
-            record = {"round": r, "train_loss": summed[0]["loss"] / total}
+            record = {"round": r, "rows": int(total), "train_loss": summed[0]["loss"] / total}
             if valid is not None and metric is not None:
                 record["valid"] = metric(self.score(valid))
                 if best is None or record["valid"] > best[0]:
@@ -162,10 +188,31 @@ class Trainer:
         data.unpersist()
         return self
 
+    def save(self, spark, path: str, metadata: Mapping | None = None, version: str | None = None) -> str:
+        """Store the parameters and training history (see ``sources.files.save_model``)."""
+        from sparkrec.sources.files import save_model
+
+        meta = {"history": self.history, "inputs": self.inputs, "labels": self.labels, **dict(metadata or {})}
+        return save_model(spark, self.params, path, meta, version)
+
+    def load(self, spark, folder: str) -> "Trainer":
+        """Resume from parameters stored by ``save``; shapes must match the model."""
+        from sparkrec.sources.files import load_model
+
+        params, meta = load_model(spark, folder)
+        for k in self.keys:
+            if params[k].shape != self.params[k].shape:
+                raise ValueError(f"stored parameter {k} has shape {params[k].shape}, model needs {self.params[k].shape}")
+        self.params = {k: params[k] for k in self.keys}
+        self.history = list(meta.get("history", []))
+        return self
+
     def score(self, df: DataFrame, keep: list[str] | None = None, out_cols: list[str] | None = None) -> DataFrame:
         """Add probability columns (one per task) to the ``keep`` columns."""
         spark = df.sparkSession
         keep = keep or [c for c in df.columns if c not in set(self.inputs.values())]
+        if out_cols is None and self.worker.loss == "softmax":
+            raise ValueError("name the candidate probability columns with out_cols")
         out_cols = out_cols or (["probability"] if len(self.labels) == 1 else
                                 [f"probability_{t}" for t in range(len(self.labels))])
         bc = spark.sparkContext.broadcast(self.params)
@@ -182,7 +229,8 @@ class Trainer:
                 if not len(pdf):
                     continue
                 out = model.forward(params, worker._batch(pdf))
-                p = sigmoid(out if out.ndim == 2 else out[:, None])
+                out = out if out.ndim == 2 else out[:, None]
+                p = softmax(out) if worker.loss == "softmax" else sigmoid(out)
                 res = pdf[keep].copy()
                 for t, c in enumerate(out_cols):
                     res[c] = p[:, t]

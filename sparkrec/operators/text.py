@@ -77,6 +77,27 @@ def text_to_ids(df: DataFrame, key: str, col: str, vocab: DataFrame, max_len: in
     return out.select(key, padded.alias(f"{col}_ids"), F.size(seq).cast("int").alias(f"{col}_len"))
 
 
+def texts_to_ids(df: DataFrame, key: str, cols, vocab: DataFrame, unknown: int = 1) -> DataFrame:
+    """(key, <col>_ids per text column): every character of each whole text looked
+    up in ``vocab`` (unknown characters as ``unknown``), in order, without padding
+    or truncation.  One explode, one join with the vocabulary and one regroup by key
+    serve all columns; an empty or null text gives an empty array."""
+    cols = list(cols)
+    slots = df.select(key, F.posexplode(F.array(*[F.col(c).cast("string") for c in cols])).alias("_slot", "_text"))
+    chars = slots.select(key, "_slot", F.posexplode(F.coalesce(characters("_text"), F.array().cast("array<string>")))
+                         .alias("_pos", "token"))
+    ids = (chars.join(vocab.select("token", "token_id"), "token", "left")
+                .select(key, "_slot", "_pos", F.coalesce("token_id", F.lit(unknown)).cast("int").alias("_tid")))
+    grouped = ids.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_slot", "_pos", "_tid"))).alias("_t"))
+    out = df.select(key).join(grouped, key, "left")
+    empty = F.array().cast("array<struct<_slot:int,_pos:int,_tid:int>>")
+
+    def slot_ids(j: int) -> Column:
+        return F.transform(F.filter(F.coalesce("_t", empty), lambda s: s["_slot"] == F.lit(j)), lambda s: s["_tid"])
+
+    return out.select(key, *[slot_ids(j).alias(f"{c}_ids") for j, c in enumerate(cols)])
+
+
 # ---------------------------------------------------------------- sparse rows
 
 _ID = r"^[0-9]+$"

@@ -10,6 +10,7 @@ from sparkrec.functions.ranking import global_rank
 from sparkrec.operators import cleaning, encoding, metrics, splits
 from sparkrec.plans.common import CATEGORIES, COUNTERS, IMPRESSIONS_SQL, impressions
 from sparkrec.session import work_path, write_table
+from sparkrec.sources.files import libsvm_line
 
 
 def ctr_frequency_vocab(spark: SparkSession, data_dir: str, cutoff: int = 150) -> DataFrame:
@@ -197,13 +198,6 @@ def encode_impressions(spark: SparkSession, data_dir: str, cutoff: int = 150,
     return enc.transform(imps, train_fraction, seed), enc.feature_map(), enc.scaling()
 
 
-def libsvm_line(label: str = "label", ids: str = "feat_ids", vals: str = "feat_vals"):
-    """'label id:value ...' with values at six decimals, trailing zeros removed."""
-    tokens = F.transform(F.arrays_zip(F.col(ids).alias("i"), F.col(vals).alias("v")),
-                         lambda t: F.concat(t["i"].cast("string"), F.lit(":"), encoding.format_decimal(t["v"])))
-    return F.concat_ws(" ", F.col(label).cast("string"), F.array_join(tokens, " "))
-
-
 def ctr_libsvm_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Impressions as LIBSVM text rows split 90/10 into train and validation
     folders, with the feature map and the scaling statistics written beside them."""

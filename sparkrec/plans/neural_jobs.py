@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from sparkrec.functions.hashing import u01
 from sparkrec.operators import encoding, metrics
 from sparkrec.operators.cleaning import clean_members, dominant_category, trim_unknown
-from sparkrec.operators.neural import models
+from sparkrec.operators.neural import models, sequence
 from sparkrec.operators.neural.trainer import Trainer, auc_of
 from sparkrec.plans.census_jobs import CENSUS_FIELDS, CENSUS_NUMERIC, census_labels
 from sparkrec.plans.common import CATEGORIES, COUNTERS, explicit_ratings, impressions
 from sparkrec.plans.ctr_jobs import CENSUS_WIDE, ImpressionEncoder
+from sparkrec.session import cut_lineage
 from sparkrec.sources.tables import load_table
 
 N_FIELDS = len(COUNTERS) + len(CATEGORIES)
@@ -190,3 +191,189 @@ def export_towers(trainer: Trainer, users: DataFrame, items: DataFrame) -> DataF
     schema = "kind string, id bigint, vector array<double>"
     return (users.mapInPandas(run_side("user"), schema)
                  .unionByName(items.mapInPandas(run_side("item"), schema)))
+
+
+# ---------------------------------------------------------------- more click models
+
+def ffm_ctr(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
+    """Field-aware factorisation machine (k=6, logistic loss); held-out click probabilities."""
+    return _ctr(spark, data_dir, lambda v, p, r: models.FFM(v, N_FIELDS, p, r, k=6), rounds)
+
+
+def xdeepfm_ctr(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
+    """xDeepFM: compressed interaction network (two levels of 16 maps) beside an MLP;
+    held-out click probabilities."""
+    return _ctr(spark, data_dir, lambda v, p, r: models.XDeepFM(v, N_FIELDS, p, r), rounds)
+
+
+def ccpm_ctr(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
+    """Convolutional click model (two field convolutions with k-max pooling); held-out
+    click probabilities."""
+    return _ctr(spark, data_dir, lambda v, p, r: models.CCPM(v, N_FIELDS, p, r), rounds)
+
+
+FIELD_NAMES = COUNTERS + CATEGORIES
+
+
+def afm_ctr(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
+    """Attentional FM, then how it attends: for every field pair, over all held-out
+    impressions, the mean attention weight against the uniform weight 1 / pairs, the
+    mean share of the logit the pair contributes, and the held-out AUC of the model.
+
+    Each scoring task sums its rows' attention per pair; Spark adds the partial sums
+    per pair, so no row-level attention table is ever materialised."""
+    import numpy as np
+    import pandas as pd
+
+    rows, vocab = _impression_fields(spark, data_dir)
+    trainer = Trainer(lambda p, r: models.AFM(vocab, N_FIELDS, p, r), {"ids": "ids", "vals": "vals"}, ["label"],
+                      lr=0.003)
+    trainer.fit(rows.where(F.col("split") == "train"), rounds=rounds)
+    test = rows.where(F.col("split") == "test")
+    auc = metrics.roc_auc(trainer.score(test, keep=["label"]), score="probability").first()["auc"]
+    bc = spark.sparkContext.broadcast(trainer.params)
+    worker = trainer.worker
+
+    def run(it, bc=bc, worker=worker):
+        params = bc.value
+        model = worker.build(dict(params), np.random.default_rng(0))
+        att = con = None
+        n = 0
+        for pdf in it:
+            if not len(pdf):
+                continue
+            model.forward(params, worker._batch(pdf))
+            a, c = model.attention.sum(axis=0), model.pair_contributions(params).sum(axis=0)
+            att, con = (a, c) if att is None else (att + a, con + c)
+            n += len(pdf)
+        if n:
+            yield pd.DataFrame({"pair": np.arange(len(att)), "rows": n, "attention": att, "contribution": con})
+
+    partial = test.select("ids", "vals").mapInPandas(run, "pair int, rows long, attention double, contribution double")
+    iu = np.triu_indices(N_FIELDS, 1)
+    names = spark.createDataFrame([(int(p), FIELD_NAMES[i], FIELD_NAMES[j]) for p, (i, j) in enumerate(zip(*iu))],
+                                  "pair int, field_a string, field_b string")
+    n_pairs = len(iu[0])
+    per_pair = partial.groupBy("pair").agg(F.sum("rows").alias("rows"), F.sum("attention").alias("_a"),
+                                           F.sum("contribution").alias("_c"))
+    return (per_pair.join(names, "pair")
+                    .select("field_a", "field_b", "rows",
+                            (F.col("_a") / F.col("rows")).alias("mean_attention"),
+                            F.lit(1.0 / n_pairs).alias("uniform_attention"),
+                            (F.col("_a") / F.col("rows") * n_pairs).alias("attention_lift"),
+                            (F.col("_c") / F.col("rows")).alias("mean_contribution"),
+                            F.lit(auc).cast("double").alias("model_auc")))
+
+
+# ---------------------------------------------------------------- deep interest network
+
+def din_ctr(spark: SparkSession, data_dir: str, rounds: int = 3, max_len: int = 50, seed: int = 42) -> DataFrame:
+    """Deep interest network on rating histories.
+
+    Items get dense ids from 1 (0 pads histories) and their dominant catalogue genre
+    as category.  Training rows are every history sample except each user's last
+    event (target labelled 1, its unseen negative 0); the last events, with their
+    histories and negatives, are the test set.  Returns one row: training rows,
+    test users, test AUC and group AUC (share of users whose positive strictly
+    outscores their negative)."""
+    from sparkrec.functions.ranking import dense_index
+    from sparkrec.operators import samples
+    from sparkrec.plans.common import ratings
+
+    r = ratings(spark, data_dir)
+    index = dense_index(r, "item_id", index_col="idx", base=1)
+    genre = dominant_category(load_table(spark, data_dir, "catalog").select("item_id", "genres"))
+    genre_idx = dense_index(genre, "genre", index_col="cat", base=1)
+    items = (index.join(genre, "item_id", "left").join(genre_idx, "genre", "left")
+                  .select("item_id", "idx", F.coalesce("cat", F.lit(0)).alias("cat")).persist())
+    sizes = items.agg(F.max("idx").alias("i"), F.max("cat").alias("c")).first()
+    n_items, n_cats = int(sizes["i"] or 0) + 1, int(sizes["c"] or 0) + 1
+    # each item travels as one code, item * n_cats + category, so histories carry both
+    coded = cut_lineage(r.join(items, "item_id").select(
+        "user_id", (F.col("idx") * n_cats + F.col("cat")).cast("long").alias("item_id"), "rating", "ts"))
+    hs = samples.history_samples(coded, max_len, seed)
+    last = hs.groupBy("user_id").agg(F.max("position").alias("_last"))
+    train_s = hs.join(last, "user_id").where(F.col("position") < F.col("_last"))
+    test_s = (samples.leave_last_out(coded, max_len, seed)
+                     .select("user_id", "history", F.col("positive").alias("target"), "negative"))
+
+    def two_rows(df):
+        pos = df.select("user_id", "history", F.col("target").alias("item"), F.lit(1.0).alias("label"))
+        neg = df.where(F.col("negative").isNotNull()).select("user_id", "history", F.col("negative").alias("item"),
+                                                           F.lit(0.0).alias("label"))
+        return pos.unionByName(neg).select("user_id", F.col("history").alias("hist_ids"),
+                                           F.array(F.col("item")).alias("target_ids"), "label")
+
+    # the sample plans are deep (ranks, negatives, histories); store them once
+    train = cut_lineage(two_rows(train_s))
+    test = cut_lineage(two_rows(test_s))
+    trainer = Trainer(lambda p, rng: sequence.DIN(n_items, n_cats, p, rng, code_base=n_cats),
+                      {"hist_ids": "hist_ids", "target_ids": "target_ids"}, ["label"], lr=0.002)
+    trainer.fit(train, rounds=rounds)
+    scored = trainer.score(test, keep=["user_id", "label"]).persist()
+    gauc = metrics.group_auc(scored, score="probability").first()
+    n_train = trainer.history[-1]["rows"] if trainer.history else 0
+    return (metrics.roc_auc(scored, score="probability")
+                   .select(F.lit(n_train).alias("train_rows"), F.lit(gauc["users"]).alias("test_users"),
+                           F.col("n").alias("test_rows"), "auc",
+                           F.lit(gauc["group_auc"]).cast("double").alias("group_auc")))
+
+
+# ---------------------------------------------------------------- text matching
+
+def _query_chars(spark, data_dir):
+    from sparkrec.operators import text
+
+    log = load_table(spark, data_dir, "query_log")
+    vocab = text.char_vocab(log).persist()
+    size = vocab.agg(F.max("token_id")).first()[0]
+    return log, vocab, int(size or 1) + 1
+
+
+def dssm_query_match(spark: SparkSession, data_dir: str, rounds: int = 4, negatives: int = 4,
+                     seed: int = 42) -> DataFrame:
+    """Character-level DSSM: separate bag-of-character query and title towers
+    (400 then 120 units) trained with a softmax over 20 x cosine of the clicked
+    title and four other shown suggestions.  Groups are split 90/10 by query id;
+    for each held-out group returns the positive's probability and its rank (1 is
+    best) among the five candidates."""
+    from sparkrec.operators import text
+
+    log, vocab, size = _query_chars(spark, data_dir)
+    groups = text.query_doc_groups(log, negatives)
+    cols = ["prefix", "positive", *[f"neg{j}" for j in range(negatives)]]
+    wide = groups.select("query_id", "prefix", "positive",
+                         *[F.col("negatives")[j].alias(f"neg{j}") for j in range(negatives)])
+    ids = text.texts_to_ids(wide, "query_id", cols, vocab)
+    n = negatives + 1
+    rows = ids.select("query_id", F.col("prefix_ids").alias("q_ids"), F.col("positive_ids").alias("d0_ids"),
+                      *[F.col(f"neg{j}_ids").alias(f"d{j + 1}_ids") for j in range(negatives)],
+                      F.lit(0.0).alias("pos"),
+                      F.when(u01(f"{seed}:dssm", "query_id") < 0.9, "train").otherwise("test").alias("split"))
+    inputs = {"q_ids": "q_ids", **{f"d{j}_ids": f"d{j}_ids" for j in range(n)}}
+    trainer = Trainer(lambda p, rng: sequence.CharDSSM(size, p, rng, candidates=n), inputs, ["pos"], loss="softmax",
+                      lr=0.002)
+    trainer.fit(rows.where(F.col("split") == "train"), rounds=rounds)
+    probs = [f"p{j}" for j in range(n)]
+    scored = trainer.score(rows.where(F.col("split") == "test"), keep=["query_id"], out_cols=probs)
+    rank = 1 + sum(F.when(F.col(p) > F.col("p0"), 1).otherwise(0) for p in probs[1:])
+    return scored.select("query_id", F.col("p0").alias("positive_probability"), rank.alias("positive_rank"))
+
+
+def siamese_query_match(spark: SparkSession, data_dir: str, rounds: int = 4, seed: int = 42) -> DataFrame:
+    """Siamese recurrent matcher: one shared bidirectional GRU over characters encodes
+    the typed prefix and the shown title (whole texts); scale x cosine + shift is the
+    click logit.  Rows are split 90/10 by query id; returns click probabilities of the
+    held-out rows."""
+    from sparkrec.operators import text
+
+    log, vocab, size = _query_chars(spark, data_dir)
+    ids = text.texts_to_ids(log, "query_id", ["prefix", "title"], vocab)
+    rows = (log.select("query_id", F.col("label").cast("double").alias("label")).join(ids, "query_id")
+               .select("query_id", "label", F.col("prefix_ids").alias("a_ids"), F.col("title_ids").alias("b_ids"),
+                       F.when(u01(f"{seed}:siamese", "query_id") < 0.9, "train").otherwise("test").alias("split")))
+    trainer = Trainer(lambda p, rng: sequence.SiameseGRU(size, p, rng), {"a_ids": "a_ids", "b_ids": "b_ids"}, ["label"],
+                      lr=0.003)
+    trainer.fit(rows.where(F.col("split") == "train"), rounds=rounds)
+    scored = trainer.score(rows.where(F.col("split") == "test"), keep=["query_id", "label"])
+    return scored.select("query_id", F.col("label").cast("int"), "probability")

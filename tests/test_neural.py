@@ -1,0 +1,196 @@
+"""Neural models: analytic gradients against finite differences, ragged batches,
+the listwise loss, the whole-text character encoder and one distributed fit."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from sparkrec.operators.neural import models, sequence
+from sparkrec.operators.neural.trainer import _Worker, _stack, gradient_check
+
+V, F_, B = 30, 7, 6
+
+
+def _field_batch(seed=1):
+    rng = np.random.default_rng(seed)
+    ids = rng.integers(0, V, size=(B, F_))
+    vals = rng.uniform(0.2, 1.0, size=(B, F_))
+    y = rng.integers(0, 2, size=(B, 1)).astype(float)
+    return {"ids": ids, "vals": vals}, y
+
+
+def _grown(build, names=("emb", "lin", "ffm")):
+    """Start embeddings far from zero so second-order terms have visible gradients."""
+    def b(p, r):
+        m = build(p, r)
+        for k in names:
+            if k in p:
+                p[k] = p[k] * 30
+        return m
+    return b
+
+
+FIELD_MODELS = {
+    "fnn": lambda p, r: models.FNN(V, F_, p, r, k=3, hidden=(5,)),
+    "deepfm": lambda p, r: models.DeepFM(V, F_, p, r, k=3, hidden=(5,)),
+    "nfm": lambda p, r: models.NFM(V, F_, p, r, k=3, hidden=(5,)),
+    "dcn": lambda p, r: models.DCN(V, F_, p, r, k=3, hidden=(5,)),
+    "pnn": lambda p, r: models.PNNInner(V, F_, p, r, k=3, hidden=(5,)),
+    "ffm": lambda p, r: models.FFM(V, F_, p, r, k=3),
+    "afm": lambda p, r: models.AFM(V, F_, p, r, k=4, attention=3),
+    "xdeepfm": lambda p, r: models.XDeepFM(V, F_, p, r, k=3, cin=(4, 3), hidden=(5,)),
+    "ccpm": lambda p, r: models.CCPM(V, F_, p, r, k=3),
+}
+
+
+@pytest.mark.parametrize("name", sorted(FIELD_MODELS))
+def test_field_model_gradients(name):
+    batch, y = _field_batch()
+    assert gradient_check(_grown(FIELD_MODELS[name]), batch, y, samples=25) < 1e-4
+
+
+def test_mmoe_gradients_two_tasks():
+    batch, _ = _field_batch()
+    y = np.random.default_rng(5).integers(0, 2, size=(B, 2)).astype(float)
+    assert gradient_check(_grown(lambda p, r: models.MMoE(V, F_, p, r, experts=3, k=3, expert_units=4)),
+                          batch, y, samples=25) < 1e-4
+
+
+def test_ffm_matches_explicit_pair_sum():
+    rng = np.random.default_rng(0)
+    params = {}
+    m = models.FFM(V, F_, params, rng, k=3)
+    params["ffm"] = rng.normal(size=params["ffm"].shape)
+    batch, _ = _field_batch()
+    out = m.forward(params, batch)
+    table = params["ffm"].reshape(V, F_, 3)
+    for b in range(B):
+        ids, x = batch["ids"][b], batch["vals"][b]
+        want = params["bias"][0] + sum(params["lin"][ids[f], 0] * x[f] for f in range(F_))
+        for i in range(F_):
+            for j in range(i + 1, F_):
+                want += table[ids[i], j] @ table[ids[j], i] * x[i] * x[j]
+        assert out[b] == pytest.approx(want, rel=1e-9, abs=1e-12)
+
+
+def test_afm_attention_is_a_distribution_over_pairs():
+    params = {}
+    m = models.AFM(V, F_, params, np.random.default_rng(0))
+    batch, _ = _field_batch()
+    m.forward(params, batch)
+    assert m.attention.shape == (B, F_ * (F_ - 1) // 2)
+    assert np.allclose(m.attention.sum(axis=1), 1.0)
+
+
+def test_kmax_pool_keeps_largest_in_order():
+    x = np.array([[3.0, 9.0, 1.0, 7.0, 5.0]])[..., None, None]
+    out, idx = models.kmax_pool(x, 3)
+    assert out[0, :, 0, 0].tolist() == [9.0, 7.0, 5.0]
+    assert idx[0, :, 0, 0].tolist() == [1, 3, 4]
+
+
+def test_din_gradients_with_padding():
+    rng = np.random.default_rng(3)
+    hist = rng.integers(1, 12, size=(7, 5))
+    hist[0, 3:] = 0
+    hist[2, 1:] = 0
+    batch = {"hist_ids": hist, "hist_cat_ids": np.where(hist > 0, rng.integers(1, 4, size=hist.shape), 0),
+             "target_ids": rng.integers(1, 12, size=(7, 1)), "target_cat_ids": rng.integers(1, 4, size=(7, 1))}
+    y = rng.integers(0, 2, size=(7, 1)).astype(float)
+    build = _grown(lambda p, r: sequence.DIN(12, 4, p, r, k=3, att=(5, 4), hidden=(6, 5)),
+                   names=("item_emb", "cat_emb", "item_bias"))
+    # attention-layer gradients are near 1e-5, so finite-difference noise alone is ~1e-3 relative
+    assert gradient_check(build, batch, y, samples=30) < 5e-3
+
+
+def test_din_ignores_padding_and_reads_codes():
+    params = {}
+    m = sequence.DIN(12, 4, params, np.random.default_rng(0), k=3, att=(5,), hidden=(4,), code_base=4)
+    hist = np.array([[5 * 4 + 2, 7 * 4 + 1, 0, 0]])
+    target = np.array([[3 * 4 + 2]])
+    a = m.forward(params, {"hist_ids": hist, "target_ids": target})
+    b = m.forward(params, {"hist_ids": hist[:, :2], "target_ids": target})
+    assert a == pytest.approx(b)
+    assert m.attention[0].sum() == pytest.approx(1.0)
+
+
+def test_siamese_gradients_and_padding_invariance():
+    rng = np.random.default_rng(4)
+    a = rng.integers(1, 9, size=(6, 6))
+    a[1, 4:] = 0
+    b = rng.integers(1, 9, size=(6, 4))
+    b[3, 2:] = 0
+    y = rng.integers(0, 2, size=(6, 1)).astype(float)
+    build = _grown(lambda p, r: sequence.SiameseGRU(9, p, r, k=3, hidden=4), names=("chars",))
+    assert gradient_check(build, {"a_ids": a, "b_ids": b}, y, samples=30) < 1e-4
+    params = {}
+    m = sequence.SiameseGRU(9, params, np.random.default_rng(0), k=3, hidden=4)
+    short = m.forward(params, {"a_ids": a[:1, :3], "b_ids": b[:1]})
+    padded = m.forward(params, {"a_ids": np.concatenate([a[:1, :3], np.zeros((1, 5), int)], axis=1),
+                                "b_ids": b[:1]})
+    assert short == pytest.approx(padded)
+
+
+def test_dssm_softmax_gradients():
+    rng = np.random.default_rng(2)
+    worker = _Worker(None, {}, ["pos"], "softmax", 0.1, 0, 8, 0, [])
+    params = {}
+    m = sequence.CharDSSM(9, params, np.random.default_rng(0), candidates=3, hidden=5, out=4, gamma=3.0)
+    q = rng.integers(1, 9, size=(5, 4))
+    d = [rng.integers(0, 9, size=(5, 6)) for _ in range(3)]
+    batch = {"q_ids": q, **{f"d{j}_ids": d[j] for j in range(3)}}
+    y = np.zeros((5, 1))
+    loss, grad = worker._loss_grad(m.forward(params, batch), y)
+    grads = m.backward(params, grad)
+    check = np.random.default_rng(1)
+    for k, v in params.items():
+        flat = v.reshape(-1)
+        for idx in check.choice(flat.size, size=min(10, flat.size), replace=False):
+            old = flat[idx]
+            flat[idx] = old + 1e-6
+            up = worker._loss_grad(m.forward(params, batch), y)[0]
+            flat[idx] = old - 1e-6
+            down = worker._loss_grad(m.forward(params, batch), y)[0]
+            flat[idx] = old
+            num = (up - down) / 2e-6
+            ana = np.asarray(grads.get(k, np.zeros_like(v))).reshape(-1)[idx]
+            assert abs(num - ana) <= 1e-5 * max(1e-3, abs(num) + abs(ana))
+
+
+def test_stack_pads_ragged_rows():
+    import pandas as pd
+
+    out = _stack(pd.Series([[1, 2, 3], [4], []]), np.int64)
+    assert out.tolist() == [[1, 2, 3], [4, 0, 0], [0, 0, 0]]
+    assert _stack(pd.Series([[1, 2], [3, 4]]), np.int64).tolist() == [[1, 2], [3, 4]]
+
+
+def test_texts_to_ids_keeps_whole_texts(spark):
+    from sparkrec.operators import text
+
+    # made-up rows: a long text, an empty one, a null and an unseen character
+    rows = [(1, "abcabcabcabcabcabc", "cab"), (2, "", "a"), (3, None, "zq")]
+    df = spark.createDataFrame(rows, "k long, s string, t string")
+    vocab = spark.createDataFrame([("a", 2), ("b", 3), ("c", 4), ("z", 5)], "token string, token_id int")
+    got = {r["k"]: (r["s_ids"], r["t_ids"]) for r in text.texts_to_ids(df, "k", ["s", "t"], vocab).collect()}
+    assert got[1] == ([2, 3, 4] * 6, [4, 2, 3])
+    assert got[2] == ([], [2])
+    assert got[3] == ([], [5, 1])
+
+
+def test_distributed_fit_learns_a_separable_rule(spark):
+    from pyspark.sql import functions as F
+
+    from sparkrec.operators.neural.trainer import Trainer, auc_of
+
+    # made-up rows: the click label is set by which of two ids field 0 holds
+    df = (spark.range(4000)
+               .select(F.col("id").alias("imp_id"),
+                       F.array((F.col("id") % 2).cast("int"), F.lit(2) + (F.col("id") % 3).cast("int")).alias("ids"),
+                       F.array(F.lit(1.0), F.lit(1.0)).alias("vals"),
+                       (F.col("id") % 2).cast("double").alias("label")))
+    trainer = Trainer(lambda p, r: models.FFM(5, 2, p, r, k=2), {"ids": "ids", "vals": "vals"}, ["label"], lr=0.05)
+    trainer.fit(df, rounds=3, shards=4)
+    assert trainer.history[-1]["rows"] == 4000
+    assert auc_of()(trainer.score(df, keep=["imp_id", "label"])) > 0.99
