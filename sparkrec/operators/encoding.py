@@ -248,3 +248,76 @@ def pad_sequence(col, max_len: int, pad=0, elem_type: str = "int") -> Column:
     head = F.slice(c, 1, max_len).cast(f"array<{elem_type}>")
     fill = F.array_repeat(F.lit(pad).cast(elem_type), F.lit(max_len) - F.size(head))
     return F.concat(head, fill)
+
+
+def one_hot(train: DataFrame, cols: Sequence[str], out_suffix: str = "_vec"):
+    """Fitted MLlib one-hot encoding with the training width: values unseen in
+    ``train`` give an all-zero vector.  Returns the fitted pipeline model."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer
+
+    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
+              for c in cols]
+    # the extra 'unseen' index is the last one, so dropLast removes exactly it
+    stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in cols], outputCols=[f"{c}{out_suffix}" for c in cols],
+                                dropLast=True, handleInvalid="error"))
+    return Pipeline(stages=stages).fit(train)
+
+
+def split_fields(df: DataFrame, offsets: Sequence[int], ids: str = "feat_ids", vals: str = "feat_vals") -> DataFrame:
+    """Cut a global sparse row into per-field blocks: field f keeps ids in
+    [offsets[f], offsets[f + 1]) as local ids (id - offsets[f]) with their values."""
+    pairs = F.arrays_zip(F.col(ids).alias("i"), F.col(vals).alias("v"))
+
+    def block(lo: int, hi: int) -> Column:
+        return F.filter(pairs, lambda p: (p["i"] >= F.lit(lo)) & (p["i"] < F.lit(hi)))
+
+    def local_ids(lo: int, hi: int) -> Column:
+        return F.transform(block(lo, hi), lambda p: p["i"] - F.lit(lo))
+
+    out = df
+    for f in range(len(offsets) - 1):
+        lo, hi = offsets[f], offsets[f + 1]
+        out = (out.withColumn(f"field{f}_ids", local_ids(lo, hi))
+                  .withColumn(f"field{f}_vals", F.transform(block(lo, hi), lambda p: p["v"])))
+    return out
+
+
+def truncate_features(train: DataFrame, cols: Sequence[str], others: Sequence[DataFrame] = ()):
+    """Cut the array columns of ``train`` (and of ``others``) to the length of the
+    shortest training row; returns the frames in the same order."""
+    width = train.agg(F.min(F.size(F.col(cols[0])))).first()[0] or 0
+    return [d.select(*[F.slice(F.col(c), 1, width).alias(c) if c in cols else F.col(c) for c in d.columns])
+            for d in (train, *others)]
+
+
+def session_lengths(df: DataFrame, cols: Sequence[str], max_sessions: int = 5) -> DataFrame:
+    """For session array columns ``cols``: how many are non-empty, and the lengths of
+    the non-empty ones in order, zero-padded to ``max_sessions``."""
+    lengths = F.array(*[F.coalesce(F.size(F.col(c)), F.lit(0)).cast("int") for c in cols])
+    kept = F.filter(lengths, lambda n: n > 0)
+    return df.withColumn("n_sessions", F.size(kept).cast("int")).withColumn(
+        "session_lengths", pad_sequence(kept, max_sessions, 0, "int"))
+
+
+def embedding_pool(df: DataFrame, key: str, ids: str, table: DataFrame, vals: str | None = None,
+                   mode: str = "mean", dim: int | None = None) -> DataFrame:
+    """Look up each id's vector in ``table`` (id, vector), scale it by its value and
+    pool per row: ``mean`` over the ids found (masked mean; no ids gives nulls) or
+    ``concat`` in position order.  One explode, one join and one regroup by key."""
+    pairs = F.arrays_zip(F.col(ids).alias("i"), (F.col(vals) if vals else
+                                                  F.transform(F.col(ids), lambda _: F.lit(1.0))).alias("v"))
+    ex = df.select(key, F.posexplode(pairs).alias("pos", "_p"))
+    hit = ex.join(table.select(F.col("id").alias("_id"), "vector"), F.col("_p.i") == F.col("_id"))
+    scaled = hit.select(key, "pos", F.transform("vector", lambda x: x * F.col("_p.v")).alias("_s"))
+    if mode == "concat":
+        g = scaled.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("pos", "_s"))).alias("_l"))
+        pooled = g.select(key, F.flatten(F.col("_l._s")).alias("pooled"))
+    else:
+        if dim is None:
+            raise ValueError("mean pooling needs the vector dimension")
+        ex2 = scaled.select(key, F.posexplode("_s").alias("d", "x"))
+        per = ex2.groupBy(key, "d").agg(F.avg("x").alias("x"))
+        g = per.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("d", "x"))).alias("_l"))
+        pooled = g.select(key, F.col("_l.x").alias("pooled"))
+    return df.join(pooled, key, "left")

@@ -94,3 +94,46 @@ def popular_items(ratings: DataFrame, items: DataFrame, n: int = 10) -> DataFram
     return (top.join(meta, "item_id", "left")
                .select(F.col("rank").cast("int"), "item_id", "rating_sum", "raters", "title", "author"))
 
+
+
+def select_features(df: DataFrame, roles: dict, drop=()) -> DataFrame:
+    """Keep the columns named in ``roles`` (role -> list of columns, e.g. label,
+    numeric, categorical) in role order, dropping ids and ignored columns."""
+    dropped = set(drop)
+    cols = [c for group in roles.values() for c in group if c not in dropped]
+    return df.select(*cols)
+
+
+def enrich_interactions(ratings: DataFrame, users: DataFrame, items: DataFrame,
+                        user: str = "user_id", item: str = "item_id") -> DataFrame:
+    """Interactions with their user and item attributes (inner equi-joins; AQE picks
+    broadcast or sort-merge from the measured sizes)."""
+    return ratings.join(users, user).join(items, item)
+
+
+def rating_matrix(ratings: DataFrame, items=None, fill=None, user: str = "user_id",
+                  item: str = "item_id", rating: str = "rating") -> DataFrame:
+    """User x item ratings with repeated pairs averaged.  With an explicit (short)
+    ``items`` list the result is pivoted to one column per item, ``fill`` for
+    missing cells; without one it stays in long form (user, item, rating), which
+    is what scales."""
+    mean = ratings.groupBy(user, item).agg(F.avg(rating).alias(rating))
+    if items is None:
+        return mean
+    wide = mean.groupBy(user).pivot(item, list(items)).agg(F.first(rating))
+    return wide.fillna(fill) if fill is not None else wide
+
+
+def interaction_lists(ratings: DataFrame, by: str = "user_id", other: str = "item_id",
+                      rating: str = "rating", order=("ts", "item_id"), block: int = 1024) -> DataFrame:
+    """Aligned id and rating lists per ``by`` key in ``order``, cut into blocks of at
+    most ``block`` entries: (by, block, ids, ratings).  Positions come from the
+    distributed grouped rank, so a key holding a large share of the rows is spread
+    over many tasks and never becomes one huge row."""
+    from sparkrec.functions.ranking import global_rank
+
+    pos = global_rank(ratings, [F.col(c).asc() for c in order], group_cols=[by], rank_col="_pos")
+    blocks = (pos.withColumn("block", (F.col("_pos") / F.lit(block)).cast("int"))
+                 .groupBy(by, "block")
+                 .agg(F.sort_array(F.collect_list(F.struct("_pos", other, rating))).alias("_l")))
+    return blocks.select(by, "block", F.col(f"_l.{other}").alias("ids"), F.col(f"_l.{rating}").alias("ratings"))

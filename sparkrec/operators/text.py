@@ -98,6 +98,35 @@ def texts_to_ids(df: DataFrame, key: str, cols, vocab: DataFrame, unknown: int =
     return out.select(key, *[slot_ids(j).alias(f"{c}_ids") for j, c in enumerate(cols)])
 
 
+def bag_of_tokens(df: DataFrame, key: str, col: str, vocab: DataFrame, unknown: int = 1) -> DataFrame:
+    """Character counts of each whole text as (key, token_id, count), characters
+    missing from ``vocab`` pooled under ``unknown``."""
+    chars = df.select(key, F.explode(F.coalesce(characters(col), F.array().cast("array<string>"))).alias("token"))
+    ids = chars.join(vocab.select("token", "token_id"), "token", "left").select(
+        key, F.coalesce("token_id", F.lit(unknown)).cast("int").alias("token_id"))
+    return ids.groupBy(key, "token_id").agg(F.count(F.lit(1)).alias("count"))
+
+
+def query_doc_pairs(log: DataFrame, vocab: DataFrame, encoding: str = "ids", max_len: int = 10) -> DataFrame:
+    """(query_id, prefix, title, label) pairs of the suggestion log encoded for a
+    matcher: ``ids`` gives fixed-length character ids (``text_to_ids``), ``whole``
+    every character of each text, ``bag`` character counts as a map."""
+    if encoding == "ids":
+        p = text_to_ids(log, "query_id", "prefix", vocab, max_len)
+        t = text_to_ids(log, "query_id", "title", vocab, max_len)
+        enc = p.join(t, "query_id")
+    elif encoding == "whole":
+        enc = texts_to_ids(log, "query_id", ["prefix", "title"], vocab)
+    elif encoding == "bag":
+        bags = [bag_of_tokens(log, "query_id", c, vocab).groupBy("query_id").agg(
+            F.map_from_entries(F.collect_list(F.struct("token_id", "count"))).alias(f"{c}_bag"))
+            for c in ("prefix", "title")]
+        enc = log.select("query_id").join(bags[0], "query_id", "left").join(bags[1], "query_id", "left")
+    else:
+        raise ValueError(f"unknown encoding {encoding!r}")
+    return log.select("query_id", "label").join(enc, "query_id")
+
+
 # ---------------------------------------------------------------- sparse rows
 
 _ID = r"^[0-9]+$"
