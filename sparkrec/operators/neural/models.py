@@ -156,6 +156,40 @@ class PNNInner:
         return grads
 
 
+class PNNKernel:
+    """MLP on field embeddings and the kernel products e_i^T K_ij e_j, one k x k
+    matrix per field pair."""
+
+    def __init__(self, vocab: int, fields: int, params: dict, rng, k: int = 8, hidden=(64, 32)):
+        self.emb = Embedding("emb", vocab, k, params, rng)
+        self.iu = np.triu_indices(fields, 1)
+        n_pairs = len(self.iu[0])
+        params.setdefault("kernel", np.broadcast_to(np.eye(k), (n_pairs, k, k)).copy()
+                          + rng.normal(0, 0.01, size=(n_pairs, k, k)))
+        self.k, self.fields = k, fields
+        self.mlp = MLP("mlp", [fields * k + n_pairs, *hidden, 1], params, rng)
+
+    def forward(self, params, batch):
+        e = self.emb.forward(params, batch["ids"], batch["vals"])
+        ei, ej = e[:, self.iu[0]], e[:, self.iu[1]]
+        p = np.einsum("bpk,pkl,bpl->bp", ei, params["kernel"], ej)
+        self.e, self.ei, self.ej = e, ei, ej
+        return self.mlp.forward(params, np.concatenate([e.reshape(len(e), -1), p], axis=1))[:, 0]
+
+    def backward(self, params, d):
+        grads = {}
+        dx = self.mlp.backward(params, grads, d[:, None])
+        n = self.fields * self.k
+        de = dx[:, :n].reshape(len(d), self.fields, self.k).copy()
+        dp = dx[:, n:]
+        kern = params["kernel"]
+        grads["kernel"] = np.einsum("bp,bpk,bpl->pkl", dp, self.ei, self.ej)
+        np.add.at(de, (slice(None), self.iu[0]), np.einsum("bp,pkl,bpl->bpk", dp, kern, self.ej))
+        np.add.at(de, (slice(None), self.iu[1]), np.einsum("bp,pkl,bpk->bpl", dp, kern, self.ei))
+        self.emb.backward(params, grads, de)
+        return grads
+
+
 class WideDeep:
     """Wide logit on hashed ids plus an MLP logit on field embeddings, trained jointly."""
 

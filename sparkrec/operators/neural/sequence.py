@@ -166,32 +166,50 @@ class BagTower:
 
 
 class CharDSSM:
-    """Query tower and title tower of bag-of-character layers (400 then 120, tanh);
-    the logit of each candidate title is ``gamma`` times its cosine with the query.
-    Candidates are ``d0_ids`` .. ``d{n-1}_ids``; the trainer's softmax loss puts the
-    positive first."""
+    """Bag-of-character query and title towers (400 then 120, tanh) scoring each
+    candidate title ``d0_ids`` .. ``d{n-1}_ids`` against the query.
+
+    ``score='cosine'`` uses ``gamma`` x cosine as the logit; ``score='dot'`` a learned
+    scale times the dot product.  ``shared=True`` runs one tower for both sides.
+    With several candidates the trainer's softmax loss puts the positive first;
+    with one candidate and log loss it is the pointwise matcher.
+    """
 
     def __init__(self, vocab: int, params: dict, rng, candidates: int = 5, hidden: int = 400,
-                 out: int = 120, gamma: float = 20.0):
+                 out: int = 120, gamma: float = 20.0, score: str = "cosine", shared: bool = False):
         self.query = BagTower("query", vocab, params, rng, hidden, out)
-        self.title = BagTower("title", vocab, params, rng, hidden, out)
-        self.n, self.gamma = candidates, gamma
+        self.title = self.query if shared else BagTower("title", vocab, params, rng, hidden, out)
+        self.n, self.gamma, self.score = candidates, gamma, score
+        if score == "dot":
+            params.setdefault("scale", np.array([1.0]))
 
     def forward(self, params, batch):
         q, self.qc = self.query.forward(params, batch["q_ids"])
-        self.steps, logits = [], []
+        self.q, self.steps, logits = q, [], []
         for j in range(self.n):
             t, tc = self.title.forward(params, batch[f"d{j}_ids"])
-            c, cc = _cosine(q, t)
-            self.steps.append((tc, cc))
-            logits.append(self.gamma * c)
-        return np.stack(logits, axis=1)
+            if self.score == "dot":
+                c, cc = (q * t).sum(axis=1), t
+                logits.append(params["scale"][0] * c)
+            else:
+                c, cc = _cosine(q, t)
+                logits.append(self.gamma * c)
+            self.steps.append((tc, cc, c))
+        out = np.stack(logits, axis=1)
+        return out if self.n > 1 else out[:, 0]
 
     def backward(self, params, d):
         grads = {}
+        d = d if d.ndim == 2 else d[:, None]
         dq = 0
-        for j, (tc, cc) in enumerate(self.steps):
-            du, dv = _cosine_backward(cc, self.gamma * d[:, j])
+        if self.score == "dot":
+            grads["scale"] = np.array([sum((d[:, j] * c).sum() for j, (_, _, c) in enumerate(self.steps))])
+        for j, (tc, cc, _) in enumerate(self.steps):
+            if self.score == "dot":
+                g = params["scale"][0] * d[:, j]
+                du, dv = g[:, None] * cc, g[:, None] * self.q
+            else:
+                du, dv = _cosine_backward(cc, self.gamma * d[:, j])
             dq = dq + du
             self.title.backward(params, grads, tc, dv)
         self.query.backward(params, grads, self.qc, dq)

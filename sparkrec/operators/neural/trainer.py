@@ -149,13 +149,17 @@ class Trainer:
         self.history = []
 
     def fit(self, df: DataFrame, rounds: int = 5, shards: int | None = None,
-            valid: DataFrame | None = None, metric: Callable | None = None) -> "Trainer":
-        """Train for ``rounds`` rounds; with ``valid`` and ``metric`` keep the best round."""
+            valid: DataFrame | None = None, metric: Callable | None = None,
+            patience: int | None = None, target: float | None = None, min_rounds: int = 5) -> "Trainer":
+        """Train for up to ``rounds`` rounds; with ``valid`` and ``metric`` (higher is
+        better) keep the best round and stop early once ``min_rounds`` have run and
+        the metric has not improved for ``patience`` successive rounds, or as soon as
+        it reaches ``target``.  ``history`` holds one record per round."""
         spark = df.sparkSession
         shards = shards or spark.sparkContext.defaultParallelism
         cols = sorted(set(self.inputs.values()) | set(self.labels))
         data = df.select(*cols).repartition(shards).persist()
-        best = None
+        best, stale = None, 0
         for r in range(rounds):
             base = {k: v.copy() for k, v in self.params.items()}
             bc = spark.sparkContext.broadcast(base)
@@ -182,7 +186,14 @@ class Trainer:
                 record["valid"] = metric(self.score(valid))
                 if best is None or record["valid"] > best[0]:
                     best = (record["valid"], {k: v.copy() for k, v in self.params.items()})
+                    stale = 0
+                else:
+                    stale += 1
             self.history.append(record)
+            if best is not None and target is not None and best[0] >= target:
+                break
+            if best is not None and patience is not None and r + 1 >= min_rounds and stale >= patience:
+                break
         if best is not None:
             self.params = best[1]
         data.unpersist()

@@ -29,8 +29,9 @@ def _impression_fields(spark, data_dir, seed: int = 42):
     return rows.persist(), enc.vocab_size()
 
 
-def _ctr(spark, data_dir, build, rounds: int = 4, keep_best: bool = False, lr: float = 0.003) -> DataFrame:
-    rows, vocab = _impression_fields(spark, data_dir)
+def _ctr(spark, data_dir, build, rounds: int = 4, keep_best: bool = False, lr: float = 0.003,
+         prepared=None) -> DataFrame:
+    rows, vocab = prepared or _impression_fields(spark, data_dir)
     trainer = Trainer(lambda p, r: build(vocab, p, r), {"ids": "ids", "vals": "vals"}, ["label"], lr=lr)
     train = rows.where(F.col("split") == "train")
     valid = rows.where(F.col("split") == "validation")
@@ -64,9 +65,19 @@ def dcn_ctr(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
     return _ctr(spark, data_dir, lambda v, p, r: models.DCN(v, N_FIELDS, p, r, cross=3), rounds)
 
 
-def pnn_ctr(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
-    """Product network with pairwise inner products of field embeddings; held-out probabilities."""
-    return _ctr(spark, data_dir, lambda v, p, r: models.PNNInner(v, N_FIELDS, p, r), rounds)
+def pnn_ctr(spark: SparkSession, data_dir: str, rounds: int = 4, products=("inner", "kernel")) -> DataFrame:
+    """Product networks on the same encoded impressions: pairwise inner products
+    and kernel products (one matrix per field pair) of field embeddings beside the
+    embeddings themselves; held-out click probabilities per product kind."""
+    builders = {"inner": models.PNNInner, "kernel": models.PNNKernel}
+    prepared = _impression_fields(spark, data_dir)
+    out = None
+    for kind in products:
+        cls = builders[kind]
+        scored = _ctr(spark, data_dir, lambda v, p, r, cls=cls: cls(v, N_FIELDS, p, r), rounds, prepared=prepared)
+        scored = scored.select("imp_id", "label", F.lit(kind).alias("product"), "probability")
+        out = scored if out is None else out.unionByName(scored)
+    return out
 
 
 # ---------------------------------------------------------------- census
@@ -117,10 +128,8 @@ def mmoe_census(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFram
                       {"ids": "ids", "vals": "vals"}, tasks, lr=0.003)
     trainer.fit(rows.where(F.col("split") == "train"), rounds=rounds)
     scored = trainer.score(rows, keep=["person_id", "split", *tasks])
-    long = scored.select("split", F.explode(F.array(*[
-        F.struct(F.lit(t).alias("task"), F.col(t).alias("label"), F.col(f"probability_{j}").alias("score"))
-        for j, t in enumerate(tasks)])).alias("_t")).select("split", "_t.*")
-    return metrics.roc_auc(long, by=["task", "split"]).select("task", "split", "n", "positives", "auc")
+    report = metrics.multitask_report(scored, tasks, [f"probability_{j}" for j in range(len(tasks))], by=["split"])
+    return report.select("task", "split", "n", "positives", "auc")
 
 
 # ---------------------------------------------------------------- two towers

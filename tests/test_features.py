@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparkrec.operators import encoding, ratings, splits, text
@@ -88,3 +89,26 @@ def test_enrich_and_select(spark):
     sel = ratings.select_features(e, {"label": ["rating"], "categorical": ["gender", "title"]}, drop=["title"])
     assert sel.columns == ["rating", "gender"]
     assert e.where(F.col("user_id") == 3).count() == 0
+
+
+def test_match_scores_softmax_and_loss(spark):
+    import math
+
+    df = spark.createDataFrame([([1.0, 0.0], [[1.0, 0.0], [0.0, 1.0]])],
+                               "query_vec array<double>, candidate_vecs array<array<double>>")
+    from sparkrec.operators.metrics import match_scores
+
+    row = match_scores(df, gamma=2.0).first()
+    assert [round(c, 6) for c in row["cosines"]] == [1.0, 0.0]
+    p0 = math.exp(2.0) / (math.exp(2.0) + 1.0)
+    assert row["probabilities"][0] == pytest.approx(p0, rel=1e-6)
+    assert row["loss"] == pytest.approx(-math.log(p0), rel=1e-6)
+
+
+def test_multitask_report_per_task(spark):
+    from sparkrec.operators.metrics import multitask_report
+
+    rows = [(1, 0, 0.9, 0.1), (0, 1, 0.2, 0.8), (1, 1, 0.8, 0.7), (0, 0, 0.1, 0.2)]
+    df = spark.createDataFrame(rows, "a int, b int, pa double, pb double")
+    got = {r["task"]: r["auc"] for r in multitask_report(df, ["a", "b"], ["pa", "pb"]).collect()}
+    assert got == {"a": 1.0, "b": 1.0}

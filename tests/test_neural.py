@@ -194,3 +194,36 @@ def test_distributed_fit_learns_a_separable_rule(spark):
     trainer.fit(df, rounds=3, shards=4)
     assert trainer.history[-1]["rows"] == 4000
     assert auc_of()(trainer.score(df, keep=["imp_id", "label"])) > 0.99
+
+
+def test_pnn_kernel_gradients():
+    batch, y = _field_batch()
+    assert gradient_check(_grown(lambda p, r: models.PNNKernel(V, F_, p, r, k=3, hidden=(5,))), batch, y,
+                          samples=25) < 1e-4
+
+
+@pytest.mark.parametrize("score,shared", [("dot", True), ("cosine", True), ("dot", False)])
+def test_dssm_variants_pointwise_gradients(score, shared):
+    rng = np.random.default_rng(6)
+    batch = {"q_ids": rng.integers(1, 9, size=(5, 4)), "d0_ids": rng.integers(0, 9, size=(5, 6))}
+    y = rng.integers(0, 2, size=(5, 1)).astype(float)
+
+    def build(p, r):
+        return sequence.CharDSSM(9, p, r, candidates=1, hidden=5, out=4, gamma=3.0, score=score, shared=shared)
+
+    assert gradient_check(build, batch, y, samples=20) < 1e-4
+
+
+def test_early_stopping_keeps_best_round(spark):
+    from pyspark.sql import functions as F
+
+    from sparkrec.operators.neural.trainer import Trainer
+
+    df = (spark.range(400).select(F.array((F.col("id") % 2).cast("int")).alias("ids"),
+                                  F.array(F.lit(1.0)).alias("vals"),
+                                  (F.col("id") % 2).cast("double").alias("label")))
+    scores = iter([0.6, 0.7, 0.65, 0.64, 0.63, 0.62, 0.61, 0.6])
+    trainer = Trainer(lambda p, r: models.FFM(2, 1, p, r, k=2), {"ids": "ids", "vals": "vals"}, ["label"])
+    trainer.fit(df, rounds=8, shards=2, valid=df, metric=lambda scored: next(scores), patience=3, min_rounds=2)
+    assert len(trainer.history) == 5
+    assert max(h["valid"] for h in trainer.history) == 0.7
