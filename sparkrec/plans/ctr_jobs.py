@@ -69,7 +69,7 @@ def ctr_counter_caps(spark: SparkSession, data_dir: str, q: float = 0.95) -> Dat
 
 def ctr_minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counters min-max scaled to four decimals; a constant column gives 1.0."""
-    imps = impressions(spark, data_dir, ["label", *COUNTERS])
+    imps = impressions(spark, data_dir, ["label", *COUNTERS]).persist()
     stats = encoding.minmax_stats(imps, COUNTERS)
     cols = [encoding.minmax_scaled(c, *stats[c]).alias(f"s{c[1:]}") for c in COUNTERS]
     return imps.select("imp_id", "label", *cols)
@@ -135,7 +135,9 @@ class ImpressionEncoder:
         ``field_slots``, each categorical field's position inside its block
         (0 unseen, n + 1 absent)."""
         base_map = self.base_map
-        # categorical tokens: unpivot, look up the vocabulary id, regroup in field order
+        n_cat = len(CATEGORIES)
+        # categorical tokens: unpivot, look up the vocabulary id, regroup per impression
+        # into one column per field (plain aggregates, so the stage stays code-generated)
         long = (encoding.unpivot(imps, ["imp_id"], CATEGORIES, with_index=True)
                 .where(encoding.present("value")))
         ids = (long.join(self.vocab.select("field_index", "value", F.col("feature_id").alias("_v")),
@@ -143,33 +145,23 @@ class ImpressionEncoder:
                    .select("imp_id", "field_index",
                            (F.element_at(base_map, F.col("field_index")) + F.coalesce("_v", F.lit(0)))
                            .cast("long").alias("fid")))
-        cat = ids.groupBy("imp_id").agg(F.sort_array(F.collect_list(F.struct("field_index", "fid"))).alias("_c"))
+        cat = ids.groupBy("imp_id").agg(*[F.max(F.when(F.col("field_index") == j, F.col("fid"))).alias(f"_f{j}")
+                                          for j in range(n_cat)])
         num_vals = F.array(*[encoding.clipped_scaled(c, *self.stats.get(c, (None, None))) for c in COUNTERS])
         num_ids = F.array(*[F.lit(j + 1).cast("long") for j in range(len(COUNTERS))])
         rows = (imps.select("imp_id", "label", num_ids.alias("_nid"), num_vals.alias("_nval"))
                     .join(cat, "imp_id", "left"))
-        cat_ids = F.coalesce(F.col("_c.fid"), F.array().cast("array<bigint>"))
-        local = F.map_from_entries(F.transform(
-            F.coalesce(F.col("_c"), F.array().cast("array<struct<field_index:int,fid:bigint>>")),
-            lambda s: F.struct(s["field_index"], (s["fid"] - F.element_at(base_map, s["field_index"])).cast("int"))))
-        absent_map = F.create_map(*[x for j in range(len(CATEGORIES))
-                                    for x in (F.lit(j), F.lit(self.sizes.get(j, 0) + 1))])
-        slots = F.transform(F.sequence(F.lit(0), F.lit(len(CATEGORIES) - 1)),
-                            lambda j: F.coalesce(F.try_element_at(local, j), F.element_at(absent_map, j)))
+        cat_ids = F.filter(F.array(*[F.col(f"_f{j}") for j in range(n_cat)]), lambda x: x.isNotNull())
+        slots = F.array(*[F.coalesce((F.col(f"_f{j}") - F.lit(self.bases[j])).cast("int"),
+                                     F.lit(self.sizes.get(j, 0) + 1)) for j in range(n_cat)])
         return rows.select(
             "imp_id", "label",
             F.when(u01(seed, "imp_id") < train_fraction, F.lit("train")).otherwise(F.lit("validation"))
             .alias("split"),
             F.concat("_nid", cat_ids).alias("feat_ids"),
-            F.concat("_nval", F.transform(cat_ids, lambda _: F.lit(1.0))).alias("feat_vals"),
+            F.concat("_nval", F.array_repeat(F.lit(1.0), F.size(cat_ids))).alias("feat_vals"),
             slots.alias("field_slots"))
 
-
-    def vocab_size(self) -> int:
-        """Number of feature ids (0 unused, counters 1..13, then the field blocks)."""
-        last = len(CATEGORIES) - 1
-        return self.bases[last] + 1 + self.sizes.get(last, 0)
-
     def field_arrays(self, rows: DataFrame) -> DataFrame:
         """Fixed-width field encoding for neural models: ``ids`` and ``vals`` with one
         entry per field (counters, then categories); an absent category points to its
@@ -193,7 +185,8 @@ def encode_impressions(spark: SparkSession, data_dir: str, cutoff: int = 150,
 
     Returns (rows, feature_map, scaling); see ``ImpressionEncoder``.
     """
-    imps = impressions(spark, data_dir, ["label", *COUNTERS, *CATEGORIES])
+    # deduplicated once: the encoder reads it for caps, vocabulary and both encoding branches
+    imps = impressions(spark, data_dir, ["label", *COUNTERS, *CATEGORIES]).persist()
     enc = ImpressionEncoder.fit(imps, cutoff, q)
     return enc.transform(imps, train_fraction, seed), enc.feature_map(), enc.scaling()
 

@@ -21,7 +21,8 @@ N_FIELDS = len(COUNTERS) + len(CATEGORIES)
 
 def _impression_fields(spark, data_dir, seed: int = 42):
     """Field-encoded impressions split 80/10/10 into train, validation and test."""
-    imps = impressions(spark, data_dir, ["label", *COUNTERS, *CATEGORIES])
+    # deduplicated once: the encoder reads it for caps, vocabulary and both encoding branches
+    imps = impressions(spark, data_dir, ["label", *COUNTERS, *CATEGORIES]).persist()
     enc = ImpressionEncoder.fit(imps)
     rows = enc.field_arrays(enc.transform(imps))
     u = u01(f"{seed}:nn", "imp_id")
