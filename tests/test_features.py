@@ -112,3 +112,17 @@ def test_multitask_report_per_task(spark):
     df = spark.createDataFrame(rows, "a int, b int, pa double, pb double")
     got = {r["task"]: r["auc"] for r in multitask_report(df, ["a", "b"], ["pa", "pb"]).collect()}
     assert got == {"a": 1.0, "b": 1.0}
+
+
+def test_blocked_inverted_index_matches_whole_lists(spark):
+    from sparkrec.operators import content
+
+    rows = [(i, "drama" if i % 3 else "comedy", float((i * 7) % 5)) for i in range(50)]
+    prof = spark.createDataFrame(rows, "item_id long, term string, weight double")
+    whole = {r["term"]: [tuple(p) for p in r["postings"]] for r in content.inverted_index(prof).collect()}
+    blocks = content.inverted_index(prof, block=4).orderBy("term", "block").collect()
+    assert all(len(r["postings"]) <= 4 for r in blocks)
+    joined = {}
+    for r in blocks:
+        joined.setdefault(r["term"], []).extend(tuple(p) for p in r["postings"])
+    assert joined == whole
