@@ -227,3 +227,13 @@ def test_early_stopping_keeps_best_round(spark):
     trainer.fit(df, rounds=8, shards=2, valid=df, metric=lambda scored: next(scores), patience=3, min_rounds=2)
     assert len(trainer.history) == 5
     assert max(h["valid"] for h in trainer.history) == 0.7
+
+
+def test_click_model_job_end_to_end(spark, sf0001):
+    from sparkrec.plans import neural_jobs
+
+    out = neural_jobs.ccpm_ctr(spark, sf0001, rounds=1)
+    rows = out.collect()
+    assert out.columns == ["imp_id", "label", "probability"]
+    assert rows and all(0.0 < r["probability"] < 1.0 for r in rows)
+    assert len({r["imp_id"] for r in rows}) == len(rows)
