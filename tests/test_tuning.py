@@ -48,3 +48,21 @@ def test_augmented_mf_predicts_known_and_cold(spark):
     pred = model.predict(spark.createDataFrame([(1, 1), (999, 998)], "user_id long, item_id long"))
     got = {x["user_id"]: x["prediction"] for x in pred.collect()}
     assert 0.0 < got[1] < 7.0 and abs(got[999] - model.mu) < 1e-9
+
+
+def test_cross_validated_ctr_one_row_per_fold(spark, sf0001):
+    from sparkrec.plans import model_jobs
+
+    rows = model_jobs.cross_validated_ctr(spark, sf0001).collect()
+    assert sorted(r["fold"] for r in rows) == [0, 1, 2]
+    total = spark.read.parquet(f"{sf0001}/ad_impressions.parquet").select("imp_id").distinct().count()
+    assert sum(r["n"] for r in rows) == total
+    assert all(r["auc"] is None or 0.0 <= r["auc"] <= 1.0 for r in rows)
+
+
+def test_fm_rating_regression_reports_errors(spark, sf0001):
+    from sparkrec.plans import model_jobs
+
+    row = model_jobs.fm_rating_regression(spark, sf0001).first()
+    assert row["train_pairs"] > row["test_pairs"] > 0
+    assert 0.0 <= row["bounded_rmse"] <= row["rmse"] + 1e-9
