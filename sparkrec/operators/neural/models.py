@@ -15,6 +15,29 @@ from sparkrec.operators.neural.layers import (MLP, Dense, Embedding, fm_interact
                                               fm_interaction_backward, sigmoid)
 
 
+class FM:
+    """Factorisation machine: bias + linear + 1/2 [(sum e)^2 - sum e^2] summed over k."""
+
+    def __init__(self, vocab: int, fields: int, params: dict, rng, k: int = 10):
+        self.lin = Embedding("lin", vocab, 1, params, rng)
+        self.emb = Embedding("emb", vocab, k, params, rng)
+        params.setdefault("bias", np.zeros(1))
+        self.k, self.fields = k, fields
+
+    def forward(self, params, batch):
+        lin = self.lin.forward(params, batch["ids"], batch["vals"]).sum(axis=(1, 2))
+        e = self.emb.forward(params, batch["ids"], batch["vals"])
+        fm, self.fm_cache = fm_interaction(e)
+        return params["bias"][0] + lin + fm.sum(axis=1)
+
+    def backward(self, params, d):
+        grads = {"bias": np.array([d.sum()])}
+        self.lin.backward(params, grads, np.broadcast_to(d[:, None, None], (len(d), self.fields, 1)))
+        self.emb.backward(params, grads, fm_interaction_backward(self.fm_cache,
+                                                                 np.broadcast_to(d[:, None], (len(d), self.k))))
+        return grads
+
+
 class FNN:
     """MLP on the concatenated field embeddings."""
 

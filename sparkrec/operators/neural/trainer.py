@@ -61,8 +61,8 @@ def _unflatten(flat: np.ndarray, like: Mapping[str, np.ndarray], keys) -> dict:
 class _Worker:
     """What an executor needs to train or score: no parameters, those are broadcast."""
 
-    def __init__(self, build, inputs, labels, loss, lr, l2, batch_size, seed, keys):
-        self.build, self.inputs, self.labels = build, inputs, labels
+    def __init__(self, build, inputs, labels, loss, lr, l2, batch_size, seed, keys, frozen=frozenset()):
+        self.build, self.inputs, self.labels, self.frozen = build, inputs, labels, frozenset(frozen)
         self.loss, self.lr, self.l2, self.batch_size, self.seed, self.keys = loss, lr, l2, batch_size, seed, keys
 
     def _batch(self, pdf: pd.DataFrame) -> dict:
@@ -116,6 +116,8 @@ class _Worker:
                 out = model.forward(params, mb)
                 loss, d = self._loss_grad(out, y[idx])
                 grads = model.backward(params, d if out.ndim == 2 else d[:, 0])
+                for k in self.frozen:
+                    grads.pop(k, None)
                 opt.step(params, grads, self.l2)
                 loss_sum += loss * len(idx)
             n += len(pdf)
@@ -148,6 +150,21 @@ class Trainer:
         self.worker = _Worker(build, self.inputs, self.labels, loss, lr, l2, batch_size, seed, self.keys)
         self.history = []
 
+    def warm_start(self, params: Mapping[str, np.ndarray], mapping: Mapping[str, str] | None = None,
+                   freeze: bool = False) -> "Trainer":
+        """Start from another model's trained arrays: ``mapping`` names, per parameter of
+        this model, the source array (default: same names present in both).  With
+        ``freeze`` the copied parameters stay fixed during ``fit``."""
+        mapping = dict(mapping) if mapping is not None else {k: k for k in self.keys if k in params}
+        for mine, theirs in mapping.items():
+            src = np.asarray(params[theirs], dtype=float)
+            if src.shape != self.params[mine].shape:
+                raise ValueError(f"{theirs} has shape {src.shape}, {mine} needs {self.params[mine].shape}")
+            self.params[mine] = src.copy()
+        if freeze:
+            self.worker.frozen = self.worker.frozen | frozenset(mapping)
+        return self
+
     def fit(self, df: DataFrame, rounds: int = 5, shards: int | None = None,
             valid: DataFrame | None = None, metric: Callable | None = None,
             patience: int | None = None, target: float | None = None, min_rounds: int = 5) -> "Trainer":

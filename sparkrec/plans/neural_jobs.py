@@ -56,9 +56,24 @@ def nfm_ctr(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
     return _ctr(spark, data_dir, lambda v, p, r: models.NFM(v, N_FIELDS, p, r), rounds)
 
 
-def fnn_ctr(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
-    """MLP on concatenated field embeddings (random start); held-out click probabilities."""
-    return _ctr(spark, data_dir, lambda v, p, r: models.FNN(v, N_FIELDS, p, r), rounds)
+def fnn_ctr(spark: SparkSession, data_dir: str, rounds: int = 4, fm_start: bool = True,
+            freeze: bool = False, k: int = 10) -> DataFrame:
+    """MLP on concatenated field embeddings; held-out click probabilities.
+
+    With ``fm_start`` a factorisation machine (same k) is trained first on the same
+    rows and its embedding table starts the MLP's embeddings (kept fixed with
+    ``freeze``); otherwise the embeddings start at random."""
+    rows, vocab = _impression_fields(spark, data_dir)
+    train = rows.where(F.col("split") == "train")
+    trainer = Trainer(lambda p, r: models.FNN(vocab, N_FIELDS, p, r, k=k), {"ids": "ids", "vals": "vals"},
+                      ["label"], lr=0.003)
+    if fm_start:
+        fm = Trainer(lambda p, r: models.FM(vocab, N_FIELDS, p, r, k=k), {"ids": "ids", "vals": "vals"}, ["label"],
+                     lr=0.003).fit(train, rounds=rounds)
+        trainer.warm_start(fm.params, {"emb": "emb"}, freeze=freeze)
+    trainer.fit(train, rounds=rounds)
+    scored = trainer.score(rows.where(F.col("split") == "test"), keep=["imp_id", "label"])
+    return scored.select("imp_id", F.col("label").cast("int"), "probability")
 
 
 def dcn_ctr(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:

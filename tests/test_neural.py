@@ -237,3 +237,23 @@ def test_click_model_job_end_to_end(spark, sf0001):
     assert out.columns == ["imp_id", "label", "probability"]
     assert rows and all(0.0 < r["probability"] < 1.0 for r in rows)
     assert len({r["imp_id"] for r in rows}) == len(rows)
+
+
+def test_fm_gradients_and_warm_start_freeze(spark):
+    from pyspark.sql import functions as F
+
+    from sparkrec.operators.neural.trainer import Trainer
+
+    batch, y = _field_batch()
+    assert gradient_check(_grown(lambda p, r: models.FM(V, F_, p, r, k=3)), batch, y, samples=25) < 1e-4
+    df = spark.range(200).select(F.array((F.col("id") % 3).cast("int"), F.lit(3) + (F.col("id") % 2).cast("int"))
+                                 .alias("ids"), F.array(F.lit(1.0), F.lit(1.0)).alias("vals"),
+                                 (F.col("id") % 2).cast("double").alias("label"))
+    fm = Trainer(lambda p, r: models.FM(5, 2, p, r, k=4), {"ids": "ids", "vals": "vals"}, ["label"]).fit(df, rounds=1)
+    fnn = Trainer(lambda p, r: models.FNN(5, 2, p, r, k=4, hidden=(3,)), {"ids": "ids", "vals": "vals"}, ["label"])
+    fnn.warm_start(fm.params, {"emb": "emb"}, freeze=True)
+    assert np.array_equal(fnn.params["emb"], fm.params["emb"])
+    before = fnn.params["mlp.0.w"].copy()
+    fnn.fit(df, rounds=1, shards=2)
+    assert np.array_equal(fnn.params["emb"], fm.params["emb"])
+    assert not np.array_equal(fnn.params["mlp.0.w"], before)
