@@ -150,28 +150,39 @@ def mmoe_census(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFram
 
 # ---------------------------------------------------------------- two towers
 
-def two_tower_ratings(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
-    """User and item towers on member and catalogue features fitted to ratings / 10;
-    returns the exported tower vectors (kind, id, vector)."""
+USER_FIELDS = ["gender", "age_band", "occupation", "country"]
+ITEM_FIELDS = ["genre", "decade", "author", "publisher"]
+
+
+def _rating_side_fields(spark, data_dir):
+    """Member fields (gender, age band, occupation, country) and catalogue fields
+    (dominant genre, decade, author, publisher) as strings, one row per id."""
     members = clean_members(load_table(spark, data_dir, "members"))
     catalog = load_table(spark, data_dir, "catalog")
     genre = dominant_category(catalog.select("item_id", "genres"))
     items = (catalog.select("item_id", (F.col("pub_year") / 10).cast("int").cast("string").alias("decade"),
                             trim_unknown("author").alias("author"), trim_unknown("publisher").alias("publisher"))
                     .join(genre, "item_id", "left"))
-    ufields, ifields = ["gender", "age_band", "occupation", "country"], ["genre", "decade", "author", "publisher"]
     occupation = load_table(spark, data_dir, "members").select("user_id", F.col("occupation").cast("string"))
     users = (members.select("user_id", "gender", (F.col("age") / 10).cast("int").cast("string").alias("age_band"),
                             "country")
                     .join(occupation, "user_id"))
+    return users, items
+
+
+def _hashed_fields(cols, offset: int = 0):
+    return F.array(*[F.lit(offset + j * HASH_BUCKETS) + encoding.hash_feature(c if isinstance(c, list) else [c],
+                                                                              HASH_BUCKETS)
+                     for j, c in enumerate(cols)]).cast("array<int>")
 
-    def hashed(cols):
-        return F.array(*[F.lit(j * HASH_BUCKETS) + encoding.hash_feature([c], HASH_BUCKETS)
-                         for j, c in enumerate(cols)]).cast("array<int>")
 
+def two_tower_ratings(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
+    """User and item towers on member and catalogue features fitted to ratings / 10;
+    returns the exported tower vectors (kind, id, vector)."""
+    users, items = _rating_side_fields(spark, data_dir)
     ones = F.array(*[F.lit(1.0)] * 4)
-    u = users.select("user_id", hashed(ufields).alias("user_ids"), ones.alias("user_vals"))
-    it = items.select("item_id", hashed(ifields).alias("item_ids"), ones.alias("item_vals"))
+    u = users.select("user_id", _hashed_fields(USER_FIELDS).alias("user_ids"), ones.alias("user_vals"))
+    it = items.select("item_id", _hashed_fields(ITEM_FIELDS).alias("item_ids"), ones.alias("item_vals"))
     r = explicit_ratings(spark, data_dir).select("user_id", "item_id", (F.col("rating") / 10.0).alias("target"))
     train = r.join(u, "user_id").join(it, "item_id")
     vocab = 4 * HASH_BUCKETS
@@ -182,6 +193,41 @@ def two_tower_ratings(spark: SparkSession, data_dir: str, rounds: int = 4) -> Da
     return export_towers(trainer, u, it)
 
 
+# user-side x item-side conjunctions for the wide part of the rating model
+RATING_CROSSES = [["gender", "genre"], ["age_band", "genre"], ["occupation", "genre"], ["age_band", "decade"],
+                  ["gender", "decade"]]
+
+
+def wide_deep_rating(spark: SparkSession, data_dir: str, rounds: int = 4, seed: int = 42) -> DataFrame:
+    """Wide and deep regression of explicit ratings: a linear part on hashed member,
+    catalogue and member-by-catalogue crosses beside a 30-30 MLP on field embeddings,
+    fitted by squared error to rating / 10 on a seeded 90/10 split of pairs.  One
+    row of held-out errors on the rating scale (MSE, RMSE, MAE) and the RMSE of the
+    training mean for comparison."""
+    users, items = _rating_side_fields(spark, data_dir)
+    r = explicit_ratings(spark, data_dir).select("user_id", "item_id", "rating")
+    rows = r.join(users, "user_id").join(items, "item_id")
+    fields = USER_FIELDS + ITEM_FIELDS
+    n_wide = len(fields) + len(RATING_CROSSES)
+    rows = rows.select(
+        "user_id", "item_id", "rating", (F.col("rating") / 10.0).alias("target"),
+        _hashed_fields(fields).alias("ids"), F.array(*[F.lit(1.0)] * len(fields)).alias("vals"),
+        _hashed_fields([[c] for c in fields] + RATING_CROSSES).alias("wide_ids"),
+        F.when(u01(f"{seed}:wdr", "user_id", "item_id") < 0.9, "train").otherwise("test").alias("split")).persist()
+    vocab = len(fields) * HASH_BUCKETS
+    trainer = Trainer(lambda p, rng: models.WideDeep(vocab, len(fields), p, rng, wide_vocab=n_wide * HASH_BUCKETS,
+                                                     hidden=(30, 30)),
+                      {"ids": "ids", "vals": "vals", "wide_ids": "wide_ids"}, ["target"], loss="mse", lr=0.003)
+    train = rows.where(F.col("split") == "train")
+    trainer.fit(train, rounds=rounds)
+    mu = train.agg(F.avg("rating")).first()[0] or 0.0
+    scored = trainer.score(rows.where(F.col("split") == "test"), keep=["rating"])
+    pred = scored.select("rating", (F.col("probability") * 10.0).alias("prediction"), F.lit(mu).alias("mean"))
+    base = metrics.regression_metrics(pred, label="rating", prediction="mean").first()
+    return metrics.regression_metrics(pred, label="rating").withColumn(
+        "mean_rmse", F.lit(base["rmse"] if base else None).cast("double"))
+
+
 def export_towers(trainer: Trainer, users: DataFrame, items: DataFrame) -> DataFrame:
     """(kind, id, vector): each user's tower output scaled by the head weights, and each
     item's tower output, so that sigma(u . v + b) is the predicted scaled rating."""

@@ -257,3 +257,11 @@ def test_fm_gradients_and_warm_start_freeze(spark):
     fnn.fit(df, rounds=1, shards=2)
     assert np.array_equal(fnn.params["emb"], fm.params["emb"])
     assert not np.array_equal(fnn.params["mlp.0.w"], before)
+
+
+def test_wide_deep_rating_reports_held_out_errors(spark, sf0001):
+    from sparkrec.plans import neural_jobs
+
+    row = neural_jobs.wide_deep_rating(spark, sf0001, rounds=1).first()
+    assert row["pairs"] > 0 and row["rmse"] == pytest.approx(row["mse"] ** 0.5, abs=1e-3)
+    assert row["mean_rmse"] > 0
