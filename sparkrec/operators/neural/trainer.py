@@ -3,9 +3,10 @@
 Each round the parameters are broadcast; every partition of the (persisted,
 hash-sharded) training rows runs local mini-batch Adam steps over its Arrow
 batches inside ``mapInPandas`` and returns its parameter change, scaled by its
-row count, cut into fixed-size blocks.  Spark sums the blocks per block id
-(one group per block, a handful of rows each) and the driver applies the
-row-weighted mean change.  The driver only ever holds parameters, never
+row count: small parameters as fixed-size dense blocks, large tables
+(embeddings) as only the rows the partition moved.  Spark sums the pieces per
+block or row with SQL aggregates and the driver applies the row-weighted mean
+change.  The driver only ever holds parameters, never
 training rows.  Scoring is a ``mapInPandas`` forward pass with the broadcast
 parameters and needs no shuffle.
 """
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from sparkrec.operators.neural.layers import Adam, logloss_grad, sigmoid
 
-BLOCK = 65536
+BLOCK = 4096            # doubles per dense block of a parameter change
+SPARSE_MIN_ROWS = 1024  # 2-D parameters with at least this many rows travel as touched rows only
 
 
 def _stack(series: pd.Series, dtype) -> np.ndarray:
@@ -58,11 +60,17 @@ def _unflatten(flat: np.ndarray, like: Mapping[str, np.ndarray], keys) -> dict:
     return out
 
 
+def _is_sparse(arr: np.ndarray, min_rows: int = SPARSE_MIN_ROWS) -> bool:
+    return arr.ndim == 2 and arr.shape[0] >= min_rows
+
+
 class _Worker:
     """What an executor needs to train or score: no parameters, those are broadcast."""
 
-    def __init__(self, build, inputs, labels, loss, lr, l2, batch_size, seed, keys, frozen=frozenset()):
+    def __init__(self, build, inputs, labels, loss, lr, l2, batch_size, seed, keys, frozen=frozenset(),
+                 sparse_min_rows: int = SPARSE_MIN_ROWS):
         self.build, self.inputs, self.labels, self.frozen = build, inputs, labels, frozenset(frozen)
+        self.sparse_min_rows = sparse_min_rows
         self.loss, self.lr, self.l2, self.batch_size, self.seed, self.keys = loss, lr, l2, batch_size, seed, keys
 
     def _batch(self, pdf: pd.DataFrame) -> dict:
@@ -123,11 +131,26 @@ class _Worker:
             n += len(pdf)
         if n == 0:
             return
-        delta = (_flatten(params, self.keys) - _flatten(base, self.keys)) * n
-        blocks = range(0, len(delta), BLOCK)
-        yield pd.DataFrame({"block": [b // BLOCK for b in blocks], "n": [n] * len(blocks),
-                            "loss": [loss_sum] * len(blocks),
-                            "chunk": [delta[b:b + BLOCK] for b in blocks]})
+        # the change scaled by the row count: small parameters as dense blocks, large
+        # tables (embeddings) as the rows this partition moved, which are usually few
+        parts, idxs, chunks = [""], [0], [np.zeros(1)]
+        dense = [k for k in self.keys if not _is_sparse(base[k], self.sparse_min_rows)]
+        if dense:
+            delta = (_flatten(params, dense) - _flatten(base, dense)) * n
+            for b in range(0, len(delta), BLOCK):
+                parts.append("dense")
+                idxs.append(b // BLOCK)
+                chunks.append(delta[b:b + BLOCK])
+        for k in self.keys:
+            if _is_sparse(base[k], self.sparse_min_rows):
+                d = (params[k] - base[k]) * n
+                for row in np.flatnonzero(np.any(d != 0, axis=1)):
+                    parts.append(k)
+                    idxs.append(int(row))
+                    chunks.append(d[row])
+        m = len(parts)
+        yield pd.DataFrame({"part": parts, "idx": idxs, "n": [n] + [0] * (m - 1),
+                            "loss": [loss_sum] + [0.0] * (m - 1), "chunk": chunks})
 
 
 
@@ -142,12 +165,13 @@ class Trainer:
 
     def __init__(self, build: Callable, inputs: Mapping[str, str], labels: list[str],
                  loss: str = "logloss", lr: float = 0.002, l2: float = 0.0, batch_size: int = 256,
-                 seed: int = 42):
+                 seed: int = 42, sparse_min_rows: int = SPARSE_MIN_ROWS):
         self.inputs, self.labels = dict(inputs), list(labels)
         self.params = {}
         build(self.params, np.random.default_rng(seed))
         self.keys = sorted(self.params)
-        self.worker = _Worker(build, self.inputs, self.labels, loss, lr, l2, batch_size, seed, self.keys)
+        self.worker = _Worker(build, self.inputs, self.labels, loss, lr, l2, batch_size, seed, self.keys,
+                              sparse_min_rows=sparse_min_rows)
         self.history = []
 
     def warm_start(self, params: Mapping[str, np.ndarray], mapping: Mapping[str, str] | None = None,
@@ -186,19 +210,15 @@ class Trainer:
             def run(it, bc=bc, r=r, worker=worker):
                 return worker.train_partition(bc.value, it, r)
 
-            parts = data.mapInPandas(run, "block int, n long, loss double, chunk array<double>")
-            summed = (parts.groupBy("block")
-                           .applyInPandas(_sum_blocks, "block int, n long, loss double, chunk array<double>")
-                           .collect())
+            parts = data.mapInPandas(run, "part string, idx long, n long, loss double, chunk array<double>")
+            summed = _sum_changes(parts).collect()
             bc.unpersist()
-            if not summed:
+            stats = [row for row in summed if row["part"] == ""]
+            if not stats or not stats[0]["n"]:
                 break
-            summed = sorted(summed, key=lambda row: row["block"])
-            total = summed[0]["n"]
-            flat = np.concatenate([np.asarray(row["chunk"]) for row in summed]) / total
-            step = _unflatten(flat, base, self.keys)
-            self.params = {k: base[k] + step[k] for k in self.keys}
-            record = {"round": r, "rows": int(total), "train_loss": summed[0]["loss"] / total}
+            total, loss = stats[0]["n"], stats[0]["loss"]
+            self.params = self._apply(base, summed, total)
+            record = {"round": r, "rows": int(total), "train_loss": loss / total}
             if valid is not None and metric is not None:
                 record["valid"] = metric(self.score(valid))
                 if best is None or record["valid"] > best[0]:
@@ -216,6 +236,21 @@ class Trainer:
         data.unpersist()
         return self
 
+    def _apply(self, base: dict, summed, total: int) -> dict:
+        """New parameters: base plus the row-weighted mean change."""
+        dense = [k for k in self.keys if not _is_sparse(base[k], self.worker.sparse_min_rows)]
+        blocks = sorted((row["idx"], row["chunk"]) for row in summed if row["part"] == "dense")
+        out = {k: base[k].copy() for k in self.keys}
+        if dense and blocks:
+            flat = np.concatenate([np.asarray(c) for _, c in blocks]) / total
+            step = _unflatten(flat, base, dense)
+            for k in dense:
+                out[k] = base[k] + step[k]
+        for row in summed:
+            if row["part"] not in ("", "dense"):
+                out[row["part"]][row["idx"]] += np.asarray(row["chunk"]) / total
+        return out
+
     def save(self, spark, path: str, metadata: Mapping | None = None, version: str | None = None) -> str:
         """Store the parameters and training history (see ``sources.files.save_model``)."""
         from sparkrec.sources.files import save_model
@@ -267,10 +302,14 @@ class Trainer:
         return df.select(*cols).mapInPandas(run, schema)
 
 
-def _sum_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum(np.stack([np.asarray(c) for c in pdf["chunk"]]), axis=0)
-    return pd.DataFrame({"block": [int(pdf["block"].iloc[0])], "n": [int(pdf["n"].sum())],
-                         "loss": [float(pdf["loss"].sum())], "chunk": [total]})
+def _sum_changes(parts: DataFrame) -> DataFrame:
+    """Element-wise sum of the partitions' change pieces per (part, idx), as SQL
+    aggregates (one group per dense block or touched table row)."""
+    agg = parts.groupBy("part", "idx").agg(F.sum("n").alias("n"), F.sum("loss").alias("loss"),
+                                           F.collect_list("chunk").alias("_c"))
+    total = F.aggregate(F.slice("_c", 2, 1 << 30), F.element_at("_c", 1),
+                        lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
+    return agg.select("part", "idx", "n", "loss", total.alias("chunk"))
 
 
 def auc_of(label: str = "label", score: str = "probability") -> Callable[[DataFrame], float]:

@@ -265,3 +265,22 @@ def test_wide_deep_rating_reports_held_out_errors(spark, sf0001):
     row = neural_jobs.wide_deep_rating(spark, sf0001, rounds=1).first()
     assert row["pairs"] > 0 and row["rmse"] == pytest.approx(row["mse"] ** 0.5, abs=1e-3)
     assert row["mean_rmse"] > 0
+
+
+def test_touched_row_changes_equal_dense_changes(spark):
+    from pyspark.sql import functions as F
+
+    from sparkrec.operators.neural.trainer import Trainer
+
+    # made-up rows touching only part of a 40-row embedding table
+    df = spark.range(600).select(
+        F.array((F.col("id") % 7).cast("int"), (F.lit(10) + F.col("id") % 5).cast("int")).alias("ids"),
+        F.array(F.lit(1.0), F.lit(0.5)).alias("vals"), (F.col("id") % 2).cast("double").alias("label"))
+    fitted = {}
+    for name, threshold in (("dense", 10 ** 9), ("rows", 8)):
+        t = Trainer(lambda p, r: models.DeepFM(40, 2, p, r, k=3, hidden=(4,)), {"ids": "ids", "vals": "vals"},
+                    ["label"], lr=0.01, sparse_min_rows=threshold)
+        fitted[name] = t.fit(df, rounds=2, shards=3).params
+    for k, v in fitted["dense"].items():
+        assert np.allclose(v, fitted["rows"][k], rtol=1e-9, atol=1e-12), k
+    assert np.array_equal(fitted["rows"]["emb"][20:], fitted["dense"]["emb"][20:])
