@@ -66,3 +66,36 @@ def test_fm_rating_regression_reports_errors(spark, sf0001):
     row = model_jobs.fm_rating_regression(spark, sf0001).first()
     assert row["train_pairs"] > row["test_pairs"] > 0
     assert 0.0 <= row["bounded_rmse"] <= row["rmse"] + 1e-9
+
+
+def test_ftrl_weights_follow_closed_form(spark):
+    from sparkrec.operators.ftrl import _weight
+
+    df = spark.createDataFrame([(0.0005, 4.0), (2.0, 4.0), (-3.0, 9.0)], "z double, n double")
+    got = [r["w"] for r in df.select(_weight(2.0, 1.0, 0.001, 0.01).alias("w")).collect()]
+    assert got[0] == 0.0
+    assert abs(got[1] - (-(2.0 - 0.001) / ((1.0 + 2.0) / 2.0 + 0.01))) < 1e-12
+    assert abs(got[2] - (-(-3.0 + 0.001) / ((1.0 + 3.0) / 2.0 + 0.01))) < 1e-12
+
+
+def test_ftrl_learns_a_separable_rule(spark):
+    from sparkrec.operators.ftrl import fit_ftrl
+    from sparkrec.operators.metrics import roc_auc
+
+    # made-up rows: feature 1 marks positives, feature 2 negatives, feature 3 is noise
+    rows = spark.range(300).select(F.col("id").alias("k"), (F.col("id") % 2).cast("int").alias("label"),
+                                   F.array(F.lit(1) + (F.col("id") % 2 == 0).cast("int"),
+                                           F.lit(3)).alias("feats"))
+    model = fit_ftrl(rows, "k", rounds=8, track_loss=True)
+    assert model.history[-1] < model.history[0]
+    scored = rows.join(model.predict(rows, "k"), "k")
+    assert roc_auc(scored, score="probability").first()["auc"] == 1.0
+
+
+def test_wide_linear_census_scores_held_out_people(spark, sf0001):
+    from sparkrec.plans import census_jobs
+
+    out = census_jobs.wide_linear_census(spark, sf0001, rounds=2)
+    rows = out.collect()
+    assert out.columns == ["person_id", "label", "probability"]
+    assert rows and all(0.0 < r["probability"] < 1.0 for r in rows)
