@@ -137,3 +137,40 @@ def interaction_lists(ratings: DataFrame, by: str = "user_id", other: str = "ite
                  .groupBy(by, "block")
                  .agg(F.sort_array(F.collect_list(F.struct("_pos", other, rating))).alias("_l")))
     return blocks.select(by, "block", F.col(f"_l.{other}").alias("ids"), F.col(f"_l.{rating}").alias("ratings"))
+
+
+def filter_candidates(candidates: DataFrame, ratings: DataFrame, rules=("unhot", "rated"), min_raters: int = 10,
+                      user: str = "user_id", item: str = "item_id") -> DataFrame:
+    """Keep candidate (user, item) rows passing every rule: ``unhot`` keeps items
+    with more than ``min_raters`` raters, ``rated`` keeps items the user has not
+    rated.  Both are semi/anti joins, so candidates are never collected."""
+    out = candidates
+    if "unhot" in rules:
+        popular = (ratings.groupBy(item).agg(F.countDistinct(user).alias("_c"))
+                          .where(F.col("_c") > min_raters).select(item))
+        out = out.join(popular, item, "left_semi")
+    if "rated" in rules:
+        out = out.join(ratings.select(user, item), [user, item], "left_anti")
+    return out
+
+
+def distinct_values(dfs, cols) -> DataFrame:
+    """(column, value): the union of each column's distinct values across frames
+    (splits or chunks), values as strings."""
+    parts = [df.select(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+             for df in dfs for c in cols if c in df.columns]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("value").isNotNull()).distinct()
+
+
+def recommend_predicted(ratings: DataFrame, predictor, rules=("unhot", "rated"), n: int = 20,
+                        min_raters: int = 10, user: str = "user_id", item: str = "item_id") -> DataFrame:
+    """Top n items per user by a predictor's ``prediction`` after the candidate rules;
+    ``predictor(ratings)`` returns (user, item, prediction) rows."""
+    from sparkrec.functions.rounding import quantize
+
+    preds = filter_candidates(predictor(ratings), ratings, rules, min_raters, user, item)
+    top = top_k(preds, user, [quantize("prediction").desc(), F.col(item).asc()], n)
+    return top.select(user, item, "prediction", F.col("rank").cast("int"))

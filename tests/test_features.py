@@ -126,3 +126,26 @@ def test_blocked_inverted_index_matches_whole_lists(spark):
     for r in blocks:
         joined.setdefault(r["term"], []).extend(tuple(p) for p in r["postings"])
     assert joined == whole
+
+
+def test_filter_candidates_and_recommend_predicted(spark):
+    r = spark.createDataFrame([(u, i, 5.0) for u in range(12) for i in (1, 2) if not (u == 0 and i == 2)] +
+                              [(0, 3, 4.0)], "user_id long, item_id long, rating double")
+    cands = spark.createDataFrame([(0, 1), (0, 2), (0, 3), (5, 3)], "user_id long, item_id long")
+    kept = {(x["user_id"], x["item_id"]) for x in ratings.filter_candidates(cands, r).collect()}
+    assert kept == {(0, 2)}
+    assert {(x["user_id"], x["item_id"]) for x in ratings.filter_candidates(cands, r, rules=("rated",)).collect()} \
+        == {(0, 2), (5, 3)}
+
+    def predictor(rt):
+        return cands.withColumn("prediction", F.col("item_id").cast("double"))
+
+    top = ratings.recommend_predicted(r, predictor, n=1).collect()
+    assert [(x["user_id"], x["item_id"], x["rank"]) for x in top] == [(0, 2, 1)]
+
+
+def test_distinct_values_across_frames(spark):
+    a = spark.createDataFrame([("x", 1), ("y", 1)], "c string, d int")
+    b = spark.createDataFrame([("y", 2), (None, 3)], "c string, d int")
+    got = {(x["column"], x["value"]) for x in ratings.distinct_values([a, b], ["c", "d"]).collect()}
+    assert got == {("c", "x"), ("c", "y"), ("d", "1"), ("d", "2"), ("d", "3")}
