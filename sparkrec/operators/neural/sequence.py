@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from sparkrec.operators.neural.layers import MLP, Dense, Embedding, sigmoid
+from sparkrec.operators.neural.layers import (MLP, Dense, Embedding, fm_interaction, fm_interaction_backward,
+                                              sigmoid)
 
 
 class Dice:
@@ -326,3 +327,56 @@ class SiameseGRU:
         self.enc.backward(params, grads, self.ca, da)
         self.enc.backward(params, grads, self.cb, db)
         return grads
+
+
+class FMSequence:
+    """Sequence-aware FM: a linear head on the first-order terms of the target item
+    and its category, the bi-interaction vector of (target item, target category,
+    pooled history), the pooled history itself and one dense value, log(1 + history
+    length).  The history is the masked mean of its item embeddings.  Batches carry
+    item codes ``item * code_base + category``; code 0 pads histories."""
+
+    def __init__(self, items: int, cats: int, params: dict, rng, k: int = 8, code_base: int = 1):
+        self.iemb = Embedding("item_emb", items, k, params, rng, scale=0.1)
+        self.cemb = Embedding("cat_emb", cats, k, params, rng, scale=0.1)
+        self.ilin = Embedding("item_lin", items, 1, params, rng)
+        self.clin = Embedding("cat_lin", cats, 1, params, rng)
+        self.head = Dense("head", 2 * k + 2, 1, params, rng, act=None)
+        self.k, self.code_base = k, code_base
+
+    def forward(self, params, batch):
+        codes, target = batch["hist_ids"], batch["target_ids"][:, :1]
+        hist = codes // self.code_base
+        tgt, tcat = np.divmod(target, self.code_base)
+        mask = (codes > 0).astype(float)
+        ones = np.ones(tgt.shape)
+        eh = self.iemb.forward(params, hist, mask)
+        self.h_cache = self.iemb.cache
+        cnt = np.maximum(mask.sum(axis=1), 1.0)
+        pooled = eh.sum(axis=1) / cnt[:, None]
+        et = self.iemb.forward(params, tgt, ones)[:, 0]
+        self.t_cache = self.iemb.cache
+        ec = self.cemb.forward(params, tcat, ones)[:, 0]
+        bi, self.bi_cache = fm_interaction(np.stack([et, ec, pooled], axis=1))
+        first = (self.ilin.forward(params, tgt, ones).sum(axis=(1, 2))
+                 + self.clin.forward(params, tcat, ones).sum(axis=(1, 2)))
+        dense = np.log1p(mask.sum(axis=1))
+        self.cnt, self.shape = cnt, eh.shape
+        x = np.concatenate([first[:, None], bi, pooled, dense[:, None]], axis=1)
+        return self.head.forward(params, x)[:, 0]
+
+    def backward(self, params, d):
+        grads = {}
+        k = self.k
+        dx = self.head.backward(params, grads, d[:, None])
+        dfirst = dx[:, :1, None]
+        self.ilin.backward(params, grads, dfirst)
+        self.clin.backward(params, grads, dfirst)
+        dv = fm_interaction_backward(self.bi_cache, dx[:, 1:1 + k])
+        dpooled = dv[:, 2] + dx[:, 1 + k:1 + 2 * k]
+        self.cemb.backward(params, grads, dv[:, 1][:, None, :])
+        self.iemb.cache = self.t_cache
+        self.iemb.backward(params, grads, dv[:, 0][:, None, :])
+        self.iemb.cache = self.h_cache
+        self.iemb.backward(params, grads, np.broadcast_to((dpooled / self.cnt[:, None])[:, None, :], self.shape))
+        return grads

@@ -338,15 +338,14 @@ def afm_ctr(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
 
 # ---------------------------------------------------------------- deep interest network
 
-def din_ctr(spark: SparkSession, data_dir: str, rounds: int = 3, max_len: int = 50, seed: int = 42) -> DataFrame:
-    """Deep interest network on rating histories.
+def _history_rows(spark, data_dir, max_len: int = 50, seed: int = 42):
+    """Coded history samples for sequence click models: (train, test, n_items, n_cats).
 
     Items get dense ids from 1 (0 pads histories) and their dominant catalogue genre
-    as category.  Training rows are every history sample except each user's last
-    event (target labelled 1, its unseen negative 0); the last events, with their
-    histories and negatives, are the test set.  Returns one row: training rows,
-    test users, test AUC and group AUC (share of users whose positive strictly
-    outscores their negative)."""
+    as category; each travels as one code, item * n_cats + category.  Training rows
+    are every history sample except each user's last event (target labelled 1, its
+    unseen negative 0); the last events, with their histories and negatives, are
+    the test rows.  Both tables are checkpointed: their plans are deep."""
     from sparkrec.functions.ranking import dense_index
     from sparkrec.operators import samples
     from sparkrec.plans.common import ratings
@@ -359,7 +358,6 @@ def din_ctr(spark: SparkSession, data_dir: str, rounds: int = 3, max_len: int =
                   .select("item_id", "idx", F.coalesce("cat", F.lit(0)).alias("cat")).persist())
     sizes = items.agg(F.max("idx").alias("i"), F.max("cat").alias("c")).first()
     n_items, n_cats = int(sizes["i"] or 0) + 1, int(sizes["c"] or 0) + 1
-    # each item travels as one code, item * n_cats + category, so histories carry both
     coded = cut_lineage(r.join(items, "item_id").select(
         "user_id", (F.col("idx") * n_cats + F.col("cat")).cast("long").alias("item_id"), "rating", "ts"))
     hs = samples.history_samples(coded, max_len, seed)
@@ -375,21 +373,43 @@ def din_ctr(spark: SparkSession, data_dir: str, rounds: int = 3, max_len: int =
         return pos.unionByName(neg).select("user_id", F.col("history").alias("hist_ids"),
                                            F.array(F.col("item")).alias("target_ids"), "label")
 
-    # the sample plans are deep (ranks, negatives, histories); store them once
-    train = cut_lineage(two_rows(train_s))
-    test = cut_lineage(two_rows(test_s))
-    trainer = Trainer(lambda p, rng: sequence.DIN(n_items, n_cats, p, rng, code_base=n_cats),
-                      {"hist_ids": "hist_ids", "target_ids": "target_ids"}, ["label"], lr=0.002)
-    trainer.fit(train, rounds=rounds)
+    return cut_lineage(two_rows(train_s)), cut_lineage(two_rows(test_s)), n_items, n_cats
+
+
+def _sequence_report(trainer: Trainer, train_rows: int, test: DataFrame) -> DataFrame:
+    """One row: training rows, test users and rows, test AUC and group AUC."""
     scored = trainer.score(test, keep=["user_id", "label"]).persist()
     gauc = metrics.group_auc(scored, score="probability").first()
-    n_train = trainer.history[-1]["rows"] if trainer.history else 0
     return (metrics.roc_auc(scored, score="probability")
-                   .select(F.lit(n_train).alias("train_rows"), F.lit(gauc["users"]).alias("test_users"),
+                   .select(F.lit(train_rows).alias("train_rows"), F.lit(gauc["users"]).alias("test_users"),
                            F.col("n").alias("test_rows"), "auc",
                            F.lit(gauc["group_auc"]).cast("double").alias("group_auc")))
 
 
+def din_ctr(spark: SparkSession, data_dir: str, rounds: int = 3, max_len: int = 50, seed: int = 42) -> DataFrame:
+    """Deep interest network on rating histories (see ``_history_rows`` for the
+    samples).  Returns one row: training rows, test users, test AUC and group AUC
+    (share of users whose positive strictly outscores their negative)."""
+    train, test, n_items, n_cats = _history_rows(spark, data_dir, max_len, seed)
+    trainer = Trainer(lambda p, rng: sequence.DIN(n_items, n_cats, p, rng, code_base=n_cats),
+                      {"hist_ids": "hist_ids", "target_ids": "target_ids"}, ["label"], lr=0.002)
+    trainer.fit(train, rounds=rounds)
+    return _sequence_report(trainer, trainer.history[-1]["rows"] if trainer.history else 0, test)
+
+
+def fm_sequence_ctr(spark: SparkSession, data_dir: str, rounds: int = 3, max_len: int = 50,
+                    seed: int = 42) -> DataFrame:
+    """Sequence-aware factorisation machine on the same history samples as the deep
+    interest network: first-order target terms, the bi-interaction of target item,
+    target category and pooled history, the pooled history and the history length
+    under one linear head.  Returns the same one-row report."""
+    train, test, n_items, n_cats = _history_rows(spark, data_dir, max_len, seed)
+    trainer = Trainer(lambda p, rng: sequence.FMSequence(n_items, n_cats, p, rng, code_base=n_cats),
+                      {"hist_ids": "hist_ids", "target_ids": "target_ids"}, ["label"], lr=0.005)
+    trainer.fit(train, rounds=rounds)
+    return _sequence_report(trainer, trainer.history[-1]["rows"] if trainer.history else 0, test)
+
+
 # ---------------------------------------------------------------- text matching
 
 def _query_chars(spark, data_dir):

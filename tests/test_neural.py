@@ -284,3 +284,16 @@ def test_touched_row_changes_equal_dense_changes(spark):
     for k, v in fitted["dense"].items():
         assert np.allclose(v, fitted["rows"][k], rtol=1e-9, atol=1e-12), k
     assert np.array_equal(fitted["rows"]["emb"][20:], fitted["dense"]["emb"][20:])
+
+
+def test_fm_sequence_gradients_with_padding():
+    rng = np.random.default_rng(3)
+    cb = 4
+    hist = rng.integers(1, 12, size=(7, 5)) * cb + rng.integers(0, cb, size=(7, 5))
+    hist[0, 3:] = 0
+    hist[2, 1:] = 0
+    batch = {"hist_ids": hist, "target_ids": rng.integers(1, 12, size=(7, 1)) * cb + 1}
+    y = rng.integers(0, 2, size=(7, 1)).astype(float)
+    build = _grown(lambda p, r: sequence.FMSequence(12, cb, p, r, k=3, code_base=cb),
+                   names=("item_emb", "cat_emb", "item_lin", "cat_lin"))
+    assert gradient_check(build, batch, y, samples=30) < 1e-4
