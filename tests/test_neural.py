@@ -294,6 +294,11 @@ def test_fm_sequence_gradients_with_padding():
     hist[2, 1:] = 0
     batch = {"hist_ids": hist, "target_ids": rng.integers(1, 12, size=(7, 1)) * cb + 1}
     y = rng.integers(0, 2, size=(7, 1)).astype(float)
-    build = _grown(lambda p, r: sequence.FMSequence(12, cb, p, r, k=3, code_base=cb),
-                   names=("item_emb", "cat_emb", "item_lin", "cat_lin"))
+    def build(p, r):
+        m = sequence.FMSequence(12, cb, p, r, k=3, code_base=cb)
+        # a larger scale saturates the logits, where the loss's log epsilon dominates the difference quotient
+        for k in ("item_emb", "cat_emb", "item_lin", "cat_lin"):
+            p[k] = p[k] * 10
+        return m
+
     assert gradient_check(build, batch, y, samples=30) < 1e-4
