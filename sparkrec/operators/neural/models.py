@@ -352,7 +352,8 @@ class AFM:
 
     def __init__(self, vocab: int, fields: int, params: dict, rng, k: int = 8, attention: int = 8):
         self.lin = Embedding("lin", vocab, 1, params, rng)
-        self.emb = Embedding("emb", vocab, k, params, rng, scale=0.1)
+        # products of small embeddings are near zero and leave the attention nothing to score
+        self.emb = Embedding("emb", vocab, k, params, rng, scale=0.5)
         self.att = Dense("att", k, attention, params, rng, act="relu")
         params.setdefault("att.h", rng.normal(0, 0.1, size=attention))
         params.setdefault("proj", rng.normal(0, 0.1, size=k))

@@ -298,7 +298,7 @@ def afm_ctr(spark: SparkSession, data_dir: str, rounds: int = 4) -> DataFrame:
 
     rows, vocab = _impression_fields(spark, data_dir)
     trainer = Trainer(lambda p, r: models.AFM(vocab, N_FIELDS, p, r), {"ids": "ids", "vals": "vals"}, ["label"],
-                      lr=0.003)
+                      lr=0.01)
     trainer.fit(rows.where(F.col("split") == "train"), rounds=rounds)
     test = rows.where(F.col("split") == "test")
     auc = metrics.roc_auc(trainer.score(test, keep=["label"]), score="probability").first()["auc"]
