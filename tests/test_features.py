@@ -149,3 +149,14 @@ def test_distinct_values_across_frames(spark):
     b = spark.createDataFrame([("y", 2), (None, 3)], "c string, d int")
     got = {(x["column"], x["value"]) for x in ratings.distinct_values([a, b], ["c", "d"]).collect()}
     assert got == {("c", "x"), ("c", "y"), ("d", "1"), ("d", "2"), ("d", "3")}
+
+
+def test_shuffle_batches_by_length_keeps_batches_uniform(spark):
+    df = spark.range(50).select(F.col("id").alias("k"), (F.col("id") % 3 + 1).cast("int").alias("n"))
+    out = splits.shuffle_batches(df, "k", 4, by_length="n").collect()
+    batches = {}
+    for r in out:
+        batches.setdefault((r["n"], r["batch"]), []).append(r)
+    assert all(len(v) <= 4 for v in batches.values())
+    assert len(out) == 50 and len({r["k"] for r in out}) == 50
+    assert all(len({r["batch_order"] for r in v}) == 1 for v in batches.values())
