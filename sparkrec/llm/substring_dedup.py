@@ -35,6 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -42,9 +43,12 @@ from sparkrec.llm.frames import carried, document_blocks, restored
 from sparkrec.llm.suffixes import suffix_array, words_at
 
 GRAM = 16
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+SECTIONS = 16
 COMMON_ANCHOR_DOCS = 256
 
+#: Anchor hashes keep their first 40 bits, enough to tell the anchors of a shard apart.
+HASH_BITS = ~np.uint64((1 << 24) - 1)
 _INDEX_BITS = np.uint64(28)
 _INDEX = np.uint64((1 << 28) - 1)
 
@@ -81,7 +85,27 @@ def anchor_units(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     at = np.flatnonzero(first)
     last = inside.copy()
     last[:-1] &= ~inside[1:] | (anchor[1:] != anchor[:-1])
-    return _mix(h[anchor[at]], 0xA0761D6478BD642F), text[at], at, np.flatnonzero(last) - at + 1
+    return _mix(h[anchor[at]], 0xA0761D6478BD642F) & HASH_BITS, text[at], at, np.flatnonzero(last) - at + 1
+
+
+def _packed(hashes: np.ndarray) -> bytes:
+    """The five bytes in use of each hash."""
+    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpacked(raw: bytes) -> np.ndarray:
+    wide = np.zeros((len(raw) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(raw, np.uint8).reshape(-1, 5)
+    return wide.view(">u8").ravel().astype(np.uint64)
+
+
+def _squeezed(values: list[int] | bytes) -> bytes:
+    raw = values if isinstance(values, bytes) else np.array(values, np.int64).tobytes()
+    return zstandard.compress(raw, 1)
+
+
+def _numbers(raw: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(raw), np.int64)
 
 
 def _slices(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -136,13 +160,13 @@ def _anchors(table: pa.Table, shards: int, size: int) -> pa.Table:
     block = table["_block"][0].as_py()
     return pa.table({
         "shard": pa.array(some, pa.int32()), "_block": pa.array([block] * len(some), pa.int32()),
-        "hashes": pa.array([h[cuts[s]:cuts[s + 1]].tobytes() for s in some], pa.binary()),
+        "hashes": pa.array([_packed(h[cuts[s]:cuts[s + 1]]) for s in some], pa.binary()),
         "docs": pa.array([docs[cuts[s]:cuts[s + 1]].tobytes() for s in some], pa.binary())})
 
 
 def _shared(table: pa.Table) -> pa.Table:
     """For each block, those of its anchors that two or more documents hold."""
-    parts = [np.frombuffer(b, np.uint64) for b in table["hashes"].to_pylist()]
+    parts = [_unpacked(b) for b in table["hashes"].to_pylist()]
     docs = np.concatenate([np.frombuffer(b, np.int32) for b in table["docs"].to_pylist()])
     every, place = np.unique(np.concatenate(parts), return_inverse=True)
     total = np.bincount(place, docs, len(every))
@@ -152,7 +176,7 @@ def _shared(table: pa.Table) -> pa.Table:
         at += len(part)
         if (held > 1).any():
             blocks.append(block)
-            shared.append(part[held > 1].tobytes())
+            shared.append(_packed(part[held > 1]))
             common.append((held[held > 1] >= COMMON_ANCHOR_DOCS).tobytes())
     return pa.table({"_block": pa.array(blocks, pa.int32()), "hashes": pa.array(shared, pa.binary()),
                      "common": pa.array(common, pa.binary())})
@@ -160,9 +184,9 @@ def _shared(table: pa.Table) -> pa.Table:
 
 def _units(table: pa.Table, known: pa.Table, shards: int, size: int) -> pa.Table:
     """Units of the block's shared anchors by shard: each distinct text once, and where it occurs."""
-    out: dict[int, tuple[dict[bytes, int], list[int], list[int], list[int]]] = {}
+    out: dict[int, tuple[dict[bytes, int], list[int], list[int], list[int], list[int]]] = {}
     if known.num_rows and table.num_rows:
-        wanted = np.concatenate([np.frombuffer(b, np.uint64) for b in known["hashes"].to_pylist()])
+        wanted = np.concatenate([_unpacked(b) for b in known["hashes"].to_pylist()])
         common = np.concatenate([np.frombuffer(b, bool) for b in known["common"].to_pylist()])
         order = np.argsort(wanted)
         wanted, common = wanted[order], common[order]
@@ -182,25 +206,25 @@ def _units(table: pa.Table, known: pa.Table, shards: int, size: int) -> pa.Table
                 for step in (*range(0, size - 7, 8), size - 8):
                     own = _mix(own ^ word[at + step], 0xE7037ED1A0B428DB)
                 h = np.where(split, own, h)
-            shard = np.array([int(x) * shards >> 64 for x in h.tolist()], np.int64)
+            shard, section = np.divmod((h >> np.uint64(24)) * np.uint64(shards * SECTIONS) >> np.uint64(40), np.uint64(SECTIONS))
             place_in_row = at - offsets[text] + shift[text]
             raw = data.tobytes()
-            for s, r, a, w, p in zip(shard.tolist(), row[text].tolist(), at.tolist(), windows.tolist(),
-                                     place_in_row.tolist()):
+            for s, k, r, a, w, p in zip(*(x.tolist() for x in (shard, section, row[text], at, windows, place_in_row))):
                 if ids[r] is None:
                     continue
-                texts, unit, doc, start = out.setdefault(s, ({}, [], [], []))
+                texts, sections, unit, doc, start = out.setdefault(s, ({}, [], [], [], []))
                 unit.append(texts.setdefault(raw[a:a + w + size - 1], len(texts)))
+                if len(sections) < len(texts):
+                    sections.append(k)
                 doc.append(ids[r])
                 start.append(p)
     block = table["_block"][0].as_py() if table.num_rows else 0
     parts = list(out.values())
     return pa.table({
         "shard": pa.array(list(out), pa.int32()), "_block": pa.array([block] * len(parts), pa.int32()),
-        "texts": pa.array([list(p[0]) for p in parts], pa.list_(pa.binary())),
-        "unit": pa.array([p[1] for p in parts], pa.list_(pa.int32())),
-        "doc": pa.array([p[2] for p in parts], pa.list_(pa.int64())),
-        "start": pa.array([p[3] for p in parts], pa.list_(pa.int64()))})
+        "texts": pa.array([_squeezed(b"".join(p[0])) for p in parts], pa.binary()),
+        "sizes": pa.array([_squeezed(list(map(len, p[0]))) for p in parts], pa.binary()),
+        **{c: pa.array([_squeezed(p[i]) for p in parts], pa.binary()) for i, c in enumerate(("section", "unit", "doc", "start"), 1)}})
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
@@ -232,17 +256,10 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, starts: np.ndarray, len
     return shared
 
 
-def _removed(table: pa.Table, size: int) -> pa.Table:
-    """Ranges of documents whose windows an earlier document also holds."""
-    texts: dict[bytes, int] = {}
-    unit, doc, start, block = [], [], [], []
-    for b, part, u, d, s in zip(*(table[c].to_pylist() for c in ("_block", "texts", "unit", "doc", "start"))):
-        own = np.array([texts.setdefault(t, len(texts)) for t in part])
-        unit.append(own[u])
-        doc.append(d)
-        start.append(s)
-        block.append(np.full(len(u), b))
-    unit, doc, start, block = (np.concatenate(x).astype(np.int64) for x in (unit, doc, start, block))
+def earlier_ranges(texts: list[bytes], unit: np.ndarray, doc: np.ndarray, start: np.ndarray,
+                   size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where occurrences of distinct unit ``texts`` hold windows that an earlier document holds
+    too: the occurrence, and the first and last end of each run of such windows."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     starts = np.cumsum(lengths) - lengths
@@ -255,7 +272,7 @@ def _removed(table: pa.Table, size: int) -> pa.Table:
     np.minimum.at(earliest, unit, doc)
     windows = lengths - size + 1
     nth = lambda counts: np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    first = np.full(run.max(initial=0) + 1, np.iinfo(np.int64).max)
+    first = np.full(run.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(first, run[np.repeat(starts, windows) + nth(windows)], np.repeat(earliest, windows))
 
     times = windows[unit]
@@ -264,13 +281,39 @@ def _removed(table: pa.Table, size: int) -> pa.Table:
     begin, end = gone.copy(), gone.copy()
     begin[1:] &= ~gone[:-1] | (offset[1:] == 0)
     end[:-1] &= ~gone[1:] | (offset[1:] == 0)
-    owner = np.repeat(np.arange(len(unit)), times)
     a, z = np.flatnonzero(begin), np.flatnonzero(end)
-    which = owner[a]
-    lo, hi = start[which] + offset[a], start[which] + offset[z] + size
-    out = [(b, doc[which[m]], lo[m], hi[m]) for b in np.unique(block[which]) for m in [block[which] == b]]
-    return pa.table({"_block": pa.array([x[0] for x in out], pa.int32())} | {
-        c: pa.array([x[i] for x in out], pa.list_(pa.int64())) for i, c in enumerate(("doc", "start", "end"), 1)})
+    which = np.repeat(np.arange(len(unit)), times)[a]
+    return which, start[which] + offset[a], start[which] + offset[z] + size
+
+
+def _removed(table: pa.Table, size: int) -> pa.Table:
+    """Ranges of documents whose windows an earlier document also holds, by block.
+
+    A shard is worked off in sections, so its suffix arrays stay small however much text
+    is repeated."""
+    parts = []
+    for row in table.to_pylist():
+        raw, ends = zstandard.decompress(row["texts"]), np.cumsum(_numbers(row["sizes"])).tolist()
+        parts.append((row["_block"], raw, ends, *(_numbers(row[c]) for c in ("section", "unit", "doc", "start"))))
+    out: dict[int, list[list[np.ndarray]]] = {}
+    for section in range(SECTIONS):
+        texts: dict[bytes, int] = {}
+        found: list[tuple[np.ndarray, ...]] = []
+        for block, raw, ends, sections, unit, doc, start in parts:
+            own = np.full(len(ends), -1)
+            for i in np.flatnonzero(sections == section).tolist():
+                own[i] = texts.setdefault(raw[ends[i - 1] if i else 0:ends[i]], len(texts))
+            here = own[unit] >= 0
+            found.append((own[unit[here]], doc[here], start[here], np.full(here.sum(), block)))
+        if texts:
+            unit, doc, start, block = (np.concatenate(x) for x in zip(*found))
+            which, lo, hi = earlier_ranges(list(texts), unit, doc, start, size)
+            for b in np.unique(block[which]).tolist():
+                m = block[which] == b
+                out.setdefault(b, []).append([doc[which[m]], lo[m], hi[m]])
+    return pa.table({"_block": pa.array(list(out), pa.int32())} | {
+        c: pa.array([np.concatenate([x[i] for x in v]) for v in out.values()], pa.list_(pa.int64()))
+        for i, c in enumerate(("doc", "start", "end"))})
 
 
 def _merged(table: pa.Table, ranges: pa.Table) -> pa.Table:
@@ -318,7 +361,7 @@ def remove_repeated_strings(df: DataFrame, id_col: str = "doc_id", text_col: str
     known = anchors.groupBy("shard").applyInArrow(_shared, "_block int, hashes binary, common binary")
     units = by_block.cogroup(known.groupBy("_block")).applyInArrow(
         lambda t, k: _units(t, k, shards, min_bytes),
-        "shard int, _block int, texts array<binary>, unit array<int>, doc array<bigint>, start array<bigint>")
+        "shard int, _block int, texts binary, sizes binary, section binary, unit binary, doc binary, start binary")
     ranges = units.groupBy("shard").applyInArrow(
         lambda t: _removed(t, min_bytes), "_block int, doc array<bigint>, start array<bigint>, end array<bigint>")
     result = StructType([docs.schema["_id"], docs.schema["_rest"], StructField("kept", BinaryType()),
