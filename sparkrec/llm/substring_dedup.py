@@ -237,21 +237,24 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, starts: np.ndarray, len
     n = len(data)
     before = np.full(n, -1)
     before[order[1:]] = order[:-1]
-    padded = np.concatenate([data, np.zeros(limit, np.uint8)])
+    padded = np.concatenate([data, np.zeros(limit + 8, np.uint8)])
+    views = {1: padded, 8: words_at(padded)}
     shared, carry = np.zeros(n, np.int64), np.zeros(len(starts), np.int64)
     live = np.arange(len(starts))
     for step in range(int(lengths.max(initial=0))):
         live = live[lengths[live] > step]
         here = starts[live] + step
-        other, same = before[here], np.maximum(carry[live] - 1, 0)
-        open_ = np.flatnonzero(other >= 0)
-        same[other < 0] = 0
-        while len(open_):
-            at = same[open_]
-            more = (at < limit) & (here[open_] + at < n) & (other[open_] + at < n)
-            more &= padded[here[open_] + at] == padded[other[open_] + at]
-            open_ = open_[more]
-            same[open_] += 1
+        other = before[here]
+        same = np.where(other < 0, 0, np.maximum(carry[live] - 1, 0))
+        for width in (8, 1) if step == 0 else (1,):
+            open_ = np.flatnonzero((other >= 0) & (same + width <= limit))
+            a, b = here[open_] + same[open_], other[open_] + same[open_]
+            while len(open_):
+                equal = views[width][a] == views[width][b]
+                open_ = open_[equal]
+                same[open_] += width
+                more = same[open_] + width <= limit
+                open_, a, b = open_[more], a[equal][more] + width, b[equal][more] + width
         carry[live], shared[here] = same, same
     return shared
 

@@ -19,7 +19,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     """
     n = len(data)
     word = words_at(np.concatenate([data, np.zeros(8, np.uint8)]))[:n]
-    order = np.argsort(word, kind="stable")
+    order = np.argsort(word)
     rank = np.empty(n, np.int64)
     head = np.ones(n, bool)
     head[1:] = word[order[1:]] != word[order[:-1]]
@@ -33,7 +33,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         suffix = order[tied]
         group, follow = rank[suffix], suffix + length
         follow = np.where(follow < n, rank[np.minimum(follow, n - 1)] + 1, 0)
-        sort = np.lexsort((follow, group))
+        sort = np.argsort(group * (n + 1) + follow)
         suffix, group, follow = suffix[sort], group[sort], follow[sort]
         order[tied] = suffix
         new = np.ones(len(tied), bool)
