@@ -59,7 +59,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], group_cols: Sequence[str
     stats = stats.withColumn("_gr_off", F.coalesce(F.sum("_gr_n").over(w), F.lit(0)))
     out = (s.join(stats.drop("_gr_n"), on=[*gcols, "_gr_pid"])
              .withColumn(rank_col, (F.col("_gr_off") + F.col("_gr_lr") - F.col("_gr_lr0")
-                                    + F.lit(base)).cast("int"))
+                                    + F.lit(base)).cast("long"))
              .drop("_gr_pid", "_gr_lr", "_gr_lr0", "_gr_off"))
     return out
 

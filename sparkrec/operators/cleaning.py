@@ -68,13 +68,14 @@ def patch_records(df: DataFrame, fixes: DataFrame, key: str) -> DataFrame:
 def null_invalid(col, lo=None, hi=None, invalid: Sequence = ()) -> Column:
     """The value when it parses and lies in [lo, hi] and is not listed as invalid, else null."""
     c = _c(col)
+    number = c.try_cast("double")
     ok = c.isNotNull()
     if lo is not None:
-        ok = ok & (c >= lo)
+        ok = ok & (number >= lo)
     if hi is not None:
-        ok = ok & (c <= hi)
+        ok = ok & (number <= hi)
     for v in invalid:
-        ok = ok & (c != v)
+        ok = ok & ((c if isinstance(v, str) else number) != v)
     return F.when(ok, c)
 
 
@@ -132,7 +133,8 @@ def product_features(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFra
 def hour_of_day(col) -> Column:
     """Hour 0..23: ``hour`` for timestamps, the last two digits for packed integers (YYMMDDHH)."""
     c = _c(col)
-    return F.pmod(c.cast("long"), F.lit(100)).cast("int")
+    packed = F.pmod(c.cast("long"), F.lit(100)).cast("int")
+    return F.when(F.typeof(c).startswith("timestamp"), F.hour(c.cast("timestamp"))).otherwise(packed)
 
 
 def leaf_category(col) -> Column:

@@ -49,7 +49,7 @@ def frequency_vocab(df: DataFrame, cols: Sequence[str], cutoff: int = 150) -> Da
     counts = value_counts_long(df, cols).where(F.col("count") >= cutoff)
     ranked = global_rank(counts, [F.col("count").desc(), F.col("value").asc()],
                          group_cols=["field_index"], rank_col="feature_id", base=1)
-    return ranked.select("field", "value", "feature_id", "count", "field_index")
+    return ranked.select("field", "value", F.col("feature_id").cast("int"), "count", "field_index")
 
 
 def rare_bucket_vocab(df: DataFrame, cols: Sequence[str], min_count: int = 10) -> DataFrame:

@@ -152,7 +152,7 @@ def parse_sparse_lines(df: DataFrame, col: str = "line", key: str = "line_id") -
     reason = (F.when(F.size("_t") == 0, F.lit("blank_line"))
                .when(label.isNull(), F.lit("bad_label"))
                .when(F.size(feats) == 0, F.lit("no_features"))
-               .when(~ok_token, F.lit("malformed_token")))
+               .when(~F.coalesce(ok_token, F.lit(False)), F.lit("malformed_token")))
     tagged = t.withColumn("reason", reason).withColumn("_label", label).withColumn("_f", feats)
     good = tagged.where(F.col("reason").isNull()).select(
         key, F.col("_label").cast("int").alias("label"),

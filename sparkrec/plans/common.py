@@ -26,7 +26,7 @@ def impressions(spark: SparkSession, data_dir: str, columns: list[str] | None =
     df = load_table(spark, data_dir, "ad_impressions")
     if columns is not None:
         df = df.select("imp_id", *[c for c in columns if c != "imp_id"])
-    return df.dropDuplicates(["imp_id"])
+    return df.distinct()
 
 
 def bandit_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,7 +168,7 @@ class ImpressionEncoder:
         return self.bases[last] + 1 + self.sizes.get(last, 0)
 
     def field_arrays(self, rows: DataFrame) -> DataFrame:
-        """Fixed-width field encoding for neural models: ``ids`` and ``vals`` with one
+        """Fixed-width field encoding: ``ids`` and ``vals`` with one
         entry per field (counters, then categories); an absent category points to its
         field's reserved id with value 0."""
         nums_ids = [F.lit(j + 1) for j in range(len(COUNTERS))]

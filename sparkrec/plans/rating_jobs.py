@@ -95,7 +95,7 @@ FROM current GROUP BY rating
 
 def item_index_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense 0-based index of rated items in ascending item_id order."""
-    return dense_index(ratings(spark, data_dir), "item_id", index_col="idx").select("item_id", "idx")
+    return dense_index(ratings(spark, data_dir), "item_id", index_col="idx").select("item_id", F.col("idx").cast("int"))
 
 
 ITEM_INDEX_SORTED_SQL = "WITH" + CURRENT_RATINGS_SQL + """
@@ -109,7 +109,7 @@ def user_index_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = load_table(spark, data_dir, "rating_events").select("user_id", "ts")
     first = ev.groupBy("user_id").agg(F.min("ts").alias("first_ts"))
     return global_rank(first, [F.col("first_ts").asc(), F.col("user_id").asc()],
-                       rank_col="idx").select("user_id", "idx", "first_ts")
+                       rank_col="idx").select("user_id", F.col("idx").cast("int"), "first_ts")
 
 
 USER_INDEX_FIRST_SEEN_SQL = """

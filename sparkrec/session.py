@@ -27,6 +27,8 @@ def build_session(app: str = "sparkrec", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -77,26 +79,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
-def work_path(spark: SparkSession, name: str) -> str | None:
+def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for a table this run writes, under the checkpoint folder.
 
     Each call returns a new, not yet existing path, so a job never overwrites or
-    removes anything it did not create in the same run.  None when the session
-    names no checkpoint folder.
+    removes anything it did not create in the same run.
     """
     import uuid
 
     base = checkpoint_dir(spark)
     if not base:
-        return None
+        raise RuntimeError("spark.checkpoint.dir is not set; this job stores tables in that shared folder")
     return f"{base.rstrip('/')}/sparkrec-tables/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str | None, fmt: str = "parquet",
+def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to a new folder and return the stored table; pass-through when path is None."""
-    if path is None:
-        return df
+    """Write ``df`` to a new folder and return the stored table."""
     w = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -2,8 +2,8 @@
 
 The feed is read as a file stream in arrival order.  Exact redeliveries are
 removed with streaming ``dropDuplicates`` on the full version key (user, item,
-ts, rating, ingest_ts); the watermark on ``ingest_ts`` (arrival time) bounds that
-state, because a redelivery carries its original arrival time.  A streaming
+ts, rating, ingest_ts).  There is no watermark, so a row counts however late it
+arrives; keep the state in RocksDB, which holds it on disk.  A streaming
 aggregation per (user, item) keeps the latest version by (ts, ingest_ts,
 rating), the number of distinct versions and the first ts, so an older event
 that arrives after a newer one never overwrites it.
@@ -23,10 +23,9 @@ RATING_EVENT_SCHEMA = ("user_id bigint, item_id bigint, rating double, ts timest
                        "ingest_ts timestamp, source string")
 
 
-def upsert_stream(events: DataFrame, dedup_horizon: str = "30 days") -> DataFrame:
+def upsert_stream(events: DataFrame) -> DataFrame:
     """Streaming aggregate of the current rating per (user, item)."""
     versions = (events.where(F.col("rating").isNotNull())
-                      .withWatermark("ingest_ts", dedup_horizon)
                       .dropDuplicates(["user_id", "item_id", "ts", "rating", "ingest_ts"]))
     latest = F.max(F.struct(F.col("ts"), F.col("ingest_ts"), F.col("rating"))).alias("_cur")
     return (versions.groupBy("user_id", "item_id")
