@@ -29,7 +29,8 @@ from sparkrec.llm.frames import carried, restored
 from sparkrec.llm.suffixes import suffix_array, words_at
 
 SPACE = "▁"
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 800_000
+LEARNED_AT_ONCE = 40_000
 SLICE_CHARS = 4 << 20
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -150,9 +151,9 @@ class PieceCodec:
         split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.words) >= CACHED_WORDS:
             self.words.clear()
-        new = {w for s in split for w in s if w not in self.words}
-        if new:
-            self.learn(sorted(new))
+        new = sorted({w for s in split for w in s if w not in self.words})
+        for at in range(0, len(new), LEARNED_AT_ONCE):
+            self.learn(new[at:at + LEARNED_AT_ONCE])
         return [np.frombuffer(b"".join([self.words[w] for w in s]), "<i4") for s in split]
 
     def decode(self, ids: np.ndarray) -> str:
