@@ -13,7 +13,7 @@ A document's clause weights add up, and a logistic curve fitted to labelled docu
 turns the sum into a probability.
 
 Labels are learned from a bounded sample: ``sample_docs`` documents per label, chosen
-by hash.  Whole texts are read in training and in scoring.
+by hash; only hashes low enough for about twice that many are ranked.  Whole texts are read in training and in scoring.
 
 Results: a null or empty text has no clauses and scores like any clean text; without
 labelled toxic documents only threats count; an empty table gives an empty table.
@@ -138,7 +138,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", s
                  id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn stems and the curve from labelled documents (label 0 or 1; others are ignored)."""
     known = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label")).where("label in (0, 1)")
-    ids = top_k(known, "label", [F.xxhash64("id"), F.col("id")], sample_docs).drop("rank")
+    total = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    share = F.when(F.col("label") == 1, 2 * sample_docs / total.get(1, 1)).otherwise(2 * sample_docs / total.get(0, 1))
+    low = known.where(F.xxhash64("id") / 2.0 ** 64 + 0.5 <= share)
+    ids = top_k(low, "label", [F.xxhash64("id"), F.col("id")], sample_docs).drop("rank")
     rows = (docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
                 .join(F.broadcast(ids), "id").select("text", "label").persist())
     n = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
