@@ -112,6 +112,20 @@ class ImpressionEncoder:
                  vocab.groupBy("field_index").agg(F.count(F.lit(1)).alias("n")).collect()}
         return cls(imps.sparkSession, stats, vocab, sizes)
 
+    def save(self, path: str) -> None:
+        """Store the vocabulary and the scaling statistics in the new folder ``path``."""
+        write_table(self.vocab, f"{path}/vocab")
+        write_table(self.scaling(), f"{path}/scaling")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ImpressionEncoder":
+        """The encoder that ``save`` stored."""
+        vocab = spark.read.parquet(f"{path}/vocab")
+        stats = {r["field"]: (r["min"], r["cap"]) for r in spark.read.parquet(f"{path}/scaling").collect()}
+        sizes = {r["field_index"]: r["n"] for r in
+                 vocab.groupBy("field_index").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return cls(spark, stats, vocab, sizes)
+
     def feature_map(self) -> DataFrame:
         """(feature_id, field, value): counters, reserved unseen ids and kept values."""
         spark = self.spark

@@ -1,34 +1,27 @@
 """Score impressions with a saved click model as they arrive.
 
-Each micro-batch is encoded with the fitted impression encoder (scaling
-statistics and vocabulary kept from training), scored by the saved MLlib
-pipeline and appended to the output table with its batch id.  Scoring is
+Each micro-batch is encoded and scored from the files that
+``model_jobs.save_click_model`` stored, so a new process can go on, and appended to the output table with its batch id.  Scoring is
 per row, so a replayed batch appends the same probabilities again and readers
 keep one row per impression.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.operators import rankers
-from sparkrec.plans.common import CATEGORIES, COUNTERS
-from sparkrec.plans.ctr_jobs import ImpressionEncoder
+from sparkrec.plans.model_jobs import click_scorer
 
 
-def start_click_scoring(spark: SparkSession, source_dir: str, schema: str, encoder: ImpressionEncoder,
-                        model_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1,
-                        available_now: bool = True):
-    model = PipelineModel.load(model_dir)
+def start_click_scoring(spark: SparkSession, source_dir: str, schema: str, model_dir: str, out_dir: str, checkpoint: str,
+                        files_per_batch: int = 1, available_now: bool = True):
+    scorer = click_scorer(spark, model_dir)
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
                    .parquet(source_dir))
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        imps = batch.dropDuplicates(["imp_id"])
-        wide = rankers.widen(encoder.transform(imps), len(COUNTERS), len(CATEGORIES))
-        out = rankers.click_probability(model.transform(wide)).select("imp_id", "probability")
+        out = scorer(batch.dropDuplicates(["imp_id"])).select("imp_id", "probability")
         out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out_dir)
 
     writer = stream.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
