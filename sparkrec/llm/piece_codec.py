@@ -5,7 +5,7 @@ space after it, so a text is encoded word by word and every distinct word once.
 new words of a batch are concatenated and indexed with a suffix array; a binary search
 for every piece of the vocabulary gives the range of places where it occurs.  Each
 occurrence is an edge from its first to its last character.  Edges are sorted by
-position and relaxed from left to right: the piece that ends at a position is the one
+position and relaxed from left to right, in all words at once: the piece that ends at a position is the one
 that merging would keep apart from the piece before it.  Exactly one is.
 
 Results: a null or empty text has no pieces; characters outside the vocabulary become
@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,11 @@ from sparkrec.llm.frames import carried, restored
 from sparkrec.llm.suffixes import suffix_array, words_at
 
 SPACE = "▁"
-CACHED_WORDS = 800_000
-LEARNED_AT_ONCE = 40_000
+#: Stand for a word's start and for a character outside the vocabulary, in place of a piece id.
+START, UNKNOWN = -1, -3
+CACHED_WORDS = 600_000
+CACHED_PAIRS = 4_000_000
+LEARNED_AT_ONCE = 80_000
 SLICE_CHARS = 4 << 20
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -50,9 +54,11 @@ class PieceCodec:
         raw |= {self.bytes_from + b: bytes([b]) for b in range(256)}
         self.raw = [raw.get(i, b"") for i in ids]
         self.words: dict[str, bytes] = {}
-        self._apart: dict[tuple[int, int], bool] = {}
+        self._pairs, self._apart = np.array([-1]), np.array([False])
+        self._new_pairs: dict[int, bool] = {}
         pieces = sorted(self.id_of, key=str.encode)
         self._pieces = [p.encode() for p in pieces]
+        self._sizes = np.array([len(p) for p in self._pieces])
         self._piece_ids = np.array([self.id_of[p] for p in pieces])
 
     def merged(self, text: str) -> list[str]:
@@ -65,15 +71,31 @@ class PieceCodec:
             parts[best:best + 2] = [parts[best] + parts[best + 1]]
         return parts
 
-    def apart(self, a: int, b: int) -> bool:
-        """Whether merging the text of two pieces gives those two again; ``a`` is -1 at a word's start."""
-        known = self._apart.get((a, b))
-        if known is None:
-            if len(self._apart) >= CACHED_WORDS:
-                self._apart.clear()
-            pair = [self.piece_of[x] for x in (a, b) if x >= 0]
-            known = self._apart[a, b] = self.merged("".join(pair)) == pair
-        return known
+    def apart(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Whether merging the text of two pieces gives those two again; ``before`` is -1 at a word's start."""
+        pairs = (before + 1) * len(self.raw) + after
+        at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
+        out = self._apart[at]
+        new = np.flatnonzero(self._pairs[at] != pairs)
+        for i, pair in zip(new.tolist(), pairs[new].tolist()):
+            known = self._new_pairs.get(pair)
+            if known is None:
+                a, b = divmod(pair, len(self.raw))
+                both = [self.piece_of[x] for x in (a - 1, b) if x >= 0]
+                known = self._new_pairs[pair] = self.merged("".join(both)) == both
+            out[i] = known
+        return out
+
+    def _keep_pairs(self) -> None:
+        """Sort the pairs met since the last call in among the known ones."""
+        if len(self._pairs) >= CACHED_PAIRS:
+            self._pairs, self._apart = self._pairs[:1], self._apart[:1]
+        pairs = np.fromiter(self._new_pairs, np.int64, len(self._new_pairs))
+        apart = np.fromiter(self._new_pairs.values(), bool, len(pairs))
+        order = np.argsort(pairs)
+        at = np.searchsorted(self._pairs, pairs[order])
+        self._pairs, self._apart = np.insert(self._pairs, at, pairs[order]), np.insert(self._apart, at, apart[order])
+        self._new_pairs.clear()
 
     def occurrences(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``data`` where each vocabulary piece starts, and the pieces' ids."""
@@ -81,9 +103,8 @@ class PieceCodec:
         longest = -(-max(map(len, self._pieces)) // 8)
         padded = np.concatenate([data, np.zeros(8 * longest + 8, np.uint8)])
         word = words_at(padded)
-        size = np.array([len(p) for p in self._pieces])
         piece = np.frombuffer(b"".join(p.ljust(8 * longest, b"\0") for p in self._pieces), ">u8").reshape(-1, longest)
-        left = np.clip(size[:, None] - 8 * np.arange(longest), 0, 8).astype(np.uint64)
+        left = np.clip(self._sizes[:, None] - 8 * np.arange(longest), 0, 8).astype(np.uint64)
         mask = np.where(left == 0, np.uint64(0), ~np.uint64(0) << (np.uint64(64) - np.maximum(left, 1) * np.uint64(8)))
 
         def bound(after: bool) -> np.ndarray:
@@ -107,54 +128,51 @@ class PieceCodec:
 
     def learn(self, words: list[str]) -> None:
         """Encode new words together and remember them."""
-        raw = [w.encode() for w in words]
-        data = np.frombuffer(b"\0".join(raw) + b"\0", np.uint8)
-        length = np.array([len(r) for r in raw])
+        data = np.frombuffer("\0".join([*words, ""]).encode(), np.uint8)
+        length = np.array([len(w.encode()) for w in words])
         begin = np.cumsum(length + 1) - length - 1
+        place = np.arange(len(data)) - np.repeat(begin, length + 1)
         at, piece = self.occurrences(data)
-        size = np.array([len(p) for p in self._pieces])[piece]
-        end = at + size
-        order = np.argsort(end, kind="stable")
-        at, end, ids = at[order].tolist(), end[order].tolist(), self._piece_ids[piece[order]].tolist()
-        last, back = [-2] * (len(data) + 1), [0] * (len(data) + 1)
-        for b in begin.tolist():
-            last[b] = -1
-        apart, edge, edges = self._apart, 0, len(at)
-        for w, text, b, n in zip(words, raw, begin.tolist(), length.tolist()):
-            stop = b + n
-            for char in re.finditer(rb"[\x00-\x7f\xc0-\xff][\x80-\xbf]*", text):
-                here = b + char.end()
-                while edge < edges and end[edge] <= here:
-                    if end[edge] == here and last[here] == -2:
-                        before, i = last[at[edge]], ids[edge]
-                        if before >= -1:
-                            fits = apart.get((before, i))
-                            if self.apart(before, i) if fits is None else fits:
-                                last[here], back[here] = i, at[edge]
-                        elif before == -3 and self.apart(-1, i):
-                            last[here], back[here] = i, at[edge]
-                    edge += 1
-                if last[here] == -2:
-                    last[here], back[here] = -3, b + char.start()
-            out: list[int] = []
-            while stop > b:
-                start = back[stop]
-                if last[stop] == -3:
-                    out += [self.bytes_from + x for x in reversed(text[start - b:stop - b])]
-                else:
-                    out.append(last[stop])
-                stop = start
-            self.words[w] = np.array(out[::-1], "<i4").tobytes()
+        end = at + self._sizes[piece]
+        order = np.argsort(place[end], kind="stable")
+        at, end, ids = at[order], end[order], self._piece_ids[piece[order]]
+
+        # Where no piece ends, the last character becomes byte pieces and a new run starts after it.
+        last = np.full(len(data), UNKNOWN)
+        last[begin] = START
+        char = np.where(data & 0xC0 != 0x80, np.arange(len(data)), 0)
+        back = np.append(0, np.maximum.accumulate(char)[:-1])
+        stops = np.cumsum(np.bincount(place[end]))
+        for a, b in zip(stops[:-1].tolist(), stops[1:].tolist()):
+            if a < b:
+                fits = a + np.flatnonzero(self.apart(np.maximum(last[at[a:b]], START), ids[a:b]))
+                last[end[fits]], back[end[fits]] = ids[fits], at[fits]
+        self._keep_pairs()
+
+        kept = np.zeros(len(data), bool)
+        here, first = begin + length, begin
+        while len(here):
+            kept[here] = True
+            here = back[here]
+            more = here > first
+            here, first = here[more], first[more]
+        unknown = np.flatnonzero(kept & (last == UNKNOWN))
+        for n in range(4):
+            byte = (unknown - n)[unknown - n > back[unknown]]
+            kept[byte], last[byte] = True, self.bytes_from + data[byte - 1]
+        found = last[kept].astype("<i4").tobytes()
+        stops = [0, *(4 * np.cumsum(kept)[begin + length]).tolist()]
+        self.words.update(zip(words, [found[a:b] for a, b in zip(stops, stops[1:])]))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
         split = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.words) >= CACHED_WORDS:
             self.words.clear()
-        new = sorted({w for s in split for w in s if w not in self.words})
+        new = list(set().union(*split).difference(self.words))
         for at in range(0, len(new), LEARNED_AT_ONCE):
             self.learn(new[at:at + LEARNED_AT_ONCE])
-        return [np.frombuffer(b"".join([self.words[w] for w in s]), "<i4") for s in split]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, s)), "<i4") for s in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; bytes that are no UTF-8 become U+FFFD."""
@@ -174,6 +192,12 @@ def _slices(texts: pa.Array) -> Iterator[list[str]]:
         yield run
 
 
+@lru_cache(maxsize=1)
+def codec(path: str) -> PieceCodec:
+    """The codec of a model file; tasks that follow each other in one Python worker share it."""
+    return PieceCodec(path)
+
+
 def model_path(path: str | None = None) -> str:
     """``path``, or ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -184,11 +208,10 @@ def encode_pieces(df: DataFrame, model: str | None = None, id_col: str = "doc_id
     rows, path = carried(df, id_col, text_col, "string"), model_path(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(path)
         for b in batches:
             at = 0
             for texts in _slices(b["_text"]):
-                ids = codec.encode(texts)
+                ids = codec(path).encode(texts)
                 part = b.slice(at, len(texts))
                 yield pa.RecordBatch.from_arrays([part["_id"], part["_rest"], pa.array(ids, pa.list_(pa.int32()))],
                                                  ["_id", "_rest", "pieces"])
@@ -203,9 +226,8 @@ def decode_pieces(df: DataFrame, model: str | None = None, pieces_col: str = "pi
     path = model_path(model)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(path)
         for b in batches:
-            texts = [codec.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in b[pieces_col]]
+            texts = [codec(path).decode(ids.values.to_numpy()) if ids.is_valid else None for ids in b[pieces_col]]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], [*b.schema.names, "decoded"])
 
     return df.mapInArrow(decode, StructType([*df.schema, StructField("decoded", StringType())]))
