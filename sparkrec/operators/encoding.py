@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.functions.ranking import global_rank, running_sum
+from sparkrec.operators.joins import salted_join
 
 
 def unpivot(df: DataFrame, id_cols: Sequence[str], cols: Sequence[str], value_type: str = "string",
@@ -222,6 +223,20 @@ def feature_dictionary(df: DataFrame, fields: Sequence[tuple[str, str]]) -> Data
 
 # ---------------------------------------------------------------- sparse rows
 
+def dictionary_rows(df: DataFrame, key: str, fields: Sequence[tuple[str, str]], dictionary: DataFrame) -> DataFrame:
+    """``key``, ``feat_ids`` and ``feat_vals``: each row's features by a ``feature_dictionary``.
+
+    A numeric field gives its id and number, a categorical one the id of its value and 1.
+    Null fields and values that the dictionary lacks have no entry."""
+    parts = [F.struct(F.lit(c).alias("field"), (F.lit("") if kind == "numeric" else F.col(c)).alias("value"),
+                      (F.col(c) if kind == "numeric" else F.lit(1)).cast("double").alias("number")) for c, kind in fields]
+    long = df.select(key, F.explode(F.array(*parts)).alias("_f")).select(key, "_f.*").where(F.col("number").isNotNull())
+    ids = dictionary.select("field", F.coalesce("value", F.lit("")).alias("value"), "feature_id")
+    found = salted_join(long, ids, ["field", "value"], key)
+    rows = found.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("feature_id", "number"))).alias("_f"))
+    return rows.select(key, F.col("_f.feature_id").alias("feat_ids"), F.col("_f.number").alias("feat_vals"))
+
+
 def format_decimal(col, decimals: int = 6) -> Column:
     """Fixed decimals with trailing zeros and a trailing dot removed: 0.500000 -> 0.5, 1.000000 -> 1."""
     c = F.col(col) if isinstance(col, str) else col

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparkrec.operators import text
+from sparkrec.operators import metrics, text
 from sparkrec.session import work_path, write_table
 from sparkrec.sources.tables import load_table
 
@@ -78,3 +79,20 @@ def sparse_lines_parse(spark: SparkSession, data_dir: str, out_dir: str | None =
 def sparse_token_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ids for whole 'id:value' tokens by number of lines containing them."""
     return text.sparse_token_vocab(load_table(spark, data_dir, "sparse_lines"))
+
+
+def match_scores(spark: SparkSession, data_dir: str, negatives: int = 4) -> DataFrame:
+    """How well characters alone tell the clicked title from other suggestions: per candidate
+    the cosine of its character counts with the prefix's, and the softmax over the query."""
+    texts = F.concat(F.array("positive"), F.col("negatives"))
+    groups = text.query_doc_groups(_log(spark, data_dir), negatives).select("query_id", "prefix", texts.alias("texts"))
+    counts = lambda chars, of: F.transform(of, lambda c: F.size(F.filter(chars, lambda x: x == c)).cast("double"))
+    every = F.array_distinct(F.flatten(F.transform("texts", text.characters)))
+    vectors = groups.withColumn("letters", F.array_union(text.characters("prefix"), every)).select(
+        "query_id", "texts", counts(text.characters("prefix"), F.col("letters")).alias("query_vec"),
+        F.transform("texts", lambda t: counts(text.characters(t), F.col("letters"))).alias("candidate_vecs"))
+    scored = metrics.match_scores(vectors)
+    rows = F.posexplode(F.arrays_zip("texts", "cosines", "probabilities")).alias("candidate", "_c")
+    return scored.select("query_id", "loss", rows).select(
+        "query_id", "candidate", F.col("_c.texts").alias("text"), F.col("_c.cosines").alias("cosine"),
+        F.col("_c.probabilities").alias("probability"), "loss")
