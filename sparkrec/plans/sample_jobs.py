@@ -38,6 +38,6 @@ s AS (SELECT user_id, session_id, min(ts) AS start, list(item_id ORDER BY ts, vi
 h AS (SELECT *, coalesce(list(items) OVER (PARTITION BY user_id ORDER BY start, session_id
                                            ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING), []) AS history FROM s)
 SELECT user_id, session_id, history, CAST(len(history) AS INT) AS n_sessions,
-       list_transform([1, 2, 3, 4, 5], i -> CAST(coalesce(len(history[i]), 0) AS INT)) AS lengths, views, clicks
+       list_transform([1, 2, 3, 4, 5], lambda i: CAST(coalesce(len(history[i]), 0) AS INT)) AS lengths, views, clicks
 FROM h
 """
