@@ -1,8 +1,9 @@
 """Toxicity scoring with a weighted finite-state pattern grammar.
 
 Words do not score by themselves; matched clauses do.  A first machine reads a text
-and marks insults: word stems whose share of toxic documents is high in labelled data,
-each with its log-odds as weight.  Around every mark, the clause is rewritten as a
+and marks insults: word stems that stand out in documents labelled toxic, each with a
+lower confidence bound of its log-odds as weight, so that a clear insult counts even where
+it is rare, as in a less frequent language.  Around every mark, the clause is rewritten as a
 string of word classes, and the grammar's patterns run over that string:
 
 * an insult or a threat, each stronger with a person as its target;
@@ -14,6 +15,7 @@ turns the sum into a probability.
 
 Labels are learned from a bounded sample: ``sample_docs`` documents per label, chosen
 by hash; only hashes low enough for about twice that many are ranked.  Whole texts are read in training and in scoring.
+Near copies of a text count as one document for its stems, since they are no further evidence.
 
 Results: a null or empty text has no clauses and scores like any clean text; without
 labelled toxic documents only threats count; an empty table gives an empty table.
@@ -26,6 +28,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import exp, log
+from zlib import crc32
 
 import ahocorasick
 import numpy as np
@@ -38,8 +41,9 @@ from sparkrec.functions.ranking import top_k
 from sparkrec.llm.frames import carried, restored
 
 MIN_STEM, MAX_STEM = 4, 12
-MIN_DOCS, MIN_SHARE = 12, 0.02
 MIN_LOG_ODDS = 3.0
+#: Standard errors between a stem's log-odds and their lower bound, which must be above 0: 99% confidence.
+ERRORS = 2.58
 
 #: Function words of the grammar, in English, German, French and Spanish.
 TARGETS = "you your you're he she him her they them people du dich ihr euch sie tu te toi vous il elle ils tú usted ustedes él ella ellos".split()
@@ -104,6 +108,18 @@ def clause_weight(text: str, machine: ahocorasick.Automaton) -> float:
     return total
 
 
+def family(text: str) -> int:
+    """The smallest hash of three words in a row: near copies of a text mostly share it, other texts hardly ever."""
+    words = text.lower().split()
+    return min(crc32(" ".join(words[i:i + 3]).encode()) for i in range(max(1, len(words) - 2)))
+
+
+def _with_family(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        yield pa.RecordBatch.from_arrays(
+            [b["text"], b["label"], pa.array([family(t.as_py() or "") for t in b["text"]], pa.int64())], ["text", "label", "family"])
+
+
 def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents by label for every word beginning of ``MIN_STEM`` to ``MAX_STEM`` letters."""
     for b in batches:
@@ -118,7 +134,7 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def choose_stems(rows: list[tuple[str, int, float]]) -> dict[str, float]:
-    """From word beginnings (stem, toxic documents, log-odds), one per family of words.
+    """From word beginnings (stem, toxic documents, weight), one per family of words.
 
     A beginning gives way to a longer one that nearly as many toxic documents hold;
     what then starts with a chosen stem adds nothing.
@@ -128,9 +144,9 @@ def choose_stems(rows: list[tuple[str, int, float]]) -> dict[str, float]:
     for s, n in docs.items():
         longer[s[:-1]] = max(longer.get(s[:-1], 0), n)
     chosen: dict[str, float] = {}
-    for s, n, odds in sorted(rows, key=lambda r: len(r[0])):
+    for s, n, weight in sorted(rows, key=lambda r: len(r[0])):
         if longer.get(s, 0) < 0.9 * n and not any(s[:k] in chosen for k in range(MIN_STEM, len(s))):
-            chosen[s] = odds
+            chosen[s] = weight
     return chosen
 
 
@@ -143,14 +159,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", s
     low = known.where(F.xxhash64("id") / 2.0 ** 64 + 0.5 <= share)
     ids = top_k(low, "label", [F.xxhash64("id"), F.col("id")], sample_docs).drop("rank")
     rows = (docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-                .join(F.broadcast(ids), "id").select("text", "label").persist())
-    n = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+                .join(F.broadcast(ids), "id").select("text", "label")
+                .mapInArrow(_with_family, "text string, label int, family bigint").persist())
+    n = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count_distinct("family").alias("n")).collect()}
     clean, toxic = n.get(0, 0) + 1, n.get(1, 0) + 1
     odds = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)
-    found = (rows.mapInArrow(_stem_counts, "stem string, clean bigint, toxic bigint").groupBy("stem")
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
+    apart = rows.groupBy("label", "family").agg(F.min("text").alias("text"))
+    found = (apart.mapInArrow(_stem_counts, "stem string, clean bigint, toxic bigint").groupBy("stem")
                  .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-                 .where(F.col("toxic") >= max(MIN_DOCS, MIN_SHARE * toxic)).withColumn("odds", odds).where(F.col("odds") >= MIN_LOG_ODDS))
-    stems = choose_stems([(r["stem"], r["toxic"], r["odds"]) for r in found.collect()])
+                 .withColumn("odds", odds).withColumn("bound", F.col("odds") - ERRORS * error)
+                 .where((F.col("odds") >= MIN_LOG_ODDS) & (F.col("bound") > 0)))
+    stems = choose_stems([(r["stem"], r["toxic"], r["bound"]) for r in found.collect()])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = lexicon(stems)

@@ -146,6 +146,18 @@ def test_toxicity_learns_insults(spark):
     assert got[900] == got[901] < 0.5
 
 
+def test_toxicity_learns_rare_insults_but_no_copied_words(spark):
+    # invented insults: one frequent, one in 8 of 408 toxic documents; and one toxic text copied 30 times with small changes
+    insult = lambda i: " you grobnik." if i < 400 else " you zwelpart."
+    rows = [(i, prose(i, 20) + insult(i), 1) for i in range(408)] + [(10_000 + i, prose(10_000 + i, 20), 0) for i in range(3000)]
+    rows += [(2000 + i, f"{prose(5000, 60)} harmlos {prose(5001, 60)} you grobnik {i}", 1) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.drop("toxic"), docs.drop("text"))
+    assert any("zwelpart".startswith(s) for s in model.stems) and not any("harmlos".startswith(s) for s in model.stems)
+    new = spark.createDataFrame([(1, "Well, you zwelpart."), (2, "Well, that is harmlos.")], "doc_id long, text string")
+    assert [r.score >= 0.5 for r in score_toxicity(new, model).orderBy("doc_id").collect()] == [True, False]
+
+
 def test_page_text():
     html = ("<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><a>Menu</a></nav><div class='ad'>Buy</div>"
             "<article><h1>A &amp; B</h1><p><b>one\n two<br>three<p>four</p><div id='comments'>nice!</div></article><footer>f</footer>")
