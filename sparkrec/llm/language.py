@@ -8,7 +8,7 @@ whose sizes add up, so all of a text has a say and its own repeats do not drown
 dictionary's part.
 
 The sample is bounded: ``sample_docs`` labelled documents per language with
-``SNIPPET`` characters each, chosen by hash.  A text whose best language leads by less
+``SNIPPET`` characters each, chosen by hash; exact copies of a text count as one there.  A text whose best language leads by less
 than ``min_margin`` of its compressed size is not accepted.
 
 Results: a null text or one without letters is ``und``, not accepted, with score 0;
@@ -51,8 +51,9 @@ def language_samples(df: DataFrame, text_col: str = "text", lang_col: str = "lan
     key = F.xxhash64("text")
     room = F.greatest(F.lit(1), F.length("text") - SNIPPET)
     part = F.substring(F.col("text"), F.pmod(key, room).cast("int") + 1, F.lit(SNIPPET))
-    chosen = top_k(known.select("lang", key.alias("key"), part.alias("part")), "lang",
-                   [F.col("key"), F.col("part")], sample_docs)
+    low = top_k(known.select("lang", key.alias("key")).distinct(), "lang", [F.col("key")], sample_docs)
+    chosen = (known.select("lang", key.alias("key"), part.alias("part")).join(F.broadcast(low), ["lang", "key"])
+                   .groupBy("lang", "rank").agg(F.min("part").alias("part")))
     texts: dict[str, list[str]] = {}
     for r in chosen.orderBy("lang", "rank").collect():
         texts.setdefault(r["lang"], []).append(r["part"])

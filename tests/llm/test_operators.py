@@ -136,6 +136,14 @@ def test_language_of_held_out_text(spark):
     assert all((got[i].lang_pred, got[i].score, got[i].accepted) == ("und", 0.0, False) for i in (90, 91, 92))
 
 
+def test_language_samples_hold_a_copied_text_once(spark):
+    # made-up texts, each of them copied 50 times, so that any text with a low hash would fill the sample
+    texts = ["".join(chr(97 + int(c)) for c in str(7 ** (30 + i))) for i in range(20)]
+    rows = spark.createDataFrame([(t, "xx") for t in texts * 50] + [("only one", "yy")], "text string, lang string")
+    samples = language_samples(rows, sample_docs=20)
+    assert list(samples) == ["xx", "yy"] and sorted(samples["xx"].decode().split()) == sorted(texts)
+
+
 def test_toxicity_learns_insults(spark):
     # invented insult, so that nothing but the labels can teach it
     text = lambda i: prose(i, 30) + (" you grobnik, really" if i % 4 == 0 else " as you say") + ". " + prose(i + 500, 10)
