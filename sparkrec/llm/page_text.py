@@ -4,8 +4,9 @@ Markup settles most lines: menus, headers, footers, sidebars, notices, adverts,
 and reader comments are left out by element, role and class, and what stands inside
 an article element is its text.  For pages without such an element, the rest is told
 from the site's template by comparing pages: pages of a host are sorted by URL path,
-each is paired with the neighbour whose path has the longer common beginning, the lines
-of both are aligned by longest common subsequence, and shared lines are deleted.
+each is paired with the nearest page before or after it that is no copy of it, whichever
+path has the longer common beginning, the lines of both are aligned by longest common
+subsequence, and shared lines are deleted.
 
 Pages are sorted with a range partitioning on host and path, so a large host spreads
 over many tasks.  A page whose neighbours all lie in another partition stays
@@ -13,7 +14,7 @@ unpaired.
 
 Results: white space inside a block becomes one space and blocks are joined by one
 newline; a null or empty page gives an empty text; pages without a host are paired
-among themselves; an empty table gives an empty table.
+among themselves; a page with no other pages than copies keeps all its lines; an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -127,23 +128,33 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def _texts(pages: Iterator[tuple]) -> Iterator[tuple]:
-    """(row, text, shared lines) for rows (id, rest, html, host, path) in order of host and path."""
-    def result(page, before, after):
-        row, host, path, article, other = page
-        near = [p for p in (before, after) if p and p[1] == host]
-        partner = max(near, key=lambda p: len(os.path.commonprefix([p[2], path])), default=None)
-        shared = shared_lines(other, partner[4]) if partner else set()
+    """(row, text, shared lines) for pages (row, host, path, article, other) in order of host and path.
+
+    A page without an article waits until a page with other lines follows, so that its
+    own copies never serve as the template."""
+    def result(row, host, path, article, other, *near):
+        near = [p for p in near if p and p[0] == host]
+        partner = max(near, key=lambda p: len(os.path.commonprefix([p[1], path])), default=None)
+        shared = shared_lines(other, partner[2]) if partner else set()
         lines = article or [x for i, x in enumerate(other) if i not in shared]
         return row, "\n".join(lines), len(shared)
 
-    before = page = None
-    for i, rest, html, host, path in pages:
-        after = ((i, rest), host, path, *page_lines(html or ""))
-        if page:
-            yield result(page, before, after)
-        before, page = page, after
-    if page:
-        yield result(page, before, None)
+    last = differs = held = None
+    waiting: list[tuple] = []
+    for row, host, path, article, other in pages:
+        page = host, path, other
+        if held:
+            yield result(*held, page)
+        if last and (last[0], last[2]) != (host, other):
+            yield from (result(*w, differs, page) for w in waiting)
+            waiting, differs = [], last
+        held = (row, host, path, article, other, last) if article else None
+        if not article:
+            waiting.append((row, host, path, article, other))
+        last = page
+    if held:
+        yield result(*held)
+    yield from (result(*w, differs) for w in waiting)
 
 
 def extract_text(df: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -164,7 +175,8 @@ def extract_text(df: DataFrame, id_col: str = "page_id", url_col: str = "url", h
             for b in batches:
                 rest_type = b["_rest"].type
                 for i in range(b.num_rows):
-                    yield b["_id"][i].as_py(), b["_rest"][i], b["_text"][i].as_py(), b["_host"][i].as_py(), b["_path"][i].as_py()
+                    yield ((b["_id"][i].as_py(), b["_rest"][i]), b["_host"][i].as_py(), b["_path"][i].as_py(),
+                           *page_lines(b["_text"][i].as_py() or ""))
 
         def batch(done: list[tuple]) -> pa.RecordBatch:
             keys, texts, shared = zip(*done)

@@ -183,6 +183,15 @@ def test_pages_without_article_lose_the_template(spark):
     assert got == {i: f"Story {i}" for i in range(6)} | {10: "", 11: "Alone"}
 
 
+def test_copies_are_no_template(spark):
+    page = lambda n: f"<body><div>Our site</div><p>Story {n}</p></body>"
+    rows = [(i, f"http://a.example/story?from={i}", page(1)) for i in range(3)] + [(3, "http://a.example/what", page(2))]
+    rows += [(i, f"http://b.example/?from={i}", page(3)) for i in (4, 5)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[4] == got[5] == "Our site\nStory 3"
+    assert all("Story 1" in got[i] for i in range(3)) and "Story 2" in got[3]
+
+
 def test_chats_keep_the_longest_snapshot(spark):
     # made-up chat turns
     turns = [("user", "hi"), ("assistant", "hello <|im_end|>"), ("user", None), (None, "bye")]
