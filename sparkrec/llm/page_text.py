@@ -9,8 +9,8 @@ path has the longer common beginning, the lines of both are aligned by longest c
 subsequence, and shared lines are deleted.
 
 Pages are sorted with a range partitioning on host and path, so a large host spreads
-over many tasks.  A page whose neighbours all lie in another partition stays
-unpaired.
+over many tasks.  Each partition is also given the last two different pages before it and
+the first two after it, so the result does not depend on where partitions end.
 
 Results: white space inside a block becomes one space and blocks are joined by one
 newline; a null or empty page gives an empty text; pages without a host are paired
@@ -22,13 +22,13 @@ from __future__ import annotations
 import os.path
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from sparkrec.llm.frames import carried, restored
 
@@ -127,8 +127,42 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return out
 
 
+def two_last(pages: Iterable[tuple]) -> list[tuple]:
+    """The last page (host, path, lines) and before it the last one that is no copy of it."""
+    differs = last = None
+    for page in pages:
+        if last and (last[0], last[2]) != (page[0], page[2]):
+            differs = last
+        last = page
+    return [p for p in (differs, last) if p]
+
+
+def two_first(pages: Iterable[tuple]) -> list[tuple]:
+    """The first page (host, path, lines) and the first after it that is no copy of it."""
+    first = None
+    for page in pages:
+        if first and (first[0], first[2]) != (page[0], page[2]):
+            return [first, page]
+        first = first or page
+    return [first] if first else []
+
+
+def surroundings(edges: dict[int, tuple[list[tuple], list[tuple]]]) -> dict[int, tuple[list[tuple], list[tuple]]]:
+    """Pages before and after each partition, from every partition's own first and last pages."""
+    before, after, near = {}, {}, []
+    for part in sorted(edges):
+        before[part] = near
+        near = two_last(near + edges[part][1])
+    near = []
+    for part in sorted(edges, reverse=True):
+        after[part] = near
+        near = two_first(edges[part][0] + near)
+    return {part: (before[part], after[part]) for part in edges}
+
+
 def _texts(pages: Iterator[tuple]) -> Iterator[tuple]:
-    """(row, text, shared lines) for pages (row, host, path, article, other) in order of host and path.
+    """(row, text, shared lines) for pages (row, host, path, article, other) in order of host and path;
+    those without a row are only compared with.
 
     A page without an article waits until a page with other lines follows, so that its
     own copies never serve as the template."""
@@ -142,14 +176,16 @@ def _texts(pages: Iterator[tuple]) -> Iterator[tuple]:
     last = differs = held = None
     waiting: list[tuple] = []
     for row, host, path, article, other in pages:
+        if last and (last[0], last[2]) == (host, other):
+            other = last[2]
         page = host, path, other
         if held:
             yield result(*held, page)
         if last and (last[0], last[2]) != (host, other):
             yield from (result(*w, differs, page) for w in waiting)
             waiting, differs = [], last
-        held = (row, host, path, article, other, last) if article else None
-        if not article:
+        held = (row, host, path, article, other, last) if row and article else None
+        if row and not article:
             waiting.append((row, host, path, article, other))
         last = page
     if held:
@@ -167,16 +203,36 @@ def extract_text(df: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["_host", "_path", "_id"]
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            article, other = zip(*(page_lines(t.as_py() or "") for t in b["_text"])) if b.num_rows else ((), ())
+            lines = pa.list_(pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [*(b[c] for c in kept), pa.array(article, lines), pa.array(other, lines)], [*kept, "_article", "_other"])
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, first, last = None, [], []
+        for b in batches:
+            pages = list(zip(*(b[c].to_pylist() for c in ("_host", "_path", "_other"))))
+            if pages:
+                part, first, last = b["_part"][0].as_py(), two_first(first + pages), two_last(last + pages)
+        rows = [(part, at_end, *p) for at_end, found in ((False, first), (True, last)) for p in found]
+        yield pa.RecordBatch.from_pylist([dict(zip(edge.names, r)) for r in rows], edge)
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest_type = pa.null()
 
         def pages() -> Iterator[tuple]:
             nonlocal rest_type
+            after = None
             for b in batches:
                 rest_type = b["_rest"].type
+                if b.num_rows and after is None:
+                    before, after = near[b["_part"][0].as_py()]
+                    yield from ((None, host, path, [], other) for host, path, other in before)
                 for i in range(b.num_rows):
-                    yield ((b["_id"][i].as_py(), b["_rest"][i]), b["_host"][i].as_py(), b["_path"][i].as_py(),
-                           *page_lines(b["_text"][i].as_py() or ""))
+                    yield ((b["_id"][i].as_py(), b["_rest"][i]), *(b[c][i].as_py() for c in ("_host", "_path", "_article", "_other")))
+            yield from ((None, host, path, [], other) for host, path, other in after or ())
 
         def batch(done: list[tuple]) -> pa.RecordBatch:
             keys, texts, shared = zip(*done)
@@ -196,5 +252,16 @@ def extract_text(df: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     schema = StructType([rows.schema["_id"], rows.schema["_rest"], StructField("text", StringType()),
                          StructField("n_chars", LongType()), StructField("n_shared", IntegerType())])
-    out = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(extract, schema)
+    kept = ["_id", "_rest", "_host", "_path", "_part"]
+    lines = ArrayType(StringType())
+    sorted_rows = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
+    parsed = sorted_rows.mapInArrow(parse, StructType([*(sorted_rows.schema[c] for c in kept), StructField("_article", lines),
+                                                       StructField("_other", lines)])).persist()
+    edge = pa.schema([("part", pa.int32()), ("at_end", pa.bool_()), ("host", pa.string()), ("path", pa.string()), ("other", pa.list_(pa.string()))])
+    edges: dict[int, tuple[list[tuple], list[tuple]]] = {}
+    for r in parsed.select("_part", "_host", "_path", "_other").mapInArrow(
+            ends, "part int, at_end boolean, host string, path string, other array<string>").collect():
+        edges.setdefault(r["part"], ([], []))[r["at_end"]].append((r["host"], r["path"], r["other"]))
+    near = surroundings(edges)
+    out = parsed.mapInArrow(extract, schema)
     return restored(out, id_col).drop("_url_host", "_url_path")

@@ -176,11 +176,11 @@ def test_page_text():
 def test_pages_without_article_lose_the_template(spark):
     page = lambda n: f"<body><div>Our site</div><div><p>Story {n}</p></div><div>Call us</div></body>"
     rows = [(i, f"http://a.example/news/{i}", page(i)) for i in range(6)] + [(10, None, None), (11, "http://b.example/", "<p>Alone")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
-    spark.conf.set("spark.sql.shuffle.partitions", "1")
-    got = {r.page_id: r.text for r in extract_text(pages).collect()}
-    spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert got == {i: f"Story {i}" for i in range(6)} | {10: "", 11: "Alone"}
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for parts in ("1", "3", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        got = {r.page_id: r.text for r in extract_text(pages).collect()}
+        assert got == {i: f"Story {i}" for i in range(6)} | {10: "", 11: "Alone"}
 
 
 def test_copies_are_no_template(spark):
@@ -189,7 +189,7 @@ def test_copies_are_no_template(spark):
     rows += [(i, f"http://b.example/?from={i}", page(3)) for i in (4, 5)]
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[4] == got[5] == "Our site\nStory 3"
-    assert all("Story 1" in got[i] for i in range(3)) and "Story 2" in got[3]
+    assert [got[i] for i in range(4)] == ["Story 1"] * 3 + ["Story 2"]
 
 
 def test_chats_keep_the_longest_snapshot(spark):
