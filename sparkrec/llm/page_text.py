@@ -2,7 +2,8 @@
 
 Markup settles most lines: menus, headers, footers, sidebars, notices, adverts, forms
 and reader comments are left out by element, role and class, and what stands inside
-an article element is its text.  For pages without such an element, the rest is told
+an article element is its text, also where only the class or id of a wrapper around it
+("no-sidebar") would leave it out.  For pages without such an element, the rest is told
 from the site's template by comparing pages: pages of a host are sorted by URL path,
 each is paired with the nearest page before or after it that is no copy of it, whichever
 path has the longer common beginning, the lines of both are aligned by longest common
@@ -49,15 +50,18 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class PageLines(HTMLParser):
-    """Collects the lines of a page, those inside an article element apart."""
+    """Collects the lines of a page, those inside an article element apart.
+
+    What only a class or id hides is ``_unsure``: an article or main element in it shows
+    again, unless an article around it holds it, as with reader comments."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.article: list[str] = []
         self.other: list[str] = []
-        self._open: list[tuple[str, bool, bool]] = []
+        self._open: list[tuple[str, bool, bool, bool]] = []
         self._text: list[str] = []
-        self._hidden = self._inside = False
+        self._hidden = self._inside = self._unsure = False
 
     def flush(self) -> None:
         line = " ".join("".join(self._text).split())
@@ -72,21 +76,26 @@ class PageLines(HTMLParser):
             if tag == "br" and not self._hidden:
                 self._text.append(" ")
             return
-        self._open.append((tag, self._hidden, self._inside))
-        if not self._hidden and tag not in ("html", "body"):
+        self._open.append((tag, self._hidden, self._inside, self._unsure))
+        if (not self._hidden or self._unsure) and tag not in ("html", "body"):
             named = dict(attrs)
             words = _NAME.findall(f"{named.get('class') or ''} {named.get('id') or ''}") if attrs else ()
-            self._hidden = (tag in NOT_TEXT or tag == "header" and not self._inside or (named.get("role") or "") in NOT_TEXT_ROLES
-                            or "hidden" in named or any(w.lower() in NOT_TEXT_NAMES for w in words))
-            if tag in ("article", "main") and not self._hidden:
-                self._inside = True
+            ruled_out = (tag in NOT_TEXT or tag == "header" and not self._inside or (named.get("role") or "") in NOT_TEXT_ROLES
+                         or "hidden" in named)
+            by_name = any(w.lower() in NOT_TEXT_NAMES for w in words)
+            if ruled_out or by_name:
+                self._hidden, self._unsure = True, not ruled_out
+            elif tag in ("article", "main") and not (self._hidden and any(t[0] == "article" for t in self._open[:-1])):
+                if self._hidden:
+                    self.flush()
+                self._hidden, self._unsure, self._inside = False, False, True
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS and not self._hidden:
             self.flush()
         for at in range(len(self._open) - 1, -1, -1):
             if self._open[at][0] == tag:
-                _, self._hidden, self._inside = self._open[at]
+                _, self._hidden, self._inside, self._unsure = self._open[at]
                 del self._open[at:]
                 break
 

@@ -170,6 +170,10 @@ def test_page_text():
     html = ("<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><a>Menu</a></nav><div class='ad'>Buy</div>"
             "<article><h1>A &amp; B</h1><p><b>one\n two<br>three<p>four</p><div id='comments'>nice!</div></article><footer>f</footer>")
     assert page_lines(html) == (["A & B", "one two three", "four"], [])
+    for wrapper in ("class='no-sidebar'", "class='page has-nav' id='comments-open'"):
+        assert page_lines(f"<div {wrapper}>Links<article><p>Text<div class='ad'>Buy</div></article>More</div>End") == (["Text"], ["End"])
+    assert page_lines("<main>Top<div class='has-nav'><article>Text<div class='comments'><article>nice!</article></div></article></div></main>") == (["Top", "Text"], [])
+    assert page_lines("<div class='has-nav'><aside><article>Tip</article></aside><article class='promo'>Buy</article></div>") == ([], [])
     assert shared_lines(list("abcbdab"), list("bdcaba")).__len__() == 4
 
 
