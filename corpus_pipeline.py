@@ -32,9 +32,17 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    groups = simhash_groups(docs.select("doc_id", "text"))
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every group of near-duplicates.
+
+    An id names one document: of several rows with the same id one stays, as later stages
+    tell documents apart by it.  Rows without an id are compared only among themselves, and
+    one of each fingerprint stays."""
+    row = F.xxhash64("doc_id", "text")
+    groups = simhash_groups(docs.select("doc_id", "text", row.alias("row")))
+    first = (groups.where("doc_id is null or doc_id = component_id")
+                   .groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("fingerprint"))).agg(F.min("row").alias("row")))
+    return (docs.withColumn("row", row).join(first.select("row"), "row", "left_semi")
+                .dropDuplicates(["doc_id", "row"]).select(docs.columns))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

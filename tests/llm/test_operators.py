@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each
 from sparkrec.llm.chat_format import render_conversations
 from sparkrec.llm.components import connected_components
 from sparkrec.llm.language import identify_language, language_samples
@@ -77,6 +78,14 @@ def test_simhash_groups(docs):
     assert fingerprint(b"A b\tC", 3) == fingerprint(b"a B  c", 3)
 
 
+def test_repeated_rows_and_rows_without_id(spark):
+    texts = [(1, prose(1, 60)), (1, prose(1, 60)), (2, prose(1, 60)), (3, prose(2, 60)), (3, prose(3, 60)),
+             (None, prose(4, 60)), (None, prose(4, 60)), (None, prose(5, 60)), (4, None), (4, None)]
+    got = one_of_each(spark, spark.createDataFrame(texts, "doc_id long, text string"), "").collect()
+    assert sorted(r.doc_id or 0 for r in got) == [0, 0, 1, 3, 4]
+    assert {r.text for r in got if r.doc_id is None} == {prose(4, 60), prose(5, 60)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 40)] + [(99, 98), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
