@@ -46,11 +46,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the 50-byte strings of earlier ones; half-cut characters go too.
+    """Documents without the 50-byte strings of earlier ones; characters cut in half go too.
     A document of which nothing is left stays, with an empty text."""
-    cut = remove_repeated_strings(docs.withColumn("whole", F.col("text")))
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("whole"))
+    cut = remove_repeated_strings(docs.withColumn("whole", F.col("text")), whole_chars=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("whole"))
     return (cut.withColumn("text", text).withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
                .select(docs.columns))
 

@@ -319,7 +319,7 @@ def _removed(table: pa.Table, size: int) -> pa.Table:
         for i, c in enumerate(("doc", "start", "end"))})
 
 
-def _merged(table: pa.Table, ranges: pa.Table) -> pa.Table:
+def _merged(table: pa.Table, ranges: pa.Table, whole_chars: bool) -> pa.Table:
     """The block's rows with what is left of each text."""
     flat = [np.concatenate([np.zeros(0, np.int64), *(np.asarray(x, np.int64) for x in ranges[c].to_pylist())])
             for c in ("doc", "start", "end")]
@@ -338,6 +338,8 @@ def _merged(table: pa.Table, ranges: pa.Table) -> pa.Table:
                     n += 1
                 reach = at = max(reach, e)
         left.append(data[at:])
+        if whole_chars and n:
+            left = [part.decode("utf-8", "ignore").encode() for part in left]
         kept.append(b"".join(left))
         removed.append(len(data) - len(kept[-1]))
         spans.append(n)
@@ -347,12 +349,13 @@ def _merged(table: pa.Table, ranges: pa.Table) -> pa.Table:
 
 
 def remove_repeated_strings(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                            min_bytes: int = 50) -> DataFrame:
+                            min_bytes: int = 50, whole_chars: bool = False) -> DataFrame:
     """``df`` without ``text_col``, plus ``kept`` (the remaining bytes), ``n_bytes``,
     ``n_removed`` and ``n_spans`` (maximal removed runs).
 
     ``id_col`` holds whole numbers; rows whose id is null lose nothing.
-    ``min_bytes`` must be at least 24.
+    ``min_bytes`` must be at least 24.  With ``whole_chars``, the bytes of UTF-8 characters
+    that a removed run cuts in half go too.
     """
     if min_bytes < GRAM + 8:
         raise ValueError(f"min_bytes must be at least {GRAM + 8}")
@@ -369,5 +372,5 @@ def remove_repeated_strings(df: DataFrame, id_col: str = "doc_id", text_col: str
         lambda t: _removed(t, min_bytes), "_block int, doc array<bigint>, start array<bigint>, end array<bigint>")
     result = StructType([docs.schema["_id"], docs.schema["_rest"], StructField("kept", BinaryType()),
                          *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
-    out = by_block.cogroup(ranges.groupBy("_block")).applyInArrow(_merged, result)
+    out = by_block.cogroup(ranges.groupBy("_block")).applyInArrow(lambda t, r: _merged(t, r, whole_chars), result)
     return restored(out, id_col)

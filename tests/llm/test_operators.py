@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import one_of_each
+from corpus_pipeline import one_of_each, without_repeats
 from sparkrec.llm.chat_format import render_conversations
 from sparkrec.llm.components import connected_components
 from sparkrec.llm.language import identify_language, language_samples
@@ -64,6 +64,14 @@ def test_repeated_strings_match_brute_force(docs):
         assert r.score == "kept?"
 
 
+def test_cut_texts_keep_their_own_replacement_characters(spark):
+    # made-up texts; "è" and "é" share their first byte, so the repeated string ends inside a character
+    rows = [(1, PASSAGE + "è"), (2, "a \ufffd b " + PASSAGE + "é c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    got = {r.doc_id: (r.text, r.n_chars) for r in without_repeats(spark, docs, "").collect()}
+    assert got == {1: (rows[0][1], len(rows[0][1])), 2: ("a \ufffd b  c", 8)}
+
+
 def test_simhash_groups(docs):
     rows = {r.doc_id: r for r in simhash_groups(docs).collect()}
     prints = {i: int(r.fingerprint, 16) for i, r in rows.items()}
