@@ -10,11 +10,13 @@ from sparkrec.llm.language import identify_language, language_samples
 from sparkrec.llm.packing import document_pieces, pack
 from sparkrec.llm.page_text import extract_text
 from sparkrec.llm.piece_codec import decode_pieces, encode_pieces
+from sparkrec.llm.quality import fit_quality, score_quality
 from sparkrec.llm.simhash import simhash_groups
 from sparkrec.llm.substring_dedup import remove_repeated_strings
 from sparkrec.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from sparkrec.llm.vector_dedup import link_near_vectors
 from sparkrec.llm.vector_search import nearest_vectors
+from sparkrec.llm.whitening import whiten_vectors
 from sparkrec.sources.tables import load_table
 
 
@@ -95,3 +97,19 @@ def document_pieces_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     both = decode_pieces(encode_pieces(docs))
     return both.select("doc_id", F.size("pieces").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"),
                        (F.xxhash64("decoded") == F.col("text_hash")).alias("restored"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from three quarters of the labelled ones; good from 0.7 on."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_quality(docs, load_table(spark, data_dir, "labels").where(_remainder(4) != 2))
+    return score_quality(docs, model).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of every vector, one row each."""
+    white = whiten_vectors(load_table(spark, data_dir, "embeddings"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return white.select("vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
