@@ -146,7 +146,7 @@ def clipped_scaled(col: str, lo, cap, null_value: float = 0.0) -> Column:
     if lo is None or cap is None or cap == lo:
         return F.when(x.isNull(), F.lit(null_value)).otherwise(F.lit(0.0))
     v = (F.least(x, F.lit(float(cap))) - F.lit(float(lo))) / F.lit(float(cap - lo))
-    return F.coalesce(v, F.lit(null_value))
+    return F.when(x.isNull(), F.lit(null_value)).otherwise(v)
 
 
 def standard_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple]:

@@ -147,7 +147,7 @@ class ImpressionEncoder:
     def transform(self, imps: DataFrame, train_fraction: float = 0.9, seed: int = 42) -> DataFrame:
         """imp_id, label, split, feat_ids and feat_vals in field order, and
         ``field_slots``, each categorical field's position inside its block
-        (0 unseen, n + 1 absent)."""
+        (0 unseen, n + 1 absent); ``missing`` tells which counters are null."""
         base_map = self.base_map
         n_cat = len(CATEGORIES)
         # categorical tokens: unpivot, look up the vocabulary id, regroup per impression
@@ -163,7 +163,8 @@ class ImpressionEncoder:
                                           for j in range(n_cat)])
         num_vals = F.array(*[encoding.clipped_scaled(c, *self.stats.get(c, (None, None))) for c in COUNTERS])
         num_ids = F.array(*[F.lit(j + 1).cast("long") for j in range(len(COUNTERS))])
-        rows = (imps.select("imp_id", "label", num_ids.alias("_nid"), num_vals.alias("_nval"))
+        missing = F.array(*[F.col(c).isNull() for c in COUNTERS])
+        rows = (imps.select("imp_id", "label", missing.alias("missing"), num_ids.alias("_nid"), num_vals.alias("_nval"))
                     .join(cat, "imp_id", "left"))
         cat_ids = F.filter(F.array(*[F.col(f"_f{j}") for j in range(n_cat)]), lambda x: x.isNotNull())
         slots = F.array(*[F.coalesce((F.col(f"_f{j}") - F.lit(self.bases[j])).cast("int"),
@@ -174,7 +175,7 @@ class ImpressionEncoder:
             .alias("split"),
             F.concat("_nid", cat_ids).alias("feat_ids"),
             F.concat("_nval", F.array_repeat(F.lit(1.0), F.size(cat_ids))).alias("feat_vals"),
-            slots.alias("field_slots"))
+            slots.alias("field_slots"), "missing")
 
     def vocab_size(self) -> int:
         """Number of feature ids (0 unused, counters 1..13, then the field blocks)."""
@@ -182,20 +183,18 @@ class ImpressionEncoder:
         return self.bases[last] + 1 + self.sizes.get(last, 0)
 
     def field_arrays(self, rows: DataFrame) -> DataFrame:
-        """Fixed-width field encoding: ``ids`` and ``vals`` with one
-        entry per field (counters, then categories); an absent category points to its
-        field's reserved id with value 0."""
-        nums_ids = [F.lit(j + 1) for j in range(len(COUNTERS))]
-        nums_vals = [F.col("feat_vals")[j] for j in range(len(COUNTERS))]
-        cat_ids, cat_vals = [], []
+        """``key``, ``labels``, and ``ids`` and ``vals`` with one entry per field, counters first.
+
+        A missing counter or category has an id of its own, after all others, with value 1."""
+        end, n = self.vocab_size(), len(COUNTERS)
+        ids = [F.when(F.col("missing")[j], end + j).otherwise(j + 1) for j in range(n)]
+        vals = [F.when(F.col("missing")[j], 1.0).otherwise(F.col("feat_vals")[j]) for j in range(n)]
         for j in range(len(CATEGORIES)):
             slot = F.col("field_slots")[j]
-            n = self.sizes.get(j, 0)
-            cat_ids.append(F.when(slot <= n, slot + F.lit(self.bases[j])).otherwise(F.lit(self.bases[j])))
-            cat_vals.append(F.when(slot <= n, F.lit(1.0)).otherwise(F.lit(0.0)))
-        return rows.select("imp_id", F.col("label").cast("double").alias("label"), "split",
-                           F.array(*nums_ids, *cat_ids).cast("array<int>").alias("ids"),
-                           F.array(*nums_vals, *cat_vals).cast("array<double>").alias("vals"))
+            ids.append(F.when(slot <= self.sizes.get(j, 0), slot + self.bases[j]).otherwise(end + n + j))
+            vals.append(F.lit(1.0))
+        return rows.select(F.col("imp_id").alias("key"), F.array(F.col("label").cast("double")).alias("labels"),
+                           F.array(*ids).cast("array<bigint>").alias("ids"), F.array(*vals).alias("vals"))
 
 
 def encode_impressions(spark: SparkSession, data_dir: str, cutoff: int = 150,
