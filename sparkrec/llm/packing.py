@@ -21,6 +21,7 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -31,7 +32,7 @@ from tokenizers import Tokenizer
 
 from sparkrec.session import cut_lineage
 
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 500_000
 SEARCH_STEPS = 2_000
 
 _LETTERS, _DIGITS = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾"
@@ -80,6 +81,12 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The encoder of a vocabulary file; tasks that follow each other in one Python worker share it."""
+    return WordIds(path)
+
+
 def document_pieces(df: DataFrame, capacity: int = 4096, tokenizer: str | None = None, end_id: int = 1,
                     id_col: str = "doc_id", text_col: str = "text", with_tokens: bool = True) -> DataFrame:
     """One row per piece: id, ``piece`` from 0, ``start``, ``length``, ``ids_crc32`` and,
@@ -92,7 +99,7 @@ def document_pieces(df: DataFrame, capacity: int = 4096, tokenizer: str | None =
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(path)
+        words = word_ids(path)
         for batch in batches:
             rows = []
             for i, text in zip(batch["id"].to_pylist(), batch["text"]):

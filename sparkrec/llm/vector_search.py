@@ -14,6 +14,10 @@ stops once it has seen ``success`` of them.  The expected distance is measured o
 sample of ``SAMPLE`` vectors.
 Candidates of all tables are merged and ranked by their exact inner product.
 
+Groups are visited in a few turns, the likeliest group first, then the next 3, 12, 48 and so on.
+After each turn a query's k-th best score so far is the least that later groups have to
+offer, so they return few candidates however many groups there are.
+
 Buckets are packed into groups of about ``GROUP_ROWS`` vectors; a larger bucket is
 spread over several groups, and its visitors go to each.  All vectors are indexed and
 no bucket is capped.
@@ -97,7 +101,7 @@ def _nearest(index: pa.Table, queries: pa.Table, length: int, k: int) -> pa.Tabl
     out: list[tuple[np.ndarray, ...]] = []
     if index.num_rows and queries.num_rows:
         ids, where, v = index["id"].to_numpy(), index["bucket"].to_numpy(), matrix(index["vector"], length)
-        wanted, q = queries["id"].to_numpy(), matrix(queries["vector"], length)
+        wanted, q, floor = queries["id"].to_numpy(), matrix(queries["vector"], length), queries["floor"].to_numpy()
         _, place = np.unique(where, return_inverse=True)
         number = dict(zip(where.tolist(), place.tolist()))
         for at in range(0, len(q), 256):
@@ -106,6 +110,7 @@ def _nearest(index: pa.Table, queries: pa.Table, length: int, k: int) -> pa.Tabl
                 open_[i, [number[b] for b in visited if b in number]] = True
             score = np.where(open_[:, place] & (wanted[at:at + 256, None] != ids), q[at:at + 256] @ v.T, -np.inf)
             kth = np.partition(score, -k, axis=1)[:, -k] if score.shape[1] > k else np.full(len(score), -np.inf)
+            kth = np.maximum(kth, floor[at:at + 256])
             a, b = np.nonzero((score >= (kth - 1e-9 * np.abs(kth))[:, None]) & (score > -np.inf))
             exact = np.einsum("ij,ij->i", q[at + a], v[b])
             order = np.lexsort((ids[b], -exact, a))
@@ -159,7 +164,7 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, success: float
             for at in range(0, batch.num_rows, 256):
                 b = batch.slice(at, 256)
                 q = matrix(b["vector"], length)
-                sent: list[tuple[int, int, list[int]]] = []
+                merged: list[dict[int, list]] = [{} for _ in q]
                 for t in range(TABLES):
                     own = np.flatnonzero(tables == t)
                     chance = hashes.success(q, t, numbers[own] % (2 * OUTER) ** DIRECTIONS)
@@ -167,24 +172,31 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, success: float
                     sorted_ = np.take_along_axis(chance * counts[own], order, 1)
                     before = np.cumsum(sorted_, 1) - sorted_
                     for i in range(len(q)):
-                        groups: dict[int, list[int]] = {}
-                        for x in own[order[i, before[i] < success * sorted_[i].sum()]].tolist():
-                            for g in range(begin[x] // GROUP_ROWS, (begin[x] + counts[x] - 1) // GROUP_ROWS + 1):
-                                groups.setdefault(g, []).append(int(numbers[x]))
-                        sent += [(i, g, v) for g, v in groups.items()]
-                merged: dict[tuple[int, int], list[int]] = {}
-                for i, g, v in sent:
-                    merged.setdefault((i, g), []).extend(v)
-                rows_ = pa.array([i for i, _ in merged], pa.int64())
+                        taken = before[i] < success * sorted_[i].sum()
+                        for x, hope in zip(own[order[i, taken]].tolist(), sorted_[i, taken].tolist()):
+                            over = range(begin[x] // GROUP_ROWS, (begin[x] + counts[x] - 1) // GROUP_ROWS + 1)
+                            for g in over:
+                                group = merged[i].setdefault(g, [0.0, []])
+                                group[0] += hope / len(over)
+                                group[1].append(int(numbers[x]))
+                sent = [(i, g, (r.bit_length() + 1) // 2, v) for i, groups in enumerate(merged)
+                        for r, (g, (_, v)) in enumerate(sorted(groups.items(), key=lambda x: (-x[1][0], x[0])))]
+                at_, group_, turn_, visits_ = zip(*sent) if sent else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays(
-                    [b["id"].take(rows_), b["vector"].take(rows_), pa.array([g for _, g in merged], pa.int64()),
-                     pa.array(list(merged.values()), pa.list_(pa.int64()))], ["id", "vector", "group", "visits"])
+                    [b["id"].take(pa.array(at_, pa.int64())), pa.array(group_, pa.int64()), pa.array(turn_, pa.int32()),
+                     pa.array(visits_, pa.list_(pa.int64()))], ["id", "group", "turn", "visits"])
 
     dealt = (index.withColumn("spread", F.xxhash64("id").bitwiseAND(F.lit((1 << 62) - 1)))
                   .mapInArrow(deal, "id bigint, vector array<double>, bucket bigint, group bigint"))
-    visits = good.where("asks").select("id", "vector").mapInArrow(
-        visit, "id bigint, vector array<double>, group bigint, visits array<bigint>")
-    found = dealt.groupBy("group").cogroup(visits.groupBy("group")).applyInArrow(
-        lambda i, q: _nearest(i, q, length, k), "query_id bigint, id bigint, score double").distinct()
-    best = top_k(found, "query_id", [F.desc("score"), F.col("id")], k)
+    queries = good.where("asks").select("id", "vector")
+    visits = cut_lineage(queries.mapInArrow(visit, "id bigint, group bigint, turn int, visits array<bigint>"))
+    best = df.sparkSession.createDataFrame([], "query_id bigint, id bigint, score double, rank int")
+    for turn in range((visits.agg(F.max("turn")).first()[0] or 0) + 1):
+        floor = best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
+        now = (visits.where(F.col("turn") == turn).join(queries, "id").join(floor, "id", "left")
+                     .select("id", "vector", "group", "visits", F.coalesce("floor", F.lit(float("-inf"))).alias("floor")))
+        found = dealt.groupBy("group").cogroup(now.groupBy("group")).applyInArrow(
+            lambda i, q: _nearest(i, q, length, k), "query_id bigint, id bigint, score double")
+        both = best.drop("rank").unionByName(found).distinct()
+        best = cut_lineage(top_k(both, "query_id", [F.desc("score"), F.col("id")], k))
     return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
