@@ -7,8 +7,9 @@ snapshot of that one and is dropped.  Of equal conversations the smallest id sta
 
 The running hash is a sum of hashes of (position, role, text), so it can be summed in
 blocks: turns are numbered within blocks of ``BLOCK`` turn numbers, and blocks add up.
-A very long conversation is therefore never sorted in one task, and is rendered in
-parts of at most ``BLOCK`` turn numbers.  Everything runs as DataFrame functions.
+A very long conversation is therefore never sorted in one task.  It is rendered in parts
+of ``part_turns`` turns, so that no row outgrows a task; up to that many turns are one
+row, however they are numbered.  Everything runs as DataFrame functions.
 
 Results: exact copies of a row count once; turns with one number are ordered by role
 and text; a null text is empty and a null role is ``unknown``; turns without a number
@@ -62,14 +63,14 @@ def maximal_turns(df: DataFrame, id_col: str = "conv_id", turn_col: str = "turn"
 
 
 def render_conversations(df: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
-                         text_col: str = "text") -> DataFrame:
-    """One row per kept conversation, or per part of a very long one: id, ``part`` from 0,
-    ``n_turns`` and ``chat``, the rendered turns.  Parts joined in order are the whole chat."""
+                         text_col: str = "text", part_turns: int = 10_000) -> DataFrame:
+    """One row per kept conversation, or per ``part_turns`` turns of a longer one: id, ``part``
+    from 0, ``n_turns`` and ``chat``, the rendered turns.  Parts joined in order are the whole chat."""
     turns = maximal_turns(df, id_col, turn_col, role_col, text_col)
     plain = lambda c: F.regexp_replace(c, r"<\|", "< |")
     line = F.concat(F.lit(START), plain("role"), F.lit("\n"), plain("text"), F.lit(END + "\n"))
-    parts = (turns.groupBy("conv", "block")
+    part = F.floor((F.col("position") - 1) / part_turns).cast("int").alias("part")
+    parts = (turns.groupBy("conv", part)
                   .agg(F.array_sort(F.collect_list(F.struct("position", line.alias("line")))).alias("lines")))
-    number = F.row_number().over(Window.partitionBy("conv").orderBy("block")) - 1
-    return parts.select(F.col("conv").alias(id_col), number.alias("part"), F.size("lines").alias("n_turns"),
+    return parts.select(F.col("conv").alias(id_col), "part", F.size("lines").alias("n_turns"),
                         F.array_join(F.col("lines").getField("line"), "").alias("chat"))

@@ -219,9 +219,9 @@ def test_chats_keep_the_longest_snapshot(spark):
     rows = [(c, t, *turns[t]) for c, n in ((1, 2), (2, 4), (3, 4), (4, 1)) for t in range(n)]
     rows += [(5, 0, "user", "other"), (5, 0, "user", "other"), (None, 0, "user", "lost"), (6, 300, "user", "late"), (6, 1, "user", "early")]
     got = {(r.conv_id, r.part): r for r in render_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
-    assert set(got) == {(2, 0), (5, 0), (6, 0), (6, 1)}
+    assert set(got) == {(2, 0), (5, 0), (6, 0)}
     assert got[2, 0].n_turns == 4 and got[2, 0].chat.count("<|im_end|>") == 4 and got[5, 0].n_turns == 1
-    assert "early" in got[6, 0].chat and "late" in got[6, 1].chat
+    assert 0 < got[6, 0].chat.find("early") < got[6, 0].chat.find("late")
 
 
 @pytest.fixture(scope="module")
@@ -269,3 +269,13 @@ def test_empty_tables(spark, docs, vectors):
                 extract_text(none.selectExpr("doc_id page_id", "text url", "text html")),
                 render_conversations(none.selectExpr("doc_id conv_id", "doc_id turn", "text role", "text"))):
         assert out.count() == 0
+
+
+def test_turn_numbers_do_not_split_a_conversation(spark):
+    # made-up turns numbered across a multiple of 256
+    rows = [(1, 250 + i, "user", f"line {i}") for i in range(12)]
+    talk = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert [(r.part, r.n_turns) for r in render_conversations(talk).collect()] == [(0, 12)]
+    parts = sorted(render_conversations(talk, part_turns=5).collect())
+    assert [(r.part, r.n_turns) for r in parts] == [(0, 5), (1, 5), (2, 2)]
+    assert "".join(r.chat for r in parts) == render_conversations(talk).first().chat
