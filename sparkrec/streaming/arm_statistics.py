@@ -1,8 +1,7 @@
 """Arm statistics maintained from the reward stream, with per-batch arm selection.
 
-Rewards are read as a file stream in arrival order.  Repeated deliveries share
-their event id and arrival time, so ``dropDuplicates`` on both counts each event
-once across batches.  There is no watermark, so late rows count however late they
+Rewards are read as a file stream in arrival order.  ``dropDuplicates`` on the event id
+counts each event once, whenever it is delivered again.  There is no watermark, so late rows count however late they
 are; keep the state in RocksDB, which holds it on disk.  Rows whose reward was lost are dropped.  The statistics
 are a streaming aggregation per (context, arm); the table is two numbers per
 pair, so every batch writes the complete snapshot under its batch id and
@@ -22,7 +21,7 @@ BANDIT_SCHEMA = ("event_id bigint, ts timestamp, arrival_ts timestamp, context_i
 
 
 def arm_stream(events: DataFrame) -> DataFrame:
-    rows = (events.dropDuplicates(["event_id", "arrival_ts"])
+    rows = (events.dropDuplicates(["event_id"])
                   .where(F.col("reward").isNotNull()))
     return rows.groupBy("context_id", "arm_id").agg(F.count(F.lit(1)).alias("pulls"),
                                                      F.sum("reward").cast("long").alias("reward_sum"))

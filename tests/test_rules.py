@@ -7,11 +7,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from sparkrec.operators import cleaning, content, factors
+from sparkrec.operators import cleaning, content, factors, ratings
 from sparkrec.operators.joins import salted_join
 from sparkrec.operators.samples import negative_samples
 from sparkrec.operators.text import parse_sparse_lines
-from sparkrec.streaming import rating_upsert
+from sparkrec.streaming import arm_statistics, rating_upsert
 
 
 def test_untagged_item_has_an_empty_document(spark):
@@ -32,6 +32,36 @@ def test_stream_counts_rows_sixty_days_late(spark):
     assert [(r.rating, r.updates, str(r.first_ts)[:10]) for r in got] == [(8.0, 2, "2024-03-20")]
 
 
+def test_stored_ratings_are_replaced_by_key(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    row = lambda u, r: spark.sql(f"select {u}L user_id, 7L item_id, {r}D rating, timestamp '2024-03-01' ts, 1L updates, timestamp '2024-03-01' first_ts")
+    rating_upsert.merge_ratings(base, row(1, 5.0).union(row(2, 6.0)), 0)
+    for _ in range(2):  # the second time stands for a batch replayed after a failure
+        rating_upsert.merge_ratings(base, row(1, 9.0).union(row(3, 1.0)), 1)
+    got = rating_upsert.read_current(spark, base)
+    assert sorted((r.user_id, r.rating) for r in got.collect()) == [(1, 9.0), (2, 6.0), (3, 1.0)]
+    assert rating_upsert.read_current(spark, f"{base}/none").collect() == []
+
+
+def test_stream_counts_an_event_once_however_late_it_comes_again(spark):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for hour in (1, 2):
+        spark.sql(f"select 5L event_id, timestamp '2024-03-01' ts, timestamp '2024-03-01 0{hour}:00:00' arrival_ts, 1 context_id, 2 arm_id, 1 reward"
+                  ).write.mode("append").parquet(f"{base}/in")
+        arm_statistics.start_arm_statistics(spark, f"{base}/in", f"{base}/stats", f"{base}/choice", f"{base}/state").awaitTermination()
+    assert [(r.pulls, r.reward_sum) for r in arm_statistics.read_latest(spark, f"{base}/stats").collect()] == [(1, 1)]
+
+
+def test_active_users_come_before_popular_items(spark):
+    rated = {(u, i) for u in range(12) for i in range(20) if (u * i) % 5 < 3 and i < 4 + u}
+    df = spark.createDataFrame([(u, i, 1.0) for u, i in sorted(rated)], "user_id long, item_id long, rating double")
+    active = {u for u in range(12) if sum(x == u for x, _ in rated) >= 7}
+    left = {(u, i) for u, i in rated if u in active}
+    want = {(u, i) for u, i in left if sum(x == i for _, x in left) >= 5}
+    assert want and want != left != rated
+    assert {(r.user_id, r.item_id) for r in ratings.filter_activity(df, 7, 5).collect()} == want
+
+
 def test_join_with_a_key_hot_on_both_sides(spark):
     a = spark.range(60).select((F.col("id") % 50 == 0).alias("k"), F.col("id").alias("x"))
     b = spark.range(40).select((F.col("id") % 30 == 0).alias("k"), F.col("id").alias("y"))
@@ -60,8 +90,8 @@ def test_odd_values(spark):
 
 def test_unknown_ids_get_the_mean(spark):
     big = 1 << 40
-    ratings = spark.createDataFrame([(big + u, big + i, float(u + i)) for u in range(6) for i in range(6)], "user_id long, item_id long, rating double")
-    model = factors.bias_svd(ratings, rank=2, reg_p=0.05, reg_q=0.2)
+    rated = spark.createDataFrame([(big + u, big + i, float(u + i)) for u in range(6) for i in range(6)], "user_id long, item_id long, rating double")
+    model = factors.bias_svd(rated, rank=2, reg_p=0.05, reg_q=0.2)
     pairs = spark.createDataFrame([(big, big), (1, big), (big, 1)], "user_id long, item_id long")
     got = {(r.user_id, r.item_id): r.prediction for r in model.predict(pairs).collect()}
     assert got[1, big] == got[big, 1] == model.mu != got[big, big]
