@@ -9,22 +9,18 @@ rating), the number of distinct versions and the first ts, so an older event
 that arrives after a newer one never overwrites it.
 
 The table is keyed by (user, item): every key has a bucket, and each micro-batch merges
-its changed keys into the buckets they fall in and writes those anew under its batch id.
-The latest files of a bucket are its whole content, so readers (``read_current``) need
-no sorting out of versions by key.  A batch replayed after a failure finds its files
-and changes nothing, and a restart resumes from the checkpoint.  Files of earlier
-batches stay until whoever runs the table removes them.
+its changed keys into the buckets they fall in and stores those anew (see ``versions``).
+Readers (``read_current``) need no sorting out of versions by key, and a restart resumes
+from the checkpoint.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrec.streaming.versions import is_stored, read_version, store_version
+
 RATING_EVENT_SCHEMA = ("user_id bigint, item_id bigint, rating double, ts timestamp, "
                        "ingest_ts timestamp, source string")
 RATING_COLUMNS = "user_id bigint, item_id bigint, rating double, ts timestamp, updates bigint, first_ts timestamp"
@@ -47,30 +43,18 @@ BUCKETS = 64
 def merge_ratings(table_dir: str, changed: DataFrame, batch_id: int) -> None:
     """Replace the rows of ``changed`` in the table's buckets by key."""
     spark = changed.sparkSession
-    changed = changed.withColumn("bucket", F.pmod(F.xxhash64("user_id", "item_id"), F.lit(BUCKETS)).cast("int")).persist()
+    if is_stored(spark, table_dir, batch_id):
+        return
+    bucket = F.pmod(F.xxhash64("user_id", "item_id"), F.lit(BUCKETS)).cast("int")
+    changed = changed.withColumn("bucket", bucket).persist()
     touched = [r["bucket"] for r in changed.select("bucket").distinct().collect()]
-    kept = _latest(spark, table_dir, batch_id)
-    if kept is not None:
-        old = kept.where(F.col("bucket").isin(touched)).join(changed, ["user_id", "item_id"], "left_anti")
-        merged = changed.unionByName(old.select(changed.columns))
-    else:
-        merged = changed
-    merged.repartition("bucket").write.mode("ignore").partitionBy("bucket").parquet(f"{table_dir}/batch_id={batch_id}")
+    if touched:
+        old = read_version(spark, table_dir, RATING_COLUMNS, touched).join(changed, ["user_id", "item_id"], "left_anti")
+        merged = changed.unionByName(old.withColumn("bucket", bucket))
+        store_version(merged.repartition("bucket"), table_dir, batch_id, touched)
     changed.unpersist()
 
 
-def _latest(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest files of every bucket, of batches below ``before`` if given; None without any."""
-    try:
-        table = spark.read.schema(f"{RATING_COLUMNS}, batch_id bigint, bucket int").parquet(table_dir)
-    except AnalysisException:
-        return None
-    table = table if before is None else table.where(F.col("batch_id") < before)
-    newest = [(r["bucket"], r["b"]) for r in table.groupBy("bucket").agg(F.max("batch_id").alias("b")).collect()]
-    chosen = reduce(or_, [(F.col("bucket") == k) & (F.col("batch_id") == b) for k, b in newest], F.lit(False))
-    return table.where(chosen)
-
-
 def start_rating_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
                         files_per_batch: int = 1, available_now: bool = True):
     """Start the upsert query over Parquet files arriving in ``source_dir``."""
@@ -88,7 +72,4 @@ def start_rating_upsert(spark: SparkSession, source_dir: str, table_dir: str, ch
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored table, one row per (user, item); empty before the first batch."""
-    table = _latest(spark, table_dir)
-    if table is None:
-        return spark.createDataFrame([], RATING_COLUMNS)
-    return table.drop("batch_id", "bucket")
+    return read_version(spark, table_dir, RATING_COLUMNS)
