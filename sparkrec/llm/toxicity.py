@@ -1,17 +1,15 @@
 """Toxicity scoring with a weighted finite-state pattern grammar.
 
 Words do not score by themselves; matched clauses do.  A first machine reads a text
-and marks insults: word stems that stand out in documents labelled toxic, each with a
+and marks threats and insults: word stems that stand out in documents labelled toxic, each with a
 lower confidence bound of its log-odds as weight, so that a clear insult counts even where
-it is rare, as in a less frequent language.  Around every mark, the clause is rewritten as a
-string of word classes, and the grammar's patterns run over that string:
+it is rare, as in a less frequent language.  Every clause with a mark is rewritten as a
+string of word classes, and composed transducers (see ``clause_grammar``) tell which marks
+are aimed at a person, negated or reported.
 
-* an insult or a threat, each stronger with a person as its target;
-* the same under a negation ("not an idiot") or in reported speech ("he called them
-  idiots"), which count for much less.
-
-A document's clause weights add up, and a logistic curve fitted to labelled documents
-turns the sum into a probability.
+Each of these conditions multiplies a mark's weight.  The factors and the logistic curve
+that turns a document's sum into a probability are fitted together to labelled documents;
+where the labels say little, factors stay near ``FACTORS``.
 
 Labels are learned from a bounded sample: ``sample_docs`` documents per label, chosen
 by hash; only hashes low enough for about twice that many are ranked.  Whole texts are read in training and in scoring.
@@ -24,10 +22,10 @@ labelled toxic documents only threats count; an empty table gives an empty table
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import exp, log
 from zlib import crc32
 
 import ahocorasick
@@ -38,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from sparkrec.functions.ranking import top_k
+from sparkrec.llm.clause_grammar import AIMED, INSULT, MARKS, NEGATED, REPORTED, THREAT, judge
 from sparkrec.llm.frames import carried, restored
 
 MIN_STEM, MAX_STEM = 4, 12
@@ -50,62 +49,76 @@ TARGETS = "you your you're he she him her they them people du dich ihr euch sie
 NEGATIONS = "not no never neither isn't aren't don't nicht kein keine nie pas jamais nunca ni".split()
 REPORTS = "said says say called calls quoted wrote claimed sagte nannte schrieb dit appelé écrit dijo llamó escribió".split()
 THREATS = "kill murder hurt destroy strangle shoot töten umbringen tuer frapper matar golpear".split()
-CLASSES = {w: c for c, words in zip("YNRT", (TARGETS, NEGATIONS, REPORTS, THREATS)) for w in words}
-
-#: Clause patterns over word classes (I insult, T threat, Y target, N negation, R reporting
-#: verb, - any other word), strongest condition first, and the factor each gives.
-GRAMMAR = [(re.compile(p), f) for p, f in (
-    (r"R.{0,4}[IT]", 0.5),
-    (r"N.{0,2}[IT]", 0.4),
-    (r"T.?Y|Y.{0,3}I|I.?Y", 1.5),
-    (r"I", 1.0),
-)]
+CLASSES = {w: c for c, words in zip("YNR", (TARGETS, NEGATIONS, REPORTS)) for w in words}
 THREAT_WEIGHT = 4.0
 
+#: Expected factors: an insult aimed at a person, a threat, a threat aimed at a person, a negated and a reported mark.
+FACTORS = (1.5, 0.05, 1.5, 0.3, 0.5)
+#: Which of the factors apply to each kind of mark.
+APPLIES = np.array([[m & 3 == AIMED, m & 3 == THREAT, m & 3 == THREAT | AIMED, m & NEGATED > 0, m & REPORTED > 0] for m in MARKS], float)
+
 _WORD = re.compile(r"[^\W\d_][\w']*")
 _CLAUSE_END = re.compile(r"[.!?;:\n]")
-REACH = 200
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of insult stems, and the logistic curve over a document's clause sum."""
+    """Weights of insult stems, the conditions' factors, and the logistic curve over a document's clause sum.
+    A stem that ends in a space is a whole word."""
 
     stems: dict[str, float]
     slope: float
     offset: float
+    factors: tuple[float, ...] = FACTORS
+
+    def clauses(self, sums: np.ndarray) -> np.ndarray:
+        """Clause sums of documents, from their ``mark_sums``."""
+        return sums @ np.exp(APPLIES @ np.log(self.factors))
 
-    def probability(self, clauses: float) -> float:
-        return 1 / (1 + exp(-self.slope * log(1 + clauses) - self.offset))
+    def probability(self, clauses: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-self.slope * np.log1p(clauses) - self.offset))
 
 
 def lexicon(stems: dict[str, float]) -> ahocorasick.Automaton:
     """The machine that finds insults and threats in one pass over a text."""
     machine = ahocorasick.Automaton()
     for word in THREATS:
-        machine.add_word(word, (word, "T", THREAT_WEIGHT))
+        machine.add_word(word, (len(word), True, THREAT, THREAT_WEIGHT))
     for stem, weight in stems.items():
-        machine.add_word(stem, (stem, "I", weight))
+        word = stem.rstrip()
+        machine.add_word(word, (len(word), word != stem, INSULT, weight))
     machine.make_automaton()
     return machine
 
 
-def clause_weight(text: str, machine: ahocorasick.Automaton) -> float:
-    """Sum of the weights of all matched clauses in a text."""
-    text, total = text.lower(), 0.0
-    for end, (word, kind, weight) in machine.iter(text):
-        start = end + 1 - len(word)
-        if start and text[start - 1].isalnum() or kind == "T" and text[end + 1:end + 2].isalnum():
-            continue
-        before, after = text[max(0, start - REACH):start], text[end + 1:end + 1 + REACH]
-        before = before[max((m.end() for m in _CLAUSE_END.finditer(before)), default=0):]
-        stop = _CLAUSE_END.search(after)
-        after = after[:stop.start() if stop else None]
-        left = "".join(CLASSES.get(w, "-") for w in _WORD.findall(before)).replace("T", "-")
-        right = "".join(CLASSES.get(w, "-") for w in _WORD.findall(after.lstrip("abcdefghijklmnopqrstuvwxyz"))).replace("T", "-")
-        clause = left + kind + right
-        total += weight * next((f for pattern, f in GRAMMAR if pattern.search(clause)), 0.0)
-    return total
+def mark_sums(text: str, machine: ahocorasick.Automaton) -> np.ndarray:
+    """Summed weights of a text's insults and threats, for each kind of mark that the grammar tells apart."""
+    text, found, sums = text.lower(), {}, np.zeros(len(MARKS))
+    for end, (length, whole, kind, weight) in machine.iter(text):
+        start = end + 1 - length
+        if not (start and text[start - 1].isalnum() or whole and text[end + 1:end + 2].isalnum()):
+            found[start] = kind, weight
+    if not found:
+        return sums
+    ends = [0, *(m.end() for m in _CLAUSE_END.finditer(text)), len(text)]
+    clauses: dict[int, list[int]] = {}
+    for start in sorted(found):
+        clauses.setdefault(bisect_right(ends, start), []).append(start)
+    for at, starts in clauses.items():
+        symbols, weights, waiting = [], [], starts[::-1]
+        for word in _WORD.finditer(text, ends[at - 1], ends[at]):
+            marks = []
+            while waiting and waiting[-1] < word.end():
+                marks.append(found[waiting.pop()])
+            symbols += [kind for kind, _ in marks] or [CLASSES.get(word[0], "-")]
+            weights += [weight for _, weight in marks]
+        for mark, weight in zip(judge(symbols), weights):
+            sums[mark] += weight
+    return sums
+
+
+def _sums(texts: pa.Array, machine: ahocorasick.Automaton) -> np.ndarray:
+    return np.array([mark_sums(t.as_py() or "", machine) for t in texts]).reshape(-1, len(MARKS))
 
 
 def family(text: str) -> int:
@@ -121,12 +134,13 @@ def _with_family(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents by label for every word beginning of ``MIN_STEM`` to ``MAX_STEM`` letters."""
+    """Documents by label for every word beginning of ``MIN_STEM`` to ``MAX_STEM`` letters, and for whole shorter words."""
     for b in batches:
         counts = Counter(), Counter()
         for text, label in zip(b["text"], b["label"].to_pylist()):
             words = set(_WORD.findall((text.as_py() or "").lower()))
             counts[label].update({w[:n] for w in words for n in range(MIN_STEM, min(len(w), MAX_STEM) + 1)})
+            counts[label].update(w + " " for w in words if len(w) < MIN_STEM)
         terms = list(counts[0].keys() | counts[1].keys())
         yield pa.RecordBatch.from_arrays(
             [pa.array(terms, pa.string()), *(pa.array([c[t] for t in terms], pa.int64()) for c in counts)],
@@ -175,31 +189,33 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", s
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = lexicon(stems)
         for b in batches:
-            sums = [clause_weight(t.as_py() or "", machine) for t in b["text"]]
-            yield pa.RecordBatch.from_arrays([pa.array(sums, pa.float64()), b["label"]], ["clauses", "label"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(_sums(b["text"], machine)), pa.list_(pa.float64())), b["label"]], ["sums", "label"])
 
-    points = rows.mapInArrow(weigh, "clauses double, label int").groupBy("clauses", "label").count().toPandas()
+    points = rows.mapInArrow(weigh, "sums array<double>, label int").groupBy("sums", "label").count().toPandas()
     rows.unpersist()
-    slope, offset = fit_curve(*(points[c].to_numpy(float) for c in ("clauses", "label", "count")))
-    return ToxicityModel(stems, slope, offset)
+    sums = np.array(points["sums"].tolist(), float).reshape(-1, len(MARKS))
+    return ToxicityModel(stems, *fit_curve(sums, points["label"].to_numpy(float), points["count"].to_numpy(float)))
 
 
-def fit_curve(clauses: np.ndarray, label: np.ndarray, count: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve over log(1 + clauses), by Newton steps with a weak prior.
-    Both labels weigh the same however rare one is."""
+def fit_curve(sums: np.ndarray, label: np.ndarray, count: np.ndarray) -> tuple[float, float, tuple[float, ...]]:
+    """Slope and offset of a logistic curve over log(1 + clause sum), and the factors inside that sum,
+    by Newton steps with weak priors.  Both labels weigh the same however rare one is."""
     total = [max(count[label == k].sum(), 1.0) for k in (0, 1)]
     weight = count / np.where(label == 1, total[1], total[0])
-    x = np.stack([np.log1p(clauses), np.ones_like(clauses)], 1)
-    w, prior = np.array([2.0, -2.0]), np.array([2.0, -2.0])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weight * (p - label)) + 1e-3 * (w - prior)
-        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        step = np.linalg.solve(curve, slope)
-        w = w - step * min(1.0, 2.0 / max(np.abs(step).max(), 1e-9))
+    prior = np.array([2.0, -2.0, *np.log(FACTORS)])
+    trust = np.diag([1e-3, 1e-3, *[1e-2] * len(FACTORS)])
+    w = prior.copy()
+    for _ in range(100):
+        parts = sums * np.exp(APPLIES @ w[2:])
+        clauses = parts.sum(1)
+        change = w[0] * (parts @ APPLIES) / (1 + clauses)[:, None]
+        x = np.column_stack([np.log1p(clauses), np.ones_like(clauses), change])
+        p = 1 / (1 + np.exp(-np.clip(x[:, :2] @ w[:2], -30, 30)))
+        step = np.linalg.solve((x.T * (weight * p * (1 - p))) @ x + trust, x.T @ (weight * (p - label)) + trust @ (w - prior))
+        w = w - step * min(1.0, 0.5 / max(np.abs(step).max(), 1e-9))
         if np.abs(step).max() < 1e-8:
             break
-    return float(w[0]), float(w[1])
+    return float(w[0]), float(w[1]), tuple(np.exp(w[2:]).tolist())
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -209,9 +225,9 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = lexicon(model.stems)
         for b in batches:
-            sums = [clause_weight(t.as_py() or "", machine) for t in b["_text"]]
+            clauses = model.clauses(_sums(b["_text"], machine))
             yield pa.RecordBatch.from_arrays(
-                [b["_id"], b["_rest"], b["_text"], pa.array([model.probability(s) for s in sums], pa.float64()), pa.array(sums, pa.float64())],
+                [b["_id"], b["_rest"], b["_text"], pa.array(model.probability(clauses), pa.float64()), pa.array(clauses, pa.float64())],
                 ["_id", "_rest", "_text", "score", "clauses"])
 
     schema = StructType([rows.schema["_id"], rows.schema["_rest"], rows.schema["_text"], StructField("score", DoubleType()),

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_each, without_repeats
+from sparkrec.llm import clause_grammar as grammar
 from sparkrec.llm.chat_format import render_conversations
 from sparkrec.llm.components import connected_components
 from sparkrec.llm.language import identify_language, language_samples
@@ -19,7 +20,7 @@ from sparkrec.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces, m
 from sparkrec.llm.simhash import fingerprint, simhash_groups
 from sparkrec.llm.substring_dedup import remove_repeated_strings
 from sparkrec.llm.suffixes import suffix_array
-from sparkrec.llm.toxicity import fit_toxicity, score_toxicity
+from sparkrec.llm.toxicity import fit_curve, fit_toxicity, lexicon, mark_sums, score_toxicity
 from sparkrec.llm.vector_dedup import link_near_vectors
 from sparkrec.llm.vector_search import nearest_vectors
 
@@ -183,6 +184,39 @@ def test_toxicity_learns_rare_insults_but_no_copied_words(spark):
     assert [r.score >= 0.5 for r in score_toxicity(new, model).orderBy("doc_id").collect()] == [True, False]
 
 
+def test_marks_are_judged_by_their_clause():
+    def plainly(clause):
+        near = lambda i, w, n: w in clause[max(0, i - n):i]
+        return [m | grammar.AIMED * (near(i, "Y", 4) or "Y" in clause[i + 1:i + 3]) | grammar.NEGATED * near(i, "N", 3)
+                | grammar.REPORTED * near(i, "R", 5) for i, m in enumerate(clause) if m in (0, 1)]
+
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        clause = [("-", "-", "Y", "N", "R", 0, 1)[i] for i in rng.integers(0, 7, rng.integers(0, 14))]
+        assert grammar.judge(clause) == plainly(clause)
+
+
+def test_marks_of_a_text():
+    # invented insults; one is a whole short word
+    machine = lexicon({"grobnik": 5.0, "zep ": 3.0})
+    sums = lambda text: {i: w for i, w in enumerate(mark_sums(text, machine)) if w}
+    assert sums("He said: GROBNIKS. A zep, zeppelin; you agrobnik") == {grammar.INSULT: 8.0}
+    assert sums("you are not a grobnik") == {grammar.AIMED | grammar.NEGATED: 5.0}
+    assert sums("you are no " + "very" * 100 + " grobnik") == {grammar.AIMED | grammar.NEGATED: 5.0}
+    assert sums("I will kill you") == {grammar.THREAT | grammar.AIMED: 4.0}
+    assert sums("") == sums("nothing here") == {}
+    assert sums("grobnik " * 50_000) == {grammar.INSULT: 250_000.0}
+
+
+def test_factors_follow_the_labels():
+    plain, negated = np.eye(16)[grammar.INSULT] * 5, np.eye(16)[grammar.NEGATED] * 5
+    sums, count = np.stack([plain, negated, 0 * plain]), np.array([100.0, 100.0, 100.0])
+    harmless = fit_curve(sums, np.array([1.0, 0.0, 0.0]), count)[2]
+    as_bad = fit_curve(sums, np.array([1.0, 1.0, 0.0]), count)[2]
+    assert harmless[3] < 0.3 < as_bad[3]
+    assert all(np.isfinite(fit_curve(np.zeros((0, 16)), np.zeros(0), np.zeros(0))[2]))
+
+
 def test_page_text():
     html = ("<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><a>Menu</a></nav><div class='ad'>Buy</div>"
             "<article><h1>A &amp; B</h1><p><b>one\n two<br>three<p>four</p><div id='comments'>nice!</div></article><footer>f</footer>")
@@ -267,6 +301,7 @@ def test_empty_tables(spark, docs, vectors):
                 identify_language(none, language_samples(none.withColumn("lang", F.lit("x")))),
                 link_near_vectors(no_vectors), nearest_vectors(no_vectors, F.lit(True)),
                 extract_text(none.selectExpr("doc_id page_id", "text url", "text html")),
+                score_toxicity(none, fit_toxicity(none, none.selectExpr("doc_id", "1 toxic"))),
                 render_conversations(none.selectExpr("doc_id conv_id", "doc_id turn", "text role", "text"))):
         assert out.count() == 0
 
