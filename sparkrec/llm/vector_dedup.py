@@ -10,7 +10,7 @@ piece of work of its own.  Pieces return counts and a spanning forest of the lin
 found, never the links themselves, so the output grows with the vectors.  Equal
 vectors are compared once and counted as often as they occur.
 
-Results: only vectors with the same non-null group link; vectors that are null, zero or
+Results: only vectors of one length with the same non-null group link; vectors that are null, zero or
 hold null or non-finite components link with nothing and are their own component; a
 null id takes no part and gets no component; an empty table gives an empty table.
 """
@@ -18,6 +18,7 @@ null id takes no part and gets no component; an empty table gives an empty table
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from sparkrec.llm.components import connected_components
-from sparkrec.llm.vectors import matrix, usable_vectors
+from sparkrec.llm.vectors import matrix, scaled, usable_vectors
 from sparkrec.session import cut_lineage
 
 PLANES, TABLES = 12, 14
@@ -40,7 +41,7 @@ def _signatures(df: DataFrame, length: int, seed: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = np.random.default_rng(seed).standard_normal((length, TABLES * PLANES))
         for b in batches:
-            side = (matrix(b["vector"], length) @ planes > 0).reshape(-1, TABLES, PLANES)
+            side = (scaled(matrix(b["vector"], length)) @ planes > 0).reshape(-1, TABLES, PLANES)
             codes = (side @ (1 << np.arange(PLANES))).astype(np.int32)
             sides = pa.FixedSizeListArray.from_arrays(pa.array(codes.ravel()), TABLES).cast(pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*b.columns, sides], [*b.schema.names, "sides"])
@@ -70,7 +71,7 @@ def _compare(table: pa.Table, length: int, min_cosine: float) -> pa.Table:
     table = table.take(pa.array(cell))
     key = np.stack([table[c].to_numpy() for c in ("part", "label", "side", "low", "high")])
     ids, copies, chunk = (table[c].to_numpy() for c in ("id", "copies", "chunk"))
-    v = matrix(table["vector"], length)
+    v = scaled(matrix(table["vector"], length))
     unit = v / np.linalg.norm(v, axis=1, keepdims=True)
     sides = table["sides"].combine_chunks().flatten().to_numpy().reshape(-1, TABLES)
     run = np.concatenate([[True], (key[:, 1:] != key[:, :-1]).any(0)])
@@ -96,12 +97,8 @@ def _compare(table: pa.Table, length: int, min_cosine: float) -> pa.Table:
                      "links": np.concatenate([links[some], np.zeros(len(child), np.int64)])})
 
 
-def link_near_vectors(df: DataFrame, min_cosine: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
-                      group_col: str = "label", seed: int = 11) -> DataFrame:
-    """One row per vector: id, ``n_links`` (other vectors linked directly), ``component_id``
-    (smallest id reachable over links) and ``kept`` (is it that smallest one)."""
-    rows = df.select(df[id_col].cast("bigint").alias("id"), df[vector_col].alias("vector"), df[group_col].alias("label"))
-    good, length = usable_vectors(rows.where("id is not null and label is not null"), "vector")
+def _linked(good: DataFrame, length: int, min_cosine: float, seed: int) -> DataFrame:
+    """For every distinct vector of one length and group: links and component of each of its copies."""
     same = good.withColumn("label", F.xxhash64("label")).groupBy("label", "vector").agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     distinct = cut_lineage(_signatures(same.withColumnRenamed("first", "id"), length, seed))
@@ -113,16 +110,28 @@ def link_near_vectors(df: DataFrame, min_cosine: float = 0.98, id_col: str = "ve
                  .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
                  .withColumn("low", F.least("chunk", "with")).withColumn("high", F.greatest("chunk", "with"))
                  .drop("chunks", "with"))
-    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(distinct.count() * TABLES / ROWS_PER_TASK))
+    tasks = max(int(good.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(distinct.count() * TABLES / ROWS_PER_TASK))
     task = F.pmod(F.xxhash64("part", "label", "side", "low", "high"), F.lit(tasks))
     found = cut_lineage(work.withColumn("task", task).groupBy("task").applyInArrow(
         lambda t: _compare(t, length, min_cosine), "a bigint, b bigint, links bigint"))
     parts = connected_components(found.where("a <> b"))
     counts = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
-    classes = (distinct.select("label", "vector", F.col("id").alias("first"), "copies")
-                       .join(counts, "first", "left").join(parts.withColumnRenamed("node", "first"), "first", "left")
-                       .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                               F.coalesce("component", "first").alias("component_id")))
+    return (distinct.select("label", "vector", F.col("id").alias("first"), "copies")
+                    .join(counts, "first", "left").join(parts.withColumnRenamed("node", "first"), "first", "left")
+                    .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                            F.coalesce("component", "first").alias("component_id")))
+
+
+def link_near_vectors(df: DataFrame, min_cosine: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding",
+                      group_col: str = "label", seed: int = 11) -> DataFrame:
+    """One row per vector: id, ``n_links`` (other vectors linked directly), ``component_id``
+    (smallest id reachable over links) and ``kept`` (is it that smallest one)."""
+    rows = df.select(df[id_col].cast("bigint").alias("id"), df[vector_col].alias("vector"), df[group_col].alias("label"))
+    good, lengths = usable_vectors(rows.where("id is not null and label is not null"), "vector")
+    good = cut_lineage(good) if len(lengths) > 1 else good
+    linked = [_linked(good.where(F.size("vector") == n), n, min_cosine, seed) for n in lengths]
+    none = df.sparkSession.createDataFrame([], "label bigint, vector array<double>, n_links bigint, component_id bigint")
+    classes = reduce(DataFrame.unionByName, linked) if linked else none
     key = rows.select("id", F.xxhash64("label").alias("label"), F.col("vector").cast("array<double>").alias("vector"),
                       F.col("label").isNotNull().alias("grouped"))
     out = key.join(classes.withColumn("grouped", F.lit(True)), ["label", "vector", "grouped"], "left")

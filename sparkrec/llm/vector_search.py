@@ -22,7 +22,8 @@ Buckets are packed into groups of about ``GROUP_ROWS`` vectors; a larger bucket
 spread over several groups, and its visitors go to each.  All vectors are indexed and
 no bucket is capped.
 
-Results: vectors that are null, zero or hold null or non-finite components take no part;
+Results: vectors are compared with those of their own length;
+those that are null, zero or hold null or non-finite components take no part;
 fewer candidates than asked for give fewer rows; ties go to the smaller id; an empty
 table gives an empty table.
 """
@@ -30,6 +31,7 @@ table gives an empty table.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import erf, sqrt
 
 import numpy as np
@@ -123,13 +125,8 @@ def _nearest(index: pa.Table, queries: pa.Table, length: int, k: int) -> pa.Tabl
                     ["query_id", "id", "score"])
 
 
-def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, success: float = 0.82, id_col: str = "vec_id",
-                    vector_col: str = "embedding", seed: int = 5) -> DataFrame:
-    """For each row of ``df`` where ``is_query`` holds, its ``k`` nearest other rows found:
-    ``query_id``, ``rank`` from 1, the neighbour's id and ``score``, the inner product."""
-    rows = df.select(df[id_col].cast("bigint").alias("id"), df[vector_col].alias("vector"), is_query.alias("asks"))
-    good, length = usable_vectors(rows.where("id is not null"), "vector")
-    good = cut_lineage(good)
+def _nearest_of_length(good: DataFrame, length: int, k: int, success: float, seed: int) -> DataFrame:
+    """``nearest_vectors`` for (id, vector, asks) rows whose vectors all have one length."""
     squares = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     norm = sqrt(good.agg(F.max(squares)).first()[0] or 1.0)
     sample = good.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
@@ -190,7 +187,7 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, success: float
                   .mapInArrow(deal, "id bigint, vector array<double>, bucket bigint, group bigint"))
     queries = good.where("asks").select("id", "vector")
     visits = cut_lineage(queries.mapInArrow(visit, "id bigint, group bigint, turn int, visits array<bigint>"))
-    best = df.sparkSession.createDataFrame([], "query_id bigint, id bigint, score double, rank int")
+    best = good.sparkSession.createDataFrame([], "query_id bigint, id bigint, score double, rank int")
     for turn in range((visits.agg(F.max("turn")).first()[0] or 0) + 1):
         floor = best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
         now = (visits.where(F.col("turn") == turn).join(queries, "id").join(floor, "id", "left")
@@ -199,4 +196,16 @@ def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, success: float
             lambda i, q: _nearest(i, q, length, k), "query_id bigint, id bigint, score double")
         both = best.drop("rank").unionByName(found).distinct()
         best = cut_lineage(top_k(both, "query_id", [F.desc("score"), F.col("id")], k))
-    return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
+    return best.select("query_id", "rank", "id", "score")
+
+
+def nearest_vectors(df: DataFrame, is_query: Column, k: int = 20, success: float = 0.82, id_col: str = "vec_id",
+                    vector_col: str = "embedding", seed: int = 5) -> DataFrame:
+    """For each row of ``df`` where ``is_query`` holds, its ``k`` nearest other rows found:
+    ``query_id``, ``rank`` from 1, the neighbour's id and ``score``, the inner product."""
+    rows = df.select(df[id_col].cast("bigint").alias("id"), df[vector_col].alias("vector"), is_query.alias("asks"))
+    good, lengths = usable_vectors(rows.where("id is not null"), "vector")
+    good = cut_lineage(good)
+    found = [_nearest_of_length(good.where(F.size("vector") == n), n, k, success, seed) for n in lengths]
+    none = df.sparkSession.createDataFrame([], "query_id bigint, rank int, id bigint, score double")
+    return (reduce(DataFrame.unionByName, found) if found else none).withColumnRenamed("id", id_col)

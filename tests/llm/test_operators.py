@@ -284,6 +284,16 @@ def test_near_vectors(vectors):
         assert r.n_links == len(links.get(i, ())) and r.component_id == min({i} | links.get(i, set())) and r.kept == (r.component_id == i)
 
 
+def test_vectors_of_any_length_and_size(spark):
+    rows = [(1, [1e200, 2e200]), (2, [1e200, 2e200 * (1 + 1e-9)]), (3, [1e-200, 2e-200]), (4, [1.0, -2.0]), (5, [1.0, 2.0, 0.0]),
+            (6, [2.0, 4.1, 0.0]), (7, [1.0]), (8, [-1.0]), (9, [3.0])]
+    same = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("label", F.lit(1))
+    got = {r.vec_id: (r.n_links, r.component_id) for r in link_near_vectors(same).collect()}
+    assert got == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (1, 5), 6: (1, 5), 7: (1, 7), 8: (0, 8), 9: (1, 7)}
+    near = nearest_vectors(same.where("vec_id > 3"), F.col("vec_id").isin(4, 5, 7), k=3, success=1.0)
+    assert [tuple(r) for r in near.orderBy("query_id", "rank").collect()] == [(5, 1, 6, 10.2), (7, 1, 9, 3.0), (7, 2, 8, -1.0)]
+
+
 def test_nearest_vectors_recall(vectors):
     ids, v, _ = _usable(vectors)
     got = nearest_vectors(vectors, F.col("vec_id") % 10 == 0, k=5).collect()
