@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkrec.operators import encoding, ratings, splits, text
+from sparkrec.plans import ctr_jobs
 
 
 def _ratings(spark):
@@ -160,3 +161,11 @@ def test_shuffle_batches_by_length_keeps_batches_uniform(spark):
     assert all(len(v) <= 4 for v in batches.values())
     assert len(out) == 50 and len({r["k"] for r in out}) == 50
     assert all(len({r["batch_order"] for r in v}) == 1 for v in batches.values())
+
+
+def test_every_training_shard_is_written_by_a_task_of_its_own(spark, sf0001, tmp_path):
+    ctr_jobs.training_shards_export(spark, sf0001, out_dir=str(tmp_path / "out"))
+    for split in ("train", "validation"):
+        files = list((tmp_path / "out" / split).glob("shard=*/part-*"))
+        assert len(files) == len({f.parent for f in files}) == 10
+        assert len({f.name.split("-")[1] for f in files}) == 10
