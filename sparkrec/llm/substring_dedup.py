@@ -18,9 +18,9 @@ of at most ``2 * min_bytes`` bytes.
    unit once.  Units of very common anchors are cut into single windows and dealt
    by their own content, so that no shard receives a whole common passage's
    surroundings.
-3. Each shard builds a suffix array of its units (Larsson-Sadakane refinement),
-   takes common prefixes in text order (Kasai) and so finds, for every window, the
-   first document that holds it.
+3. Each shard builds a suffix array of the windows in its units, sorted as far as a
+   window reaches.  Equal windows are neighbours there, which gives the first document
+   that holds each.
 4. Blocks merge the removed ranges of their documents.  Lookups between shards and
    blocks are binary searches in sorted hash lists.
 
@@ -40,10 +40,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from sparkrec.llm.frames import carried, document_blocks, restored
-from sparkrec.llm.suffixes import suffix_array, words_at
+from sparkrec.llm.suffixes import window_suffixes, words_at
 
 GRAM = 16
-SLICE_BYTES = 2 << 20
+#: Arrays of this many numbers stay in a processor's cache.
+SLICE_BYTES = 1 << 17
 SECTIONS = 16
 COMMON_ANCHOR_DOCS = 256
 
@@ -77,35 +78,42 @@ def anchor_units(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     if span < width:
         key = np.minimum(key[:n], key[width - span:width - span + n])
     anchor = (key & _INDEX).astype(np.int64)
-    starts = np.arange(n)
-    text = np.searchsorted(offsets, starts, side="right") - 1
-    inside = starts + size <= offsets[text + 1]
+    inside = np.arange(size, n + size) <= np.repeat(offsets[1:], np.diff(offsets))[:n]
     first = inside.copy()
     first[1:] &= ~inside[:-1] | (anchor[1:] != anchor[:-1])
     at = np.flatnonzero(first)
     last = inside.copy()
     last[:-1] &= ~inside[1:] | (anchor[1:] != anchor[:-1])
-    return _mix(h[anchor[at]], 0xA0761D6478BD642F) & HASH_BITS, text[at], at, np.flatnonzero(last) - at + 1
+    text = np.searchsorted(offsets, at, side="right") - 1
+    return _mix(h[anchor[at]], 0xA0761D6478BD642F) & HASH_BITS, text, at, np.flatnonzero(last) - at + 1
 
 
-def _packed(hashes: np.ndarray) -> bytes:
-    """The five bytes in use of each hash."""
-    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+def _squeezed(values: np.ndarray, rising: bool = False) -> bytes:
+    """Whole numbers, stored as all their first bytes, all their second bytes and so on; of
+    mostly ``rising`` ones, the differences."""
+    values = np.asarray(values, np.int64)
+    values = np.diff(values, prepend=0) if rising else np.ascontiguousarray(values)
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _unpacked(raw: bytes) -> np.ndarray:
-    wide = np.zeros((len(raw) // 5, 8), np.uint8)
-    wide[:, :5] = np.frombuffer(raw, np.uint8).reshape(-1, 5)
-    return wide.view(">u8").ravel().astype(np.uint64)
+def _numbers(raw: bytes, rising: bool = False) -> np.ndarray:
+    columns = np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(8, -1)
+    values = np.ascontiguousarray(columns.T).view(np.int64).ravel()
+    return np.cumsum(values) if rising else values
 
 
-def _squeezed(values: list[int] | bytes) -> bytes:
-    raw = values if isinstance(values, bytes) else np.array(values, np.int64).tobytes()
-    return zstandard.compress(raw, 1)
+def _packed(hashes: np.ndarray) -> bytes:
+    """The bits in use of sorted hashes."""
+    return _squeezed(hashes >> np.uint64(24), rising=True)
 
 
-def _numbers(raw: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(raw), np.int64)
+def _unpacked(raw: bytes) -> np.ndarray:
+    return _numbers(raw, rising=True).astype(np.uint64) << np.uint64(24)
+
+
+def _nth(counts: np.ndarray) -> np.ndarray:
+    """0 to n - 1 for every n of ``counts``."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
 def _slices(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -184,21 +192,21 @@ def _shared(table: pa.Table) -> pa.Table:
 
 def _units(table: pa.Table, known: pa.Table, shards: int, size: int) -> pa.Table:
     """Units of the block's shared anchors by shard: each distinct text once, and where it occurs."""
-    out: dict[int, tuple[dict[bytes, int], list[int], list[int], list[int], list[int]]] = {}
+    texts, found = [pa.array([], pa.large_binary())], [np.zeros((3, 0), np.int64)]
     if known.num_rows and table.num_rows:
         wanted = np.concatenate([_unpacked(b) for b in known["hashes"].to_pylist()])
         common = np.concatenate([np.frombuffer(b, bool) for b in known["common"].to_pylist()])
         order = np.argsort(wanted)
         wanted, common = wanted[order], common[order]
-        ids = table["_id"].to_pylist()
+        named, ids = table["_id"].is_valid().to_numpy(), table["_id"].fill_null(0).to_numpy()
         for data, offsets, row, shift in _slices(_binary(table["_text"]), size):
             h, text, at, windows = anchor_units(data, offsets, size)
             place = np.minimum(np.searchsorted(wanted, h), len(wanted) - 1)
-            keep = wanted[place] == h
+            keep = (wanted[place] == h) & named[row[text]]
             h, text, at, windows, split = h[keep], text[keep], at[keep], windows[keep], common[place[keep]]
             if split.any():
                 times = np.where(split, windows, 1)
-                nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                nth = _nth(times)
                 h, text, at, split = (np.repeat(x, times) for x in (h, text, at, split))
                 windows, at = np.where(split, 1, np.repeat(windows, times)), at + nth
                 word = words_at(data)
@@ -206,86 +214,64 @@ def _units(table: pa.Table, known: pa.Table, shards: int, size: int) -> pa.Table
                 for step in (*range(0, size - 7, 8), size - 8):
                     own = _mix(own ^ word[at + step], 0xE7037ED1A0B428DB)
                 h = np.where(split, own, h)
-            shard, section = np.divmod((h >> np.uint64(24)) * np.uint64(shards * SECTIONS) >> np.uint64(40), np.uint64(SECTIONS))
-            place_in_row = at - offsets[text] + shift[text]
+            section = (h >> np.uint64(24)) * np.uint64(shards * SECTIONS) >> np.uint64(40)
             raw = data.tobytes()
-            for s, k, r, a, w, p in zip(*(x.tolist() for x in (shard, section, row[text], at, windows, place_in_row))):
-                if ids[r] is None:
-                    continue
-                texts, sections, unit, doc, start = out.setdefault(s, ({}, [], [], [], []))
-                unit.append(texts.setdefault(raw[a:a + w + size - 1], len(texts)))
-                if len(sections) < len(texts):
-                    sections.append(k)
-                doc.append(ids[r])
-                start.append(p)
+            texts.append(pa.array([raw[a:z] for a, z in zip(at.tolist(), (at + windows + size - 1).tolist())], pa.large_binary()))
+            found.append(np.stack([section.astype(np.int64), ids[row[text]], at - offsets[text] + shift[text]]))
+    coded = pa.chunked_array(texts).combine_chunks().dictionary_encode()
+    unit, (section, doc, start) = coded.indices.to_numpy(), np.concatenate(found, axis=1)
+    own = np.zeros(len(coded.dictionary), np.int64)
+    own[unit] = section
+    # texts and their occurrences by shard, each in the order of the block
+    order, by_shard = np.argsort(own // SECTIONS, kind="stable"), np.argsort(section // SECTIONS, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    own, unit, doc, start = own[order], place[unit[by_shard]], doc[by_shard], start[by_shard]
+    data, ends = _joined(coded.dictionary, order)
+    some = np.unique(own // SECTIONS)
+    cuts = np.append(np.searchsorted(own // SECTIONS, some), len(own)).tolist()
+    held = np.append(np.searchsorted(section[by_shard] // SECTIONS, some), len(unit)).tolist()
+    parts = [(slice(a, b), slice(c, d)) for a, b, c, d in zip(cuts, cuts[1:], held, held[1:])]
     block = table["_block"][0].as_py() if table.num_rows else 0
-    parts = list(out.values())
-    return pa.table({
-        "shard": pa.array(list(out), pa.int32()), "_block": pa.array([block] * len(parts), pa.int32()),
-        "texts": pa.array([_squeezed(b"".join(p[0])) for p in parts], pa.binary()),
-        "sizes": pa.array([_squeezed(list(map(len, p[0]))) for p in parts], pa.binary()),
-        **{c: pa.array([_squeezed(p[i]) for p in parts], pa.binary()) for i, c in enumerate(("section", "unit", "doc", "start"), 1)}})
-
-
-def common_prefixes(data: np.ndarray, order: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
-                    limit: int) -> np.ndarray:
-    """Bytes, up to ``limit``, that each suffix shares with the one before it in ``order``.
-
-    Kasai's scan in text order: the next position shares at least one byte less than
-    this one did, so only new bytes are compared.  All units are scanned side by side.
-    """
-    n = len(data)
-    before = np.full(n, -1)
-    before[order[1:]] = order[:-1]
-    padded = np.concatenate([data, np.zeros(limit + 8, np.uint8)])
-    views = {1: padded, 8: words_at(padded)}
-    shared, carry = np.zeros(n, np.int64), np.zeros(len(starts), np.int64)
-    live = np.arange(len(starts))
-    for step in range(int(lengths.max(initial=0))):
-        live = live[lengths[live] > step]
-        here = starts[live] + step
-        other = before[here]
-        same = np.where(other < 0, 0, np.maximum(carry[live] - 1, 0))
-        for width in (8, 1) if step == 0 else (1,):
-            open_ = np.flatnonzero((other >= 0) & (same + width <= limit))
-            a, b = here[open_] + same[open_], other[open_] + same[open_]
-            while len(open_):
-                equal = views[width][a] == views[width][b]
-                open_ = open_[equal]
-                same[open_] += width
-                more = same[open_] + width <= limit
-                open_, a, b = open_[more], a[equal][more] + width, b[equal][more] + width
-        carry[live], shared[here] = same, same
-    return shared
-
-
-def earlier_ranges(texts: list[bytes], unit: np.ndarray, doc: np.ndarray, start: np.ndarray,
+    columns = {
+        "texts": [zstandard.compress(data[ends[t.start]:ends[t.stop]].tobytes(), 1) for t, _ in parts],
+        "sizes": [_squeezed(np.diff(ends[t.start:t.stop + 1])) for t, _ in parts],
+        "section": [_squeezed(own[t] % SECTIONS) for t, _ in parts],
+        "unit": [_squeezed(unit[o] - t.start) for t, o in parts],
+        "doc": [_squeezed(doc[o], rising=True) for _, o in parts],
+        "start": [_squeezed(start[o]) for _, o in parts]}
+    return pa.table({"shard": pa.array(some, pa.int32()), "_block": pa.array([block] * len(parts), pa.int32()),
+                     **{c: pa.array(v, pa.binary()) for c, v in columns.items()}})
+
+
+def _joined(texts: pa.Array, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of ``texts`` in some order, and where each text starts, with the end of the last."""
+    taken = texts.take(pa.array(order))
+    if not len(taken):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    return np.frombuffer(taken.buffers()[2], np.uint8), np.frombuffer(taken.buffers()[1], np.int64)[:len(taken) + 1]
+
+
+def earlier_ranges(data: np.ndarray, lengths: np.ndarray, unit: np.ndarray, doc: np.ndarray, start: np.ndarray,
                    size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where occurrences of distinct unit ``texts`` hold windows that an earlier document holds
-    too: the occurrence, and the first and last end of each run of such windows."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    starts = np.cumsum(lengths) - lengths
-    order = suffix_array(data)
-    equal = common_prefixes(data, order, starts, lengths, size)[order] >= size
-    run = np.empty(len(data), np.int64)
-    run[order] = np.cumsum(~equal) - 1
-
-    earliest = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, unit, doc)
+    """Where occurrences of distinct unit texts, joined in ``data``, hold windows that an earlier document
+    holds too: the occurrence, and the first and last end of each run of such windows."""
     windows = lengths - size + 1
-    nth = lambda counts: np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    first = np.full(run.max() + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, run[np.repeat(starts, windows) + nth(windows)], np.repeat(earliest, windows))
+    before = np.cumsum(windows) - windows
+    order, new = window_suffixes(data, np.repeat(np.cumsum(lengths) - lengths, windows) + _nth(windows), size)
+    earliest = np.full(len(lengths), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, unit, doc)
+    first = np.empty(len(order), np.int64)
+    first[order] = np.minimum.reduceat(np.repeat(earliest, windows)[order], np.flatnonzero(new))[np.cumsum(new) - 1]
 
     times = windows[unit]
-    offset = nth(times)
-    gone = first[run[np.repeat(starts[unit], times) + offset]] < np.repeat(doc, times)
+    offset = _nth(times)
+    gone = first[np.repeat(before[unit], times) + offset] < np.repeat(doc, times)
     begin, end = gone.copy(), gone.copy()
     begin[1:] &= ~gone[:-1] | (offset[1:] == 0)
     end[:-1] &= ~gone[1:] | (offset[1:] == 0)
     a, z = np.flatnonzero(begin), np.flatnonzero(end)
-    which = np.repeat(np.arange(len(unit)), times)[a]
+    which = np.searchsorted(np.cumsum(times), a, side="right")
     return which, start[which] + offset[a], start[which] + offset[z] + size
 
 
@@ -294,49 +280,71 @@ def _removed(table: pa.Table, size: int) -> pa.Table:
 
     A shard is worked off in sections, so its suffix arrays stay small however much text
     is repeated."""
-    parts = []
-    for row in table.to_pylist():
-        raw, ends = zstandard.decompress(row["texts"]), np.cumsum(_numbers(row["sizes"])).tolist()
-        parts.append((row["_block"], raw, ends, *(_numbers(row[c]) for c in ("section", "unit", "doc", "start"))))
-    out: dict[int, list[list[np.ndarray]]] = {}
-    for section in range(SECTIONS):
-        texts: dict[bytes, int] = {}
-        found: list[tuple[np.ndarray, ...]] = []
-        for block, raw, ends, sections, unit, doc, start in parts:
-            own = np.full(len(ends), -1)
-            for i in np.flatnonzero(sections == section).tolist():
-                own[i] = texts.setdefault(raw[ends[i - 1] if i else 0:ends[i]], len(texts))
-            here = own[unit] >= 0
-            found.append((own[unit[here]], doc[here], start[here], np.full(here.sum(), block)))
-        if texts:
-            unit, doc, start, block = (np.concatenate(x) for x in zip(*found))
-            which, lo, hi = earlier_ranges(list(texts), unit, doc, start, size)
-            for b in np.unique(block[which]).tolist():
-                m = block[which] == b
-                out.setdefault(b, []).append([doc[which[m]], lo[m], hi[m]])
-    return pa.table({"_block": pa.array(list(out), pa.int32())} | {
-        c: pa.array([np.concatenate([x[i] for x in v]) for v in out.values()], pa.list_(pa.int64()))
-        for i, c in enumerate(("doc", "start", "end"))})
+    rows = table.to_pylist()
+    sizes, section, unit, start = ([_numbers(r[c]) for r in rows] for c in ("sizes", "section", "unit", "start"))
+    before = np.cumsum([0, *map(len, sizes)])
+    unit = np.concatenate([u + n for u, n in zip(unit, before)])
+    block = np.repeat([r["_block"] for r in rows], list(map(len, start)))
+    start, doc = np.concatenate(start), np.concatenate([_numbers(r["doc"], rising=True) for r in rows])
+    ends = np.cumsum(np.concatenate([[0], *sizes]))
+    raw = b"".join(zstandard.decompress(r["texts"]) for r in rows)
+    # the same text from several blocks counts once
+    coded = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(raw)]).dictionary_encode()
+    same = coded.indices.to_numpy()
+    own = np.zeros(len(coded.dictionary), np.int64)
+    own[same] = np.concatenate(section)
+    unit = same[unit]
+    place, found = np.empty(len(own), np.int64), []
+    for s in range(SECTIONS):
+        some, here = np.flatnonzero(own == s), np.flatnonzero(own[unit] == s)
+        if len(some):
+            place[some] = np.arange(len(some))
+            data, at = _joined(coded.dictionary, some)
+            which, lo, hi = earlier_ranges(data, np.diff(at), place[unit[here]], doc[here], start[here], size)
+            found.append((here[which], lo, hi))
+    which, lo, hi = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(which, kind="stable")
+    which, lo, hi = which[order], lo[order], hi[order]
+    # occurrences are in the order of their blocks' rows, and a block may have several
+    some, at = np.unique(block[which], return_inverse=True)
+    parts = np.split(np.argsort(at, kind="stable"), np.cumsum(np.bincount(at, minlength=len(some)))[:-1]) if len(some) else []
+    return pa.table({"_block": pa.array(some, pa.int32()),
+                     "doc": pa.array([_squeezed(doc[which[p]], rising=True) for p in parts], pa.binary()),
+                     "start": pa.array([_squeezed(lo[p]) for p in parts], pa.binary()),
+                     "length": pa.array([_squeezed((hi - lo)[p]) for p in parts], pa.binary())})
+
+
+def _joined_ranges(ranges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges by document and place; those that touch or overlap become one."""
+    doc, start, length = (np.concatenate([np.zeros(0, np.int64), *(_numbers(x, c == "doc") for x in ranges[c].to_pylist())])
+                          for c in ("doc", "start", "length"))
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order], (start + length)[order]
+    other = np.ones(len(doc), bool)
+    other[1:] = doc[1:] != doc[:-1]
+    # documents are laid end to end, so that one running maximum serves all of them
+    shift = (np.cumsum(other) - 1) * (end.max(initial=0) + 1)
+    reach = np.maximum.accumulate(end + shift)
+    first = np.ones(len(doc), bool)
+    first[1:] = other[1:] | ((start + shift)[1:] > reach[:-1])
+    at = np.flatnonzero(first)
+    last = np.append(at[1:], len(doc))[:len(at)] - 1
+    return doc[at], start[at], (reach - shift)[last]
 
 
 def _merged(table: pa.Table, ranges: pa.Table, whole_chars: bool) -> pa.Table:
     """The block's rows with what is left of each text."""
-    flat = [np.concatenate([np.zeros(0, np.int64), *(np.asarray(x, np.int64) for x in ranges[c].to_pylist())])
-            for c in ("doc", "start", "end")]
-    order = np.lexsort((flat[1], flat[0]))
-    doc, start, end = (x[order] for x in flat)
+    doc, start, end = _joined_ranges(ranges)
     kept, removed, spans = [], [], []
     for i, raw in zip(table["_id"].to_pylist(), _binary(table["_text"])):
         data = raw.as_py()
         left, at, n = [], 0, 0
         if i is not None:
-            a, z = np.searchsorted(doc, [i, i + 1])
-            reach = 0
+            a, z = np.searchsorted(doc, i), np.searchsorted(doc, i, side="right")
             for s, e in zip(start[a:z].tolist(), end[a:z].tolist()):
-                if s > reach or not n:
-                    left.append(data[at:s])
-                    n += 1
-                reach = at = max(reach, e)
+                left.append(data[at:s])
+                at = e
+            n = int(z - a)
         left.append(data[at:])
         if whole_chars and n:
             left = [part.decode("utf-8", "ignore").encode() for part in left]
@@ -369,7 +377,7 @@ def remove_repeated_strings(df: DataFrame, id_col: str = "doc_id", text_col: str
         lambda t, k: _units(t, k, shards, min_bytes),
         "shard int, _block int, texts binary, sizes binary, section binary, unit binary, doc binary, start binary")
     ranges = units.groupBy("shard").applyInArrow(
-        lambda t: _removed(t, min_bytes), "_block int, doc array<bigint>, start array<bigint>, end array<bigint>")
+        lambda t: _removed(t, min_bytes), "_block int, doc binary, start binary, length binary")
     result = StructType([docs.schema["_id"], docs.schema["_rest"], StructField("kept", BinaryType()),
                          *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
     out = by_block.cogroup(ranges.groupBy("_block")).applyInArrow(lambda t, r: _merged(t, r, whole_chars), result)

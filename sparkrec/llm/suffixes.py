@@ -42,3 +42,33 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         rank[suffix] = np.maximum.accumulate(np.where(new, tied, 0))
         length *= 2
     return order
+
+
+def window_suffixes(data: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A suffix array of ``starts`` alone, by the first ``size`` bytes (8 or more) of each suffix: the
+    places in ``starts`` in that order, and whether each differs from the one before it.
+
+    Suffixes start out ranked by 8 bytes; each pass re-sorts only those still tied, by their
+    group and as many of the next bytes as fit beside its number.
+    """
+    word = words_at(np.concatenate([data, np.zeros(8, np.uint8)]))
+    key = word[starts]
+    order = np.argsort(key)
+    key = key[order]
+    new = np.ones(len(order), bool)
+    new[1:] = key[1:] != key[:-1]
+    length = 8
+    while length < size:
+        tied = np.flatnonzero(~new | np.append(~new[1:], False))
+        if not len(tied):
+            break
+        group = np.cumsum(new[tied])
+        step = min((64 - int(group[-1]).bit_length()) // 8, size - length)
+        suffix = order[tied]
+        follow = word[starts[suffix] + length] >> np.uint64(64 - 8 * step)
+        key = (group.astype(np.uint64) << np.uint64(8 * step)) | follow
+        sort = np.argsort(key)
+        order[tied], key = suffix[sort], key[sort]
+        new[tied[1:]] |= key[1:] != key[:-1]
+        length += step
+    return order, new

@@ -19,7 +19,7 @@ from sparkrec.llm.page_text import extract_text, page_lines, shared_lines
 from sparkrec.llm.piece_codec import PieceCodec, decode_pieces, encode_pieces, model_path
 from sparkrec.llm.simhash import fingerprint, simhash_groups
 from sparkrec.llm.substring_dedup import remove_repeated_strings
-from sparkrec.llm.suffixes import suffix_array
+from sparkrec.llm.suffixes import suffix_array, window_suffixes
 from sparkrec.llm.toxicity import fit_curve, fit_toxicity, lexicon, mark_sums, score_toxicity
 from sparkrec.llm.vector_dedup import link_near_vectors
 from sparkrec.llm.vector_search import nearest_vectors
@@ -47,6 +47,15 @@ def test_suffix_array_is_sorted():
     assert suffix_array(data).tolist() == sorted(range(len(raw)), key=lambda i: raw[i:])
 
 
+def test_window_suffixes_are_sorted_by_their_windows_only():
+    raw = (PASSAGE + prose(5, 20) + PASSAGE + "a" * 120).encode()
+    starts = np.arange(0, len(raw) - 49, 3)
+    order, new = window_suffixes(np.frombuffer(raw, np.uint8), starts, 50)
+    windows = [raw[s:s + 50] for s in starts[order]]
+    assert sorted(order.tolist()) == list(range(len(starts))) and windows == sorted(windows)
+    assert new.tolist() == [True, *(a != b for a, b in zip(windows, windows[1:]))]
+
+
 def test_repeated_strings_match_brute_force(docs):
     first, size = {}, 50
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
