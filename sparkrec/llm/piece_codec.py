@@ -34,8 +34,9 @@ SPACE = "▁"
 START, UNKNOWN = -1, -3
 CACHED_WORDS = 600_000
 CACHED_PAIRS = 4_000_000
-LEARNED_AT_ONCE = 80_000
-SLICE_CHARS = 4 << 20
+#: New words are indexed together; that takes memory in proportion to their number.
+LEARNED_AT_ONCE = 40_000
+SLICE_CHARS = 2 << 20
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -63,12 +64,15 @@ class PieceCodec:
 
     def merged(self, text: str) -> list[str]:
         """Byte-pair merging: always the best-scored neighbours, the leftmost of equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda i: self.score.get(parts[i] + parts[i + 1], -np.inf))
-            if parts[best] + parts[best + 1] not in self.score:
-                break
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
+        parts, score = list(text), self.score.get
+        scores = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > -np.inf:
+            i = scores.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            for j in (i - 1, i):
+                if 0 <= j < len(scores):
+                    scores[j] = score(parts[j] + parts[j + 1], -np.inf)
         return parts
 
     def apart(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -105,6 +109,8 @@ class PieceCodec:
         word = words_at(padded)
         piece = np.frombuffer(b"".join(p.ljust(8 * longest, b"\0") for p in self._pieces), ">u8").reshape(-1, longest)
         left = np.clip(self._sizes[:, None] - 8 * np.arange(longest), 0, 8).astype(np.uint64)
+        # most pieces are short: later bytes are compared for the longer ones only
+        longer = [np.flatnonzero(self._sizes > 8 * k) for k in range(longest)]
         mask = np.where(left == 0, np.uint64(0), ~np.uint64(0) << (np.uint64(64) - np.maximum(left, 1) * np.uint64(8)))
 
         def bound(after: bool) -> np.ndarray:
@@ -113,10 +119,10 @@ class PieceCodec:
                 mid = (lo + hi) // 2
                 at = order[np.minimum(mid, len(order) - 1)]
                 less, same = np.zeros(len(piece), bool), np.ones(len(piece), bool)
-                for k in range(longest):
-                    here = word[at + 8 * k] & mask[:, k]
-                    less |= same & (here < piece[:, k])
-                    same &= here == piece[:, k]
+                for k, some in enumerate(longer):
+                    here = word[at[some] + 8 * k] & mask[some, k]
+                    less[some] |= same[some] & (here < piece[some, k])
+                    same[some] &= here == piece[some, k]
                 go = open_ & (less | same & after)
                 lo, hi = np.where(go, mid + 1, lo), np.where(open_ & ~go, mid, hi)
             return lo

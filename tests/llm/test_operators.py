@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -151,6 +152,19 @@ def test_pieces_equal_the_library_and_decode(docs):
     assert all(r.decoded == (r.copy or "") for r in both.collect())
 
 
+def test_many_new_words_are_encoded_in_bounded_memory():
+    # made-up words, all different
+    rng = np.random.default_rng(8)
+    text = " ".join("".join(w) for w in rng.choice(list("abcdefghijklmnoprstuvw"), (70_000, 9)))
+    codec = PieceCodec(model_path())
+    tracemalloc.start()
+    ids = codec.encode([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert codec.decode(ids[0]) == text
+    assert peak < 100e6, peak
+
+
 def test_language_of_held_out_text(spark):
     # made-up sentences from small word lists
     lists = {"en": "the and with this house water would because every morning".split(),
