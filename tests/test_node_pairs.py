@@ -8,8 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sparkrec.operators import neighbors, similarity
-from sparkrec.operators.node_pairs import compare
+from sparkrec.operators import content, neighbors, similarity
+from sparkrec.operators.node_pairs import best_matches, compare
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +55,29 @@ def test_a_popular_item_makes_no_row_per_pair_of_users(spark):
     near = similarity.jaccard_similarity(rows.coalesce(1), "user", 2)
     assert near.count() == 3000
     assert {r["other_user_id"] for r in near.where("user_id > 1").collect()} == {0, 1}
+
+
+@pytest.mark.parametrize("block_rows", [40, 2_000_000])
+def test_best_items_by_common_terms_equal_a_plain_loop(spark, block_rows):
+    """Made-up profiles with weights of 0, repeated rows and a term that every item carries."""
+    rng = random.Random(9)
+    likes = [(u, f"t{t}", rng.choice([0.0, 0.25, 0.5, 1.0])) for u in range(40) for t in range(12) if rng.random() < 0.4]
+    terms = [(i, f"t{t}") for i in range(30) for t in range(14) if t == 0 or rng.random() < 0.2]
+    likes, terms = likes + likes[:5], terms + terms[-5:]
+    owned = [(u, i) for u in range(45) for i in range(33) if rng.random() < 0.3]
+    scores = {}
+    for u, t, w in likes:
+        for i, carried in terms:
+            if t == carried and (u, i) not in owned:
+                scores.setdefault(u, {}).setdefault(i, []).append(w)
+    want = {(u, i, n + 1): sum(x[i]) for u, x in scores.items()
+            for n, i in enumerate(sorted(x, key=lambda i: (-sum(x[i]), i))[:3])}
+    users, items = spark.createDataFrame(likes, "user_id bigint, term string, weight double"), spark.createDataFrame(terms, "item_id bigint, term string")
+    seen = spark.createDataFrame(owned, "user_id bigint, item_id bigint")
+    got = {(r.user_id, r.item_id, r["rank"]): r.score for r in content.recommend_content(users, items, 3, seen).collect()}
+    assert got == pytest.approx(want)
+    found = best_matches(users, items, "term", "user_id", "item_id", "weight", 3, seen, block_rows).collect()
+    assert {(u, i) for u, i, _ in want} <= {(r.user_id, r.item_id) for r in found}
+    # no row per common term or matching pair: three a user from each block
+    blocks = max(1, -(-len(terms) // block_rows))
+    assert len(found) <= 3 * blocks * len(scores)
