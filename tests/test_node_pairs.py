@@ -76,7 +76,7 @@ def test_best_items_by_common_terms_equal_a_plain_loop(spark, block_rows):
     seen = spark.createDataFrame(owned, "user_id bigint, item_id bigint")
     got = {(r.user_id, r.item_id, r["rank"]): r.score for r in content.recommend_content(users, items, 3, seen).collect()}
     assert got == pytest.approx(want)
-    found = best_matches(users, items, "term", "user_id", "item_id", "weight", 3, seen, block_rows).collect()
+    found = best_matches(users, items.withColumn("one", F.lit(1)), 3, [(1, 0)], lambda s: s[0], seen, block_rows).collect()
     assert {(u, i) for u, i, _ in want} <= {(r.user_id, r.item_id) for r in found}
     # no row per common term or matching pair: three a user from each block
     blocks = max(1, -(-len(terms) // block_rows))
