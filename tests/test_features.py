@@ -169,3 +169,27 @@ def test_every_training_shard_is_written_by_a_task_of_its_own(spark, sf0001, tmp
         files = list((tmp_path / "out" / split).glob("shard=*/part-*"))
         assert len(files) == len({f.parent for f in files}) == 10
         assert len({f.name.split("-")[1] for f in files}) == 10
+
+
+def test_impressions_get_their_feature_ids_without_a_shuffle(spark, monkeypatch):
+    value = lambda j: F.when(F.col("id") % 7 == j % 7, None).when(F.col("id") % 11 == 0, "").otherwise(
+        F.concat(F.lit("v"), F.floor(F.sqrt(F.col("id") * (j + 1))).cast("string")))
+    imps = spark.range(300).select(F.col("id").alias("imp_id"), (F.col("id") % 3 == 0).cast("int").alias("label"),
+                                   *[F.when(F.col("id") % 5 != 0, F.col("id") % (j + 2)).alias(c) for j, c in enumerate(ctr_jobs.COUNTERS)],
+                                   *[value(j).alias(c) for j, c in enumerate(ctr_jobs.CATEGORIES)]).persist()
+    encoder = ctr_jobs.ImpressionEncoder.fit(imps, cutoff=9)
+    sent = encoder.transform(imps)
+    assert "hashpartitioning(imp_id" not in sent._jdf.queryExecution().executedPlan().toString()
+    rows = {r["imp_id"]: r for r in sent.collect()}
+    monkeypatch.setattr(ctr_jobs, "SENT_VALUES", 0)
+    assert len(rows) == 300 and rows == {r["imp_id"]: r for r in encoder.transform(imps).collect()}
+    kept = {(r["field_index"], r["value"]): r["feature_id"] for r in encoder.vocab.collect()}
+    assert kept and all(rows[r["imp_id"]]["field_slots"][3] == (kept.get((3, r["c4"]), 0) if r["c4"] else encoder.sizes.get(3, 0) + 1)
+                        for r in imps.collect())
+
+
+def test_decimals_of_unusual_numbers(spark):
+    given = [0.5, 1.0, 100.0, 0.0, -0.0, -1e-7, 1e-6, 0.1234565, 2.5e-7, 1e15, 1e40, float("nan"), float("inf"), None]
+    texts = [r[0] for r in spark.createDataFrame([(v,) for v in given], "v double").select(encoding.format_decimal("v")).collect()]
+    assert texts == ["0.5", "1", "100", "0", "0", "0", "0.000001", "0.123457", "0", "1000000000000000",
+                     "1" + "0" * 40, "NaN", "Infinity", "null"]
